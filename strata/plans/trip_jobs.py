@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import utc_date
 from strata.lake import Lake
+from strata.session import path_exists, work_dir
 from strata.operators.trips import current_trips, positive
 from strata.plans.trips import trips_upsert_latest_frame
 from strata.sinks.datasets import parquet_sink
@@ -22,7 +23,7 @@ from strata.sources.tables import SCHEMAS, TRIP_COLUMNS, read_table
 log = logging.getLogger(__name__)
 
 
-def trips_to_silver(spark: SparkSession, src: str, dst: str) -> tuple[DataFrame, dict]:
+def trips_to_silver_counted(spark: SparkSession, src: str, dst: str) -> tuple[DataFrame, dict]:
     """Clean raw trips into silver: keep rows with a positive passenger count.
 
     The input is read once: rows read and rows kept are observed on the write
@@ -41,13 +42,18 @@ def trips_to_silver(spark: SparkSession, src: str, dst: str) -> tuple[DataFrame,
     return spark.read.schema(SCHEMAS["trips"]).parquet(lake.silver_trips), counts
 
 
-def trips_silver_by_day(spark: SparkSession, src: str, dst: str) -> DataFrame:
+def trips_to_silver(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
+    """:func:`trips_to_silver_counted` without the counts (they are logged)."""
+    return trips_to_silver_counted(spark, src, dst or work_dir(spark, "trips_to_silver"))[0]
+
+
+def trips_silver_by_day(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
     """Silver trips written as Parquet partitioned by UTC pickup date.
 
     A rerun replaces every partition.  Returns rows per date read back from the
     written partitions.
     """
-    lake = Lake(dst)
+    lake = Lake(dst or work_dir(spark, "trips_silver_by_day"))
     raw = read_table(spark, src, "trips")
     silver = raw.where(positive(raw)).withColumn("pickup_date", utc_date("pickup_datetime"))
     parquet_sink(silver, lake.silver_trips_by_day, partition_by=["pickup_date"])
@@ -55,7 +61,7 @@ def trips_silver_by_day(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return back.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def trips_upsert_latest(spark: SparkSession, src: str, dst: str,
+def trips_upsert_latest(spark: SparkSession, src: str, dst: str | None = None,
                         incoming: DataFrame | None = None) -> DataFrame:
     """Merge trip deliveries into the current silver table, one row per trip_id.
 
@@ -64,14 +70,10 @@ def trips_upsert_latest(spark: SparkSession, src: str, dst: str,
     The merged result is checkpointed before the table is overwritten, which
     cuts its lineage to the files being replaced.
     """
-    path = Lake(dst).silver_trips_current
+    path = Lake(dst or work_dir(spark, "trips_upsert_latest")).silver_trips_current
     if incoming is None:
         incoming = read_table(spark, src, "trips")
-    current = None
-    try:
-        current = spark.read.schema(SCHEMAS["trips"]).parquet(path)
-    except Exception:  # no current table yet
-        current = None
+    current = spark.read.schema(SCHEMAS["trips"]).parquet(path) if path_exists(spark, path) else None
     merged = trips_upsert_latest_frame(incoming, current)
     if current is not None:
         merged = merged.checkpoint(eager=True)
