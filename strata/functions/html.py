@@ -51,11 +51,18 @@ def visible_text(html: str | None) -> str | None:
     return "".join(p.parts)
 
 
-@F.pandas_udf("string")
-def _visible_text_udf(html: pd.Series) -> pd.Series:
+def _visible_texts(html: pd.Series) -> pd.Series:
     return html.map(visible_text, na_action="ignore")
 
 
 def html_to_text(c) -> Column:
     """Column expression: page HTML to its visible text (NULL stays NULL)."""
-    return _visible_text_udf(F.col(c) if isinstance(c, str) else c)
+    from pyspark.sql import SparkSession
+
+    from strata.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+    udf = F.pandas_udf(_visible_texts, "string")
+    return udf(F.col(c) if isinstance(c, str) else c)

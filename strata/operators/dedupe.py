@@ -57,11 +57,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def duplicate_groups(df: DataFrame, id_col: str, value_col: str) -> DataFrame:
     """Ids sharing an identical value, for values held by two or more rows.
 
-    Returns ``canonical_<id>`` (smallest id), ``copies`` and the sorted ids.
-    Grouping is on a 64-bit hash plus the value itself, so the shuffle key is
-    small while the comparison stays exact.
+    Returns ``canonical`` (smallest id), ``copies`` and the sorted ids.
+    Values are grouped by their SHA-256 digest, so only 32 bytes per row cross
+    the shuffle instead of whole values.
     """
-    g = (df.groupBy(F.xxhash64(value_col).alias("_h"), F.col(value_col))
+    g = (df.groupBy(F.sha2(F.col(value_col), 256).alias("_h"))
          .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("canonical"),
               F.sort_array(F.collect_list(id_col)).alias("ids")))
-    return g.where(F.col("copies") >= 2).drop("_h", value_col)
+    return g.where(F.col("copies") >= 2).drop("_h")

@@ -94,3 +94,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Pandas UDFs are pickled by reference, so workers import this package.  On
+    a cluster it is installed on the executors (or passed with ``--py-files``);
+    a local session started outside the source tree gets a zip of it once.
+    """
+    import strata
+
+    pkg_dir = os.path.dirname(os.path.abspath(strata.__file__))
+    parent = os.path.dirname(pkg_dir)
+    key = spark.sparkContext.applicationId
+    if not _is_local(spark) or key in _SHIPPED:
+        return
+    on_path = parent in os.environ.get("PYTHONPATH", "").split(os.pathsep) or os.getcwd() == parent
+    if not on_path:
+        import zipfile
+
+        zpath = os.path.join(tempfile.mkdtemp(prefix="strata-py-"), "strata.zip")
+        with zipfile.ZipFile(zpath, "w") as z:
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        z.write(full, os.path.relpath(full, parent))
+        spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(key)

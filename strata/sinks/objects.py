@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_dir
+from strata.session import ensure_dir, ship_package
 
 
 def _filesystem(root: str):
@@ -33,6 +33,7 @@ def write_object_files(df: DataFrame, root: str, key_col: str, body_col: str) ->
     performs the writes (writing the same bytes again is harmless).
     """
     ensure_dir(root)
+    ship_package(df.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _filesystem(root)
