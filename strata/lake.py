@@ -17,6 +17,7 @@ DATASETS = {
     "bronze_replies": "bronze/replies",
     "silver_trips": "silver/trips",
     "silver_trips_by_day": "silver/trips_by_day",
+    "silver_trips_csv": "silver/trips_csv",
     "silver_trips_current": "silver/trips_current",
     "silver_trips_stream": "silver/trips_stream",
     "silver_extractions": "silver/extractions",
