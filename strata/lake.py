@@ -20,6 +20,12 @@ DATASETS = {
     "silver_trips_csv": "silver/trips_csv",
     "silver_trips_current": "silver/trips_current",
     "silver_trips_stream": "silver/trips_stream",
+    "silver_trips_first": "silver/trips_first",
+    "silver_reply_outcomes": "silver/reply_outcomes",
+    "silver_extractions_stream": "silver/extractions_stream",
+    "bronze_replies_stream": "bronze/replies_stream",
+    "gold_zone_windows": "gold/zone_windows",
+    "gold_insights_stream": "gold/insights_stream",
     "silver_extractions": "silver/extractions",
     "silver_extraction_errors": "silver/extraction_errors",
     "silver_current_extractions": "silver/current_extractions",
