@@ -178,3 +178,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     from strata.session import path_exists
 
     return path_exists(spark, path)
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of landed texts whose 5-word shingle sets have Jaccard index at
+    least ``threshold`` (MinHash banding; see :mod:`strata.operators.similarity`)."""
+    from strata.operators.similarity import near_duplicate_pairs
+
+    t = _texts(spark, tables_dir).where(F.col("body").isNotNull()).select("text_id", "body")
+    return near_duplicate_pairs(t, "text_id", "body", threshold=threshold)
