@@ -176,3 +176,18 @@ def topic_label_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     comp = connected_components(counts.select(F.col("label").alias("id")), edges)
     return (counts.join(comp, counts["label"] == comp["id"])
             .select("label", F.col("component").alias("cluster"), "replies"))
+
+
+# Reference SQL (DuckDB dialect) over the raw label table.
+ANNOTATOR_AGREEMENT_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY text_id, annotator
+                                              ORDER BY labeled_at DESC, topic DESC, sentiment DESC) AS rn
+                 FROM text_labels) WHERE rn = 1)
+SELECT a.annotator AS annotator_a, b.annotator AS annotator_b, count(*) AS shared_texts,
+       count(*) FILTER (WHERE a.topic = b.topic) AS topic_agree,
+       count(*) FILTER (WHERE a.sentiment IS NOT NULL AND b.sentiment IS NOT NULL) AS sentiment_texts,
+       count(*) FILTER (WHERE a.sentiment = b.sentiment) AS sentiment_agree
+FROM l a JOIN l b ON a.text_id = b.text_id AND a.annotator < b.annotator
+GROUP BY 1, 2
+"""

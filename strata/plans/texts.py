@@ -187,3 +187,49 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str, threshold: float
 
     t = _texts(spark, tables_dir).where(F.col("body").isNotNull()).select("text_id", "body")
     return near_duplicate_pairs(t, "text_id", "body", threshold=threshold)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what the queries
+# above return.  Unicode white space is spelled out as in Python's str.strip().
+_WS_RE2 = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+CRAWL_QUEUE_DEDUPE_SQL = f"""
+WITH q AS (SELECT regexp_replace(url, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') AS url, queued_at, priority
+           FROM crawl_queue)
+SELECT url, count(*) AS requests, min(queued_at) AS first_queued_at, max(priority) AS max_priority
+FROM q WHERE url IS NOT NULL AND url <> '' GROUP BY url
+"""
+
+FETCH_PAGES_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+                 FROM web_pages WHERE url IS NOT NULL) WHERE rn = 1)
+SELECT q.url_id, q.url, l.http_status AS status,
+       CASE WHEN l.http_status BETWEEN 200 AND 299 THEN l.html END AS html,
+       CASE WHEN l.http_status IS NULL THEN 'no_response'
+            WHEN l.http_status NOT BETWEEN 200 AND 299 THEN 'http_' || l.http_status
+            WHEN l.html IS NULL THEN 'empty_body' END AS error
+FROM crawl_queue q LEFT JOIN latest l ON l.url = q.url
+"""
+
+FETCH_FAILURES_BY_HOST_SQL = f"""
+WITH f AS ({FETCH_PAGES_SQL}),
+h AS (SELECT CASE WHEN strpos(url, '://') > 0
+                  THEN lower(regexp_extract(url, '://([^/]*)', 1)) END AS host, error FROM f)
+SELECT host, count(*) AS requests, count(error) AS failures, count(error) / count(*) AS failure_rate
+FROM h GROUP BY host
+"""
+
+DUPLICATE_TEXTS_EXACT_SQL = """
+SELECT min(text_id) AS canonical_text_id, count(*) AS copies, list_sort(list(text_id)) AS text_ids
+FROM landed_texts WHERE body IS NOT NULL AND body <> '' GROUP BY body HAVING count(*) >= 2
+"""
+
+PREVIEW_TEXTS_SQL = """
+SELECT text_id, object_key, left(body, 200) AS preview FROM landed_texts ORDER BY text_id LIMIT 20
+"""
+
+BUILD_PROMPTS_SQL = """
+SELECT text_id, $instructions || replace(replace(body, chr(13), ''), chr(10), '') AS prompt
+FROM landed_texts WHERE body IS NOT NULL
+"""

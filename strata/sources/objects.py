@@ -17,8 +17,37 @@ def read_object_files(spark: SparkSession, root: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(root).select("path", "content")
-    return df.select(relative_key(F.col("path"), root).alias("object_key"),
-                     F.decode("content", "UTF-8").alias("body"))
+    files = df.select(relative_key(F.col("path"), root).alias("object_key"),
+                      F.decode("content", "UTF-8").alias("body"))
+    empty = empty_object_keys(spark, root, glob)
+    if empty:
+        files = files.unionByName(spark.createDataFrame([(k, "") for k in empty], "object_key string, body string"))
+    return files
+
+
+def empty_object_keys(spark: SparkSession, root: str, glob: str | None = None) -> list[str]:
+    """Keys of zero-length files under ``root``.
+
+    File scans skip zero-length files, so they are found from the same
+    recursive listing Spark's file index makes on the driver for planning.
+    """
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
+    keys = []
+    it = fs.listFiles(base, True)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0:
+            path = st.getPath().toUri().getPath()
+            name = path.rsplit("/", 1)[-1]
+            if name.startswith(("_", ".")) or (glob and not fnmatch.fnmatch(name, glob)):
+                continue
+            keys.append(path[len(prefix):])
+    return keys
 
 
 def relative_key(path, root: str):
