@@ -1,7 +1,7 @@
 """Jobs that write the lake, streaming jobs with a restart, and classifiers."""
 
 import pytest
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
 from strata.lake import Lake

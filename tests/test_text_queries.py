@@ -3,7 +3,7 @@
 import itertools
 
 import pytest
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 from strata.plans import insights as I
 from strata.plans import texts as X

@@ -1,7 +1,7 @@
 """Trip CSV uploads: the tests write their own small files, odd ones included."""
 
 import pytest
-from conftest import duck
+from oracle import duck
 
 from strata.plans import trip_csv as T
 from strata.sinks.objects import write_object_files

@@ -1,7 +1,7 @@
 """Trip reports against their reference SQL, at sf0.01."""
 
 import pytest
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 
 from strata.plans import trips as T
 from strata.plans import trips_sql as S
