@@ -2,13 +2,12 @@
 model calls.
 
 A Spark ML pipeline: words -> hashed word presence -> IDF weights ->
-multinomial logistic regression (naive Bayes on request).  Training and scoring are distributed;
-the hashed feature space keeps the model size fixed however large the
-vocabulary grows.
+multinomial logistic regression (naive Bayes on request).  Training and
+scoring are distributed; the hashed feature space keeps the model size fixed
+however large the vocabulary grows.
 
 Held-out texts are those whose text_id is divisible by 5; their labels never
-reach the fit.  Test accuracy is logged and kept on the returned frame's
-``accuracy`` attribute by :func:`report_accuracy`.
+reach the fit.  Test accuracy is logged by :func:`report_accuracy`.
 """
 
 from __future__ import annotations

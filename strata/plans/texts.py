@@ -15,6 +15,7 @@ from strata.functions.text import (char_count, concat_lines, drop_blank_lines, m
                                    word_count)
 from strata.lake import Lake
 from strata.operators.dedupe import duplicate_groups
+from strata.operators.model import spread
 from strata.session import work_dir
 from strata.sinks.datasets import parquet_sink
 from strata.sinks.objects import write_object_files
@@ -99,7 +100,7 @@ def bronze_text_files_roundtrip(spark: SparkSession, tables_dir: str, root: str
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = read_table(spark, tables_dir, "web_pages").where(F.col("html").isNotNull())
-    return p.select("page_id", html_to_text("html").alias("text"))
+    return spread(p.select("page_id", "html")).select("page_id", html_to_text("html").alias("text"))
 
 
 def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
