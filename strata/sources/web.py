@@ -46,7 +46,7 @@ def replay_fetch(requests: DataFrame, responses: DataFrame, url: str = "url") ->
     """
     resp = latest_responses(responses).select(
         F.col("url").alias("_url"), "page_id", F.col("http_status").alias("status"), F.col("html").alias("_html"))
-    j = requests.join(resp, F.col(url) == F.col("_url"), "left")
+    j = requests.join(resp, (F.col(url) == F.col("_url")) & (F.length(F.col(url)) > 0), "left")
     status = F.col("status")
     html = F.when(status.between(200, 299), F.col("_html"))
     return (j.withColumn("html", html)
