@@ -49,3 +49,13 @@ def current_trips(trips: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Pass ``columns`` to carry only what the caller needs through the shuffle.
     """
     return latest_per_key(trips, ["trip_id"], VERSION_ORDER, columns)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None, text: str | None = None,
+            chars: int = 200) -> DataFrame:
+    """The first ``n`` rows (by ``order_by`` when given, a top-n rather than a
+    full sort) with ``text`` cut to its first ``chars`` characters."""
+    out = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+    if text:
+        out = out.withColumn(text, F.substring(text, 1, chars))
+    return out

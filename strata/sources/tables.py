@@ -54,3 +54,25 @@ def parquet_scan(spark: SparkSession, path: str, schema: str | None = None) -> D
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV files with a header (a file or a whole folder).
+
+    Without a schema the types are inferred; with one, inference is skipped.
+    ``enforceSchema=False`` makes Spark check each file's header against the
+    schema instead of silently reading columns by position.  For uploads whose
+    files order their columns differently, use the header-aware reader in
+    :mod:`strata.plans.trip_csv`.
+    """
+    reader = spark.read.option("header", "true").option("enforceSchema", "false")
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def text_scan(spark: SparkSession, path: str, whole: bool = True) -> DataFrame:
+    """Text files as ``(path, text)``: one row per file when ``whole``, else per line."""
+    df = spark.read.text(path, wholetext=whole)
+    from pyspark.sql import functions as F
+
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
