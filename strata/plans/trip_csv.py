@@ -78,10 +78,11 @@ def lines_of_files(files: DataFrame, path: str = "file_path", text: str = "value
         path, (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_csv_files(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
-    """Every file under ``root`` as ``(file_path, value)``; the path is relative to root."""
+def read_csv_files(spark: SparkSession, root: str, stream: bool = False, glob: str = "*.csv") -> DataFrame:
+    """Every file under ``root`` whose name matches ``glob``, as ``(file_path, value)``;
+    the path is relative to root."""
     reader = (spark.readStream if stream else spark.read).format("text").option("wholetext", "true")
-    reader = reader.option("recursiveFileLookup", "true")
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if stream:
         reader = reader.option("maxFilesPerTrigger", 1000)
     df = reader.load(root)

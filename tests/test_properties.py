@@ -70,3 +70,22 @@ def test_gold_counts_sum_to_silver_rows(spark, sf001):
     silver = replies.silver_rows(p)
     total = replies.gold_counts(silver).agg(F.sum("sentiment_count")).first()[0]
     assert total == silver.count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, tmp_path):
+    from strata.plans import trip_jobs
+
+    def run(tz, i):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            out = []
+            for df in (trips.trips_hourly_demand(spark, sf001), trips.trips_late_arrivals(spark, sf001),
+                       trip_jobs.trips_silver_by_day(spark, sf001, str(tmp_path / str(i)))):
+                cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c).cast("string").alias(c)
+                        for c, t in df.dtypes]
+                out.append(sorted(map(repr, df.select(*cols).collect())))
+            return out
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    assert run("UTC", 0) == run("America/New_York", 1)
