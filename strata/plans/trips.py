@@ -265,3 +265,14 @@ def trips_distinct_routes_approx(spark: SparkSession, tables_dir: str, rsd: floa
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.approx_count_distinct(F.struct("pickup_zone_id", "dropoff_zone_id"), rsd)
                  .alias("routes_approx")))
+
+
+def trips_weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips per pickup zone, UTC weekday (1 = Monday) and hour of day:
+    the weekly demand rhythm a dispatch dashboard plots."""
+    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "total_amount")
+    weekday = (F.pmod(F.dayofweek(utc_date("pickup_datetime")) + 5, F.lit(7)) + 1).cast("int")
+    return (c.groupBy("pickup_zone_id", weekday.alias("weekday"),
+                      utc_hour_of_day("pickup_datetime").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue")))

@@ -164,3 +164,11 @@ TRIPS_SILVER_BY_DAY_SQL = """
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS rows
 FROM trips WHERE passenger_count > 0 GROUP BY 1
 """
+
+TRIPS_WEEKDAY_HOUR_PROFILE_SQL = f"""
+WITH {CURRENT_TRIPS}
+SELECT pickup_zone_id, CAST(isodow(pickup_datetime) AS INT) AS weekday,
+       CAST(hour(pickup_datetime) AS INT) AS hour_of_day, count(*) AS trips,
+       coalesce(sum(total_amount), 0) AS revenue
+FROM current_trips GROUP BY 1, 2, 3
+"""
