@@ -33,28 +33,38 @@ def page_documents(pages: DataFrame, key: str = "page_id", html: str = "html") -
 
 
 def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend: Backend,
-                   key: str = "text_id", text: str = "body", partitions: int | None = None) -> DataFrame:
+                   key: str = "text_id", text: str = "body", partitions: int | None = None,
+                   on_error: str = "fail") -> DataFrame:
     """Extract topic, sentiment and summary from every document with text.
 
     1. Prompt: fixed instructions followed by the document, line breaks removed.
-    2. Call the model once per document and save ``(key, reply)`` to
+    2. Call the model once per document and save ``(key, reply, error)`` to
        ``bronze/replies`` (the only action that calls the model).
-    3. Clean and parse the saved replies; if any non-empty reply fails, raise
-       without touching silver.
+    3. Clean and parse the saved replies.  With ``on_error="fail"`` any failed
+       call or non-empty reply that does not parse raises before silver is
+       touched.  With ``"keep"`` such rows replace
+       ``silver/extraction_errors`` and the rest go on.
     4. Replace ``silver/extractions`` with ``(key, topic, sentiment, summary)``.
        Empty replies are skipped.
     """
     lake = Lake(dst)
     docs = documents.where(F.col(text).isNotNull()).select(
         key, prompt_for(concat_lines(text)).alias("prompt"))
-    replies = llm_generate(docs, backend, partitions=partitions).select(key, "reply")
-    parquet_sink(replies, lake.bronze_replies)
+    replies = llm_generate(docs, backend, partitions=partitions, on_error=on_error)
+    if on_error == "fail":
+        replies = replies.withColumn("error", F.lit(None).cast("string"))
+    parquet_sink(replies.select(key, "reply", "error"), lake.bronze_replies)
     parsed = with_parse(spark.read.parquet(lake.bronze_replies))
-    check = parsed.agg(F.count_if(F.col("status") == ERROR).alias("errors"),
-                       F.min(F.when(F.col("status") == ERROR, F.col(key))).alias("first")).first()
-    if check["errors"]:
-        raise MalformedReplyError(f"{check['errors']} replies did not parse, for example {key} {check['first']}")
-    parquet_sink(parsed.where(F.col("status") == PARSED).select(key, *EXTRACTION_FIELDS),
+    failed = F.col("error").isNotNull() | (F.col("status") == ERROR)
+    if on_error == "fail":
+        check = parsed.agg(F.count_if(failed).alias("errors"),
+                           F.min(F.when(failed, F.col(key))).alias("first")).first()
+        if check["errors"]:
+            raise MalformedReplyError(
+                f"{check['errors']} replies did not parse, for example {key} {check['first']}")
+    else:
+        parquet_sink(parsed.where(failed).select(key, "reply", "error"), lake.silver_extraction_errors)
+    parquet_sink(parsed.where((F.col("status") == PARSED) & ~failed).select(key, *EXTRACTION_FIELDS),
                  lake.silver_extractions)
     return spark.read.parquet(lake.silver_extractions)
 

@@ -91,3 +91,28 @@ def test_edit_distance_links(spark):
     assert comp["foods"] == comp["fod"] == "fod"
     assert comp["x"] == comp["y"] == comp[""] == ""
     assert comp["travel"] == "travel"
+
+
+def picky_backend():
+    # A made-up model for the test: fenced JSON for most prompts, prose for one.
+    def generate(prompts):
+        out = []
+        for p in prompts:
+            doc = p.rsplit("\n", 1)[-1]
+            out.append("no idea" if doc == "bad" else '```json\n{"topic": "%s", "sentiment": "neutral"}\n```' % doc)
+        return out
+    return generate
+
+
+def test_text_to_silver_fail_and_keep(spark, tmp_path):
+    from strata.plans.extraction import text_to_silver
+    from strata.plans.replies import MalformedReplyError
+
+    docs = spark.createDataFrame([(1, "alpha"), (2, "bad"), (3, None), (4, "be\nta")], "text_id long, body string")
+    lake = str(tmp_path)
+    with pytest.raises(MalformedReplyError):
+        text_to_silver(spark, docs, lake, picky_backend)
+    kept = text_to_silver(spark, docs, lake, picky_backend, on_error="keep")
+    assert sorted((r["text_id"], r["topic"]) for r in kept.collect()) == [(1, "alpha"), (4, "beta")]
+    errors = spark.read.parquet(f"{lake}/silver/extraction_errors").collect()
+    assert [(r["text_id"], r["reply"]) for r in errors] == [(2, "no idea")]
