@@ -14,12 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a job of this library expects; AQE re-plans joins and coalesces
-# shuffle partitions at run time, and all timestamps are treated as UTC.
+# Settings a job of this library expects.  AQE re-plans joins, splits skewed
+# join partitions and coalesces shuffle partitions toward the advisory size at
+# run time, so a high shuffle partition count is safe on small inputs.  Arrow
+# batches for Python stages are capped at 1,000 rows because one row can hold
+# a whole web page or document.  Results never depend on the session time
+# zone; UTC only makes printed timestamps read as stored.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
