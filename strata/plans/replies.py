@@ -31,7 +31,6 @@ REPLY_COLUMNS = ("reply_id", "text_id", "model", "requested_at", "attempt")
 SILVER_COLUMNS = REPLY_COLUMNS + EXTRACTION_FIELDS
 SILVER_SCHEMA = ("reply_id bigint, text_id bigint, model string, requested_at timestamp, "
                  "attempt int, topic string, sentiment string, summary string")
-ERROR_SCHEMA = "reply_id bigint, text_id bigint, reply string"
 
 # A later reply for a text replaces an earlier one in the current extractions.
 REPLY_ORDER = ("requested_at", "attempt", "reply_id")

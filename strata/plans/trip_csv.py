@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.lake import Lake
+from strata.operators.trips import derive_increment, filter_positive
 from strata.sinks.datasets import csv_sink, parquet_sink
 from strata.sources.objects import relative_key
 
@@ -68,16 +69,6 @@ def cell_invalid(name: Column, cell: Column) -> Column:
 
 # --- lines ------------------------------------------------------------------------------
 
-def lines_of_files(files: DataFrame, path: str = "file_path", text: str = "value") -> DataFrame:
-    """``(file_path, line_no, line)`` from whole files; the break after the last
-    line does not start another line.  Trailing carriage returns stay."""
-    pieces = F.split(F.col(text), "\n", -1)
-    n = F.size(pieces)
-    keep = F.when(F.try_element_at(pieces, n) == "", F.slice(pieces, 1, n - 1)).otherwise(pieces)
-    return files.select(path, F.posexplode(keep).alias("_pos", "line")).select(
-        path, (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def read_csv_files(spark: SparkSession, root: str, stream: bool = False, glob: str = "*.csv") -> DataFrame:
     """Every file under ``root`` whose name matches ``glob``, as ``(file_path, value)``;
     the path is relative to root."""
@@ -123,18 +114,6 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     return j.withColumn("reason", F.when(F.col("is_data"), reason))
 
 
-def parse_trip_lines(annotated: DataFrame) -> DataFrame:
-    """Typed trip rows from the data lines of files with a valid header.
-
-    Cells are found by the file's header names and trimmed of spaces; empty or
-    unparsable cells are NULL.
-    """
-    rows = annotated.where(F.col("is_data") & (F.col("header") != "invalid"))
-    cells = {c: F.trim(F.try_element_at("fields", F.array_position("names", F.lit(c)).cast("int")))
-             for c in CSV_COLUMNS}
-    return rows.select("file_path", "line_no", *[parse_cell(cells[c], c).alias(c) for c in CSV_COLUMNS])
-
-
 def trip_rows_from_files(files: DataFrame) -> DataFrame:
     """Typed trip rows from whole files ``(file_path, value)``.
 
@@ -214,7 +193,7 @@ def trips_csv_to_silver(spark: SparkSession, bronze_root: str, dst: str) -> Data
     obs = Observation("trips_csv_to_silver")
     observed = rows.observe(obs, F.count(F.lit(1)).alias("rows_read"),
                             F.count_if(F.col("passenger_count") > 0).alias("rows_kept"))
-    parquet_sink(observed.where(F.col("passenger_count") > 0), path)
+    parquet_sink(filter_positive(observed, "passenger_count"), path)
     log.info("trips_csv_to_silver read %s rows, kept %s", obs.get["rows_read"], obs.get["rows_kept"])
     return spark.read.schema(SILVER_CSV_SCHEMA).parquet(path)
 
@@ -226,7 +205,7 @@ def trips_csv_etl(spark: SparkSession, bronze_root: str, dst: str) -> DataFrame:
     entry exits non-zero).  Returns the CSV read back."""
     path = Lake(dst).processed_trips
     rows = csv_trip_rows(spark, bronze_root).select(*CSV_COLUMNS)
-    out = rows.withColumn("new_column", F.try_add(F.col("passenger_count"), F.lit(1)))
+    out = derive_increment(rows, "passenger_count", 1, "new_column")
     csv_sink(out, path)
     return (spark.read.schema(PROCESSED_SCHEMA)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))

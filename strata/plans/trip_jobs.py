@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import utc_date
 from strata.lake import Lake
 from strata.session import path_exists, work_dir
-from strata.operators.trips import current_trips, positive
+from strata.operators.trips import filter_positive, positive
 from strata.plans.trips import trips_upsert_latest_frame
 from strata.sinks.datasets import parquet_sink
 from strata.sources.tables import SCHEMAS, TRIP_COLUMNS, read_table
@@ -36,7 +36,7 @@ def trips_to_silver_counted(spark: SparkSession, src: str, dst: str) -> tuple[Da
     obs = Observation("trips_to_silver")
     observed = raw.observe(obs, F.count(F.lit(1)).alias("rows_read"),
                            F.count_if(positive(raw)).alias("rows_kept"))
-    parquet_sink(observed.where(positive(raw)), lake.silver_trips)
+    parquet_sink(filter_positive(observed), lake.silver_trips)
     counts = obs.get
     log.info("trips_to_silver read %s rows, kept %s", counts["rows_read"], counts["rows_kept"])
     return spark.read.schema(SCHEMAS["trips"]).parquet(lake.silver_trips), counts
@@ -79,8 +79,3 @@ def trips_upsert_latest(spark: SparkSession, src: str, dst: str | None = None,
         merged = merged.checkpoint(eager=True)
     parquet_sink(merged.select(*TRIP_COLUMNS), path)
     return spark.read.schema(SCHEMAS["trips"]).parquet(path)
-
-
-def current_trips_table(spark: SparkSession, src: str) -> DataFrame:
-    """The current version of every trip, computed from the raw feed."""
-    return current_trips(read_table(spark, src, "trips"))

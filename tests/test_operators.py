@@ -116,3 +116,37 @@ def test_text_to_silver_fail_and_keep(spark, tmp_path):
     assert sorted((r["text_id"], r["topic"]) for r in kept.collect()) == [(1, "alpha"), (4, "beta")]
     errors = spark.read.parquet(f"{lake}/silver/extraction_errors").collect()
     assert [(r["text_id"], r["reply"]) for r in errors] == [(2, "no idea")]
+
+
+def test_trip_operators_on_dirty_values(spark, tmp_path):
+    from strata.operators.trips import derive_increment, filter_positive, preview, row_counts
+    from strata.sources.tables import csv_scan, text_scan
+
+    # Made-up uploads for the test: typed file and a file whose passenger cell is text.
+    (tmp_path / "typed").mkdir()
+    (tmp_path / "typed" / "a.csv").write_text("vendor_id,passenger_count\n1,4\n1,0\n2,-1\n2,\n1,2147483647\n")
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "b.csv").write_text("vendor_id,passenger_count\n1,x\n1,2\n")
+    typed = csv_scan(spark, str(tmp_path / "typed"))
+    assert dict(typed.dtypes)["passenger_count"] == "int"
+    kept = sorted(r[1] for r in filter_positive(typed).collect())
+    assert kept == [4, 2147483647]
+    inc = {r["passenger_count"]: r["new_column"] for r in derive_increment(typed).collect()}
+    assert inc == {4: 5, 0: 1, -1: 0, None: None, 2147483647: None}
+    counts = row_counts(typed, F.col("passenger_count") > 0).first()
+    assert (counts["rows_in"], counts["rows_out"]) == (5, 2)
+    text = csv_scan(spark, str(tmp_path / "text"))
+    assert [r[1] for r in filter_positive(text).collect()] == ["2"]
+    files = text_scan(spark, str(tmp_path / "text"))
+    assert files.count() == 1 and files.first()["text"].startswith("vendor_id")
+    top = preview(typed, n=2, order_by=["passenger_count"]).collect()
+    assert len(top) == 2
+
+
+def test_csv_scan_rejects_reordered_header_with_schema(spark, tmp_path):
+    from strata.sources.tables import csv_scan
+
+    # Made-up upload for the test with its columns in another order.
+    (tmp_path / "a.csv").write_text("passenger_count,vendor_id\n1,2\n")
+    with pytest.raises(Exception):
+        csv_scan(spark, str(tmp_path), "vendor_id int, passenger_count int").collect()
