@@ -79,3 +79,33 @@ def trips_upsert_latest(spark: SparkSession, src: str, dst: str | None = None,
         merged = merged.checkpoint(eager=True)
     parquet_sink(merged.select(*TRIP_COLUMNS), path)
     return spark.read.schema(SCHEMAS["trips"]).parquet(path)
+
+
+def trips_gold_reports(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
+    """Refresh the current trips table once, then rebuild every gold trip report from it.
+
+    The merge into ``silver/trips_current`` is the only step that shuffles the
+    raw feed by trip_id; each report then reads just its columns of the
+    current table (already one row per trip) and replaces ``gold/<report>``.
+    Returns one row per report with the number of rows written.
+    """
+    from strata.plans import trips as reports
+
+    lake = Lake(dst or work_dir(spark, "trips_gold_reports"))
+    current = trips_upsert_latest(spark, src, lake.root)
+    written = []
+    for name in CURRENT_TRIP_REPORTS:
+        path = f"{lake.root}/gold/{name}"
+        parquet_sink(getattr(reports, name)(spark, src, current=current), path)
+        written.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "report string, rows bigint")
+
+
+# Gold reports computed over current trips (one row per trip_id).
+CURRENT_TRIP_REPORTS = (
+    "trips_hourly_demand", "trips_zone_daily", "trips_enrich_zones", "trips_unknown_zones",
+    "trips_top_routes", "trips_borough_flows", "trips_payment_fare_stats", "trips_tip_rate_by_hour",
+    "trips_duration_outliers", "trips_speed_outliers", "trips_vendor_share_daily", "trips_running_revenue",
+    "trips_zone_rank_monthly", "trips_distance_quantiles_approx", "trips_distinct_routes_approx",
+    "trips_weekday_hour_profile", "trips_passenger_histogram",
+)

@@ -24,7 +24,11 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trips")
 
 
-def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+def _current(spark: SparkSession, tables_dir: str, *columns: str, current: DataFrame | None = None) -> DataFrame:
+    """Current trips with ``columns``: from a materialized current table when
+    given (one row per trip_id already), else computed from the raw feed."""
+    if current is not None:
+        return current.select("trip_id", *columns)
     return current_trips(_trips(spark, tables_dir), list(columns))
 
 
@@ -69,11 +73,11 @@ def trips_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.min("ingested_at").alias("first_ingested")))
 
 
-def trips_passenger_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_passenger_histogram(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Passenger-count profile of the raw feed next to the current trips."""
     raw = (_trips(spark, tables_dir).groupBy("passenger_count")
            .agg(F.count(F.lit(1)).alias("raw_rows")))
-    cur = (_current(spark, tables_dir, "passenger_count").groupBy("passenger_count")
+    cur = (_current(spark, tables_dir, "passenger_count", current=current).groupBy("passenger_count")
            .agg(F.count(F.lit(1)).alias("current_trips")))
     # Both sides are already one row per value; eqNullSafe keeps the NULL row.
     j = raw.join(cur, raw["passenger_count"].eqNullSafe(cur["passenger_count"]), "left")
@@ -89,8 +93,8 @@ def trips_upsert_latest_frame(trips: DataFrame, current: DataFrame | None = None
     return merge_latest(current, trips.select(*TRIP_COLUMNS), ["trip_id"], VERSION_ORDER)
 
 
-def trips_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "passenger_count", "fare_amount")
+def trips_hourly_demand(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "passenger_count", "fare_amount", current=current)
     pc = F.col("passenger_count")
     return (c.groupBy(utc_hour("pickup_datetime").alias("pickup_hour"))
             .agg(F.count(F.lit(1)).alias("trips"),
@@ -98,9 +102,9 @@ def trips_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum("fare_amount").alias("fare_sum")))
 
 
-def trips_zone_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_zone_daily(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "passenger_count",
-                 "total_amount")
+                 "total_amount", current=current)
     pc = F.col("passenger_count")
     return (c.groupBy(utc_date("pickup_datetime").alias("pickup_date"), "pickup_zone_id")
             .agg(F.count(F.lit(1)).alias("trips"),
@@ -112,13 +116,13 @@ def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_zones")
 
 
-def trips_enrich_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_enrich_zones(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Every current trip with pickup and dropoff borough and zone names.
 
     The zone list is joined as a measured lookup table (broadcast when small),
     so the skewed airport zone costs nothing extra.
     """
-    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id")
+    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id", current=current)
     zones = _zones(spark, tables_dir).select("zone_id", "borough", "zone_name")
     small = fits_broadcast(zones)
     pu = zones.select(F.col("zone_id").alias("pickup_zone_id"),
@@ -131,13 +135,13 @@ def trips_enrich_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "dropoff_zone_id", "dropoff_borough", "dropoff_zone")
 
 
-def trips_unknown_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_unknown_zones(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Zone ids used by current trips but missing from the zone list.
 
     Counts are aggregated per zone id before any join, so the join sides are
     one row per distinct zone id.
     """
-    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id")
+    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id", current=current)
     pu = c.groupBy(F.col("pickup_zone_id").alias("zone_id")).agg(F.count(F.lit(1)).alias("pickup_trips"))
     do = c.groupBy(F.col("dropoff_zone_id").alias("zone_id")).agg(F.count(F.lit(1)).alias("dropoff_trips"))
     used = pu.join(do, "zone_id", "full")
@@ -147,9 +151,9 @@ def trips_unknown_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("dropoff_trips", F.lit(0)).alias("dropoff_trips")))
 
 
-def trips_top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def trips_top_routes(spark: SparkSession, tables_dir: str, current: DataFrame | None = None, k: int = 20) -> DataFrame:
     """The k busiest zone pairs; ordering and limit run as a top-k per partition."""
-    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id", "fare_amount")
+    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id", "fare_amount", current=current)
     g = (c.groupBy("pickup_zone_id", "dropoff_zone_id")
          .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare")))
     order = [F.desc("trips"), F.asc("pickup_zone_id"), F.asc("dropoff_zone_id")]
@@ -159,13 +163,13 @@ def trips_top_routes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
                       "pickup_zone_id", "dropoff_zone_id", "trips", "avg_fare")
 
 
-def trips_borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_borough_flows(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Trips and revenue per (pickup borough, dropoff borough).
 
     Trips are first rolled up per zone pair (at most zones^2 rows), and only
     that small table is joined to the zone list.
     """
-    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id", "total_amount")
+    c = _current(spark, tables_dir, "pickup_zone_id", "dropoff_zone_id", "total_amount", current=current)
     pairs = (c.groupBy("pickup_zone_id", "dropoff_zone_id")
              .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
     zones = _zones(spark, tables_dir).select("zone_id", "borough")
@@ -177,8 +181,8 @@ def trips_borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
 
 
-def trips_payment_fare_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _current(spark, tables_dir, "payment_type", "fare_amount", "tip_amount")
+def trips_payment_fare_stats(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    c = _current(spark, tables_dir, "payment_type", "fare_amount", "tip_amount", current=current)
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
     return (c.groupBy("payment_type")
             .agg(F.count(F.lit(1)).alias("trips"),
@@ -188,8 +192,8 @@ def trips_payment_fare_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                  (F.sum(F.when(fare > 0, tip)) / F.sum(F.when(fare > 0, fare))).alias("tip_share")))
 
 
-def trips_tip_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "payment_type", "fare_amount", "tip_amount")
+def trips_tip_rate_by_hour(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "payment_type", "fare_amount", "tip_amount", current=current)
     card = c.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     return (card.groupBy(utc_hour_of_day("pickup_datetime").alias("pickup_hour_of_day"))
             .agg(F.count(F.lit(1)).alias("trips"),
@@ -197,8 +201,8 @@ def trips_tip_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(F.col("tip_amount") == 0).alias("zero_tip_trips")))
 
 
-def trips_duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "dropoff_datetime")
+def trips_duration_outliers(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "dropoff_datetime", current=current)
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     issue = (F.when(F.col("dropoff_datetime").isNull(), F.lit("missing_dropoff"))
              .when(F.col("dropoff_datetime") < F.col("pickup_datetime"), F.lit("negative"))
@@ -208,8 +212,8 @@ def trips_duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("issue").isNotNull()))
 
 
-def trips_speed_outliers(spark: SparkSession, tables_dir: str, max_mph: float = 100.0) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "dropoff_datetime", "trip_distance")
+def trips_speed_outliers(spark: SparkSession, tables_dir: str, current: DataFrame | None = None, max_mph: float = 100.0) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "dropoff_datetime", "trip_distance", current=current)
     ok = (F.col("trip_distance") > 0) & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     s = c.where(ok).select("trip_id", "trip_distance", minutes.alias("duration_minutes"))
@@ -217,8 +221,8 @@ def trips_speed_outliers(spark: SparkSession, tables_dir: str, max_mph: float =
     return s.where(F.col("mph") > max_mph)
 
 
-def trips_vendor_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "vendor_id")
+def trips_vendor_share_daily(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "vendor_id", current=current)
     g = (c.groupBy(utc_date("pickup_datetime").alias("pickup_date"), "vendor_id")
          .agg(F.count(F.lit(1)).alias("trips")))
     # The window runs over the rolled-up rows: a few per date.
@@ -226,8 +230,8 @@ def trips_vendor_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("share", F.col("trips") / F.sum("trips").over(day))
 
 
-def trips_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "total_amount")
+def trips_running_revenue(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "total_amount", current=current)
     g = (c.groupBy("pickup_zone_id", utc_date("pickup_datetime").alias("pickup_date"))
          .agg(F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("day_revenue")))
     upto = (Window.partitionBy("pickup_zone_id").orderBy("pickup_date")
@@ -235,22 +239,22 @@ def trips_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("cumulative_revenue", F.sum("day_revenue").over(upto))
 
 
-def trips_zone_rank_monthly(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
-    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id")
+def trips_zone_rank_monthly(spark: SparkSession, tables_dir: str, current: DataFrame | None = None, top: int = 10) -> DataFrame:
+    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", current=current)
     g = (c.groupBy(utc_month("pickup_datetime").alias("month"), "pickup_zone_id")
          .agg(F.count(F.lit(1)).alias("trips")))
     w = Window.partitionBy("month").orderBy(F.desc("trips"))
     return g.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= top)
 
 
-def trips_distance_quantiles_approx(spark: SparkSession, tables_dir: str,
+def trips_distance_quantiles_approx(spark: SparkSession, tables_dir: str, current: DataFrame | None = None,
                                     accuracy: int = 10_000) -> DataFrame:
     """Per pickup zone: exact count and approximate p50/p90/p99 distance.
 
     ``percentile_approx`` keeps a mergeable quantile summary per zone, so the
     hot zone is summarised map-side; rank error is at most n/accuracy.
     """
-    c = _current(spark, tables_dir, "pickup_zone_id", "trip_distance")
+    c = _current(spark, tables_dir, "pickup_zone_id", "trip_distance", current=current)
     q = F.percentile_approx("trip_distance", [0.5, 0.9, 0.99], accuracy)
     g = (c.where(F.col("trip_distance") > 0).groupBy("pickup_zone_id")
          .agg(F.count(F.lit(1)).alias("trips"), q.alias("q")))
@@ -258,19 +262,19 @@ def trips_distance_quantiles_approx(spark: SparkSession, tables_dir: str,
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def trips_distinct_routes_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def trips_distinct_routes_approx(spark: SparkSession, tables_dir: str, current: DataFrame | None = None, rsd: float = 0.01) -> DataFrame:
     """Per UTC pickup date: exact trips and a HyperLogLog++ estimate of distinct routes."""
-    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "dropoff_zone_id")
+    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "dropoff_zone_id", current=current)
     return (c.groupBy(utc_date("pickup_datetime").alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.approx_count_distinct(F.struct("pickup_zone_id", "dropoff_zone_id"), rsd)
                  .alias("routes_approx")))
 
 
-def trips_weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_weekday_hour_profile(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Current trips per pickup zone, UTC weekday (1 = Monday) and hour of day:
     the weekly demand rhythm a dispatch dashboard plots."""
-    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "total_amount")
+    c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "total_amount", current=current)
     weekday = (F.pmod(F.dayofweek(utc_date("pickup_datetime")) + 5, F.lit(7)) + 1).cast("int")
     return (c.groupBy("pickup_zone_id", weekday.alias("weekday"),
                       utc_hour_of_day("pickup_datetime").alias("hour_of_day"))

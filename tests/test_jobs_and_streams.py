@@ -88,3 +88,14 @@ def test_classifier_held_out_accuracy(spark, data_root, name, minimum):
     acc = p.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0]
     assert acc >= minimum
     assert p.where(F.pmod("text_id", F.lit(5)) != 0).count() == 0
+
+
+def test_gold_reports_from_materialized_current_table(spark, sf001, tmp_path):
+    from strata.plans import trips
+
+    summary = {r["report"]: r["rows"] for r in trip_jobs.trips_gold_reports(spark, sf001, str(tmp_path)).collect()}
+    assert set(summary) == set(trip_jobs.CURRENT_TRIP_REPORTS)
+    for name in ("trips_zone_daily", "trips_top_routes", "trips_passenger_histogram", "trips_enrich_zones"):
+        direct = sorted(map(tuple, getattr(trips, name)(spark, sf001).collect()), key=repr)
+        gold = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/gold/{name}").collect()), key=repr)
+        assert gold == direct and summary[name] == len(direct)
