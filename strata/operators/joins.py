@@ -14,12 +14,14 @@ def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure the lookup side: row count and serialized size must both be small.
 
-    The check runs one small aggregate over the lookup side only; the size is
-    bounded by the rows' JSON length, an over-estimate of the in-memory size.
+    Counting stops after ``max_rows + 1`` rows, so a large side is rejected
+    without a full scan; only a side within the row limit has its size
+    measured, by the rows' JSON length (an over-estimate of the in-memory size).
     """
-    stats = dim.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.length(F.to_json(F.struct(*dim.columns)))).alias("b")).first()
-    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
+    if dim.limit(max_rows + 1).count() > max_rows:
+        return False
+    size = dim.agg(F.sum(F.length(F.to_json(F.struct(*dim.columns))))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
