@@ -10,14 +10,12 @@ lineage stays short and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
 
-
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(id, component)`` for every vertex; ``edges`` has ``src`` and ``dst``.
 
