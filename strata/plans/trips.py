@@ -94,6 +94,7 @@ def trips_upsert_latest_frame(trips: DataFrame, current: DataFrame | None = None
 
 
 def trips_hourly_demand(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Current trips, passengers (counts above zero) and fares per UTC pickup hour."""
     c = _current(spark, tables_dir, "pickup_datetime", "passenger_count", "fare_amount", current=current)
     pc = F.col("passenger_count")
     return (c.groupBy(utc_hour("pickup_datetime").alias("pickup_hour"))
@@ -103,6 +104,7 @@ def trips_hourly_demand(spark: SparkSession, tables_dir: str, current: DataFrame
 
 
 def trips_zone_daily(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Daily gold per pickup zone: trips, passengers above zero and revenue (NULL amounts skipped)."""
     c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "passenger_count",
                  "total_amount", current=current)
     pc = F.col("passenger_count")
@@ -182,6 +184,7 @@ def trips_borough_flows(spark: SparkSession, tables_dir: str, current: DataFrame
 
 
 def trips_payment_fare_stats(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Fare statistics per payment type, and tips as a share of fares over trips with a positive fare."""
     c = _current(spark, tables_dir, "payment_type", "fare_amount", "tip_amount", current=current)
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
     return (c.groupBy("payment_type")
@@ -193,6 +196,7 @@ def trips_payment_fare_stats(spark: SparkSession, tables_dir: str, current: Data
 
 
 def trips_tip_rate_by_hour(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Card trips with a positive fare per UTC hour of day: tip rate and trips without a tip."""
     c = _current(spark, tables_dir, "pickup_datetime", "payment_type", "fare_amount", "tip_amount", current=current)
     card = c.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     return (card.groupBy(utc_hour_of_day("pickup_datetime").alias("pickup_hour_of_day"))
@@ -202,6 +206,7 @@ def trips_tip_rate_by_hour(spark: SparkSession, tables_dir: str, current: DataFr
 
 
 def trips_duration_outliers(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Current trips whose dropoff is missing, before pickup, or more than 24 hours after it."""
     c = _current(spark, tables_dir, "pickup_datetime", "dropoff_datetime", current=current)
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     issue = (F.when(F.col("dropoff_datetime").isNull(), F.lit("missing_dropoff"))
@@ -213,6 +218,7 @@ def trips_duration_outliers(spark: SparkSession, tables_dir: str, current: DataF
 
 
 def trips_speed_outliers(spark: SparkSession, tables_dir: str, current: DataFrame | None = None, max_mph: float = 100.0) -> DataFrame:
+    """Current trips with a positive distance and duration whose average speed exceeds ``max_mph``."""
     c = _current(spark, tables_dir, "pickup_datetime", "dropoff_datetime", "trip_distance", current=current)
     ok = (F.col("trip_distance") > 0) & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
@@ -222,6 +228,7 @@ def trips_speed_outliers(spark: SparkSession, tables_dir: str, current: DataFram
 
 
 def trips_vendor_share_daily(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Each vendor's share of the day's current trips (NULL vendor is its own group)."""
     c = _current(spark, tables_dir, "pickup_datetime", "vendor_id", current=current)
     g = (c.groupBy(utc_date("pickup_datetime").alias("pickup_date"), "vendor_id")
          .agg(F.count(F.lit(1)).alias("trips")))
@@ -231,6 +238,7 @@ def trips_vendor_share_daily(spark: SparkSession, tables_dir: str, current: Data
 
 
 def trips_running_revenue(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Per pickup zone and UTC date: the day's revenue and the running total up to that date."""
     c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", "total_amount", current=current)
     g = (c.groupBy("pickup_zone_id", utc_date("pickup_datetime").alias("pickup_date"))
          .agg(F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("day_revenue")))
@@ -240,6 +248,7 @@ def trips_running_revenue(spark: SparkSession, tables_dir: str, current: DataFra
 
 
 def trips_zone_rank_monthly(spark: SparkSession, tables_dir: str, current: DataFrame | None = None, top: int = 10) -> DataFrame:
+    """The busiest pickup zones of each UTC month, ranked with ties sharing a rank."""
     c = _current(spark, tables_dir, "pickup_datetime", "pickup_zone_id", current=current)
     g = (c.groupBy(utc_month("pickup_datetime").alias("month"), "pickup_zone_id")
          .agg(F.count(F.lit(1)).alias("trips")))
