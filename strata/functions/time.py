@@ -48,4 +48,5 @@ def minutes_between(start, end) -> Column:
 
 
 def hours_between(start, end) -> Column:
+    """(end - start) in hours with fractions; NULL when either is NULL."""
     return (_micros(end) - _micros(start)) / F.lit(float(_HOUR))

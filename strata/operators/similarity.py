@@ -58,6 +58,7 @@ def shingle_hashes(text: Column, k: int = 5) -> Column:
 
 
 def jaccard(a: Column, b: Column) -> Column:
+    """Jaccard index of two arrays of distinct values."""
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 

@@ -23,6 +23,7 @@ def _numeric(df: DataFrame, column: str) -> Column:
 
 
 def positive(df: DataFrame, column: str = "passenger_count") -> Column:
+    """Predicate: ``column`` is above zero (text is read as a number first)."""
     return _numeric(df, column) > 0
 
 

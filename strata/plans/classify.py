@@ -30,6 +30,7 @@ HOLD_OUT_MODULUS = 5
 
 
 def is_test(text_id: str = "text_id") -> F.Column:
+    """Held-out rows: text_id divisible by the hold-out modulus."""
     return F.pmod(F.col(text_id), F.lit(HOLD_OUT_MODULUS)) == 0
 
 
@@ -63,6 +64,7 @@ def train_and_predict(labeled: DataFrame, **kwargs) -> DataFrame:
 
 
 def report_accuracy(predictions: DataFrame, name: str) -> float:
+    """Log and return the share of rows whose prediction equals the label."""
     row = predictions.agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("a"),
                           F.count(F.lit(1)).alias("n")).first()
     log.info("%s: test accuracy %.3f over %d texts", name, row["a"] or 0.0, row["n"])
@@ -81,12 +83,14 @@ def human_labeled_texts(spark: SparkSession, tables_dir: str, column: str) -> Da
 
 
 def train_topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Majority human topic learned from the text; predictions for held-out texts."""
     p = train_and_predict(human_labeled_texts(spark, tables_dir, "topic"))
     report_accuracy(p, "topic classifier")
     return p
 
 
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Majority human sentiment learned from the text; predictions for held-out texts."""
     p = train_and_predict(human_labeled_texts(spark, tables_dir, "sentiment"))
     report_accuracy(p, "sentiment classifier")
     return p

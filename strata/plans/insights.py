@@ -44,6 +44,7 @@ def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_normalized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current extractions per normalized (topic, sentiment)."""
     c = current_extractions(spark, tables_dir)
     return (c.groupBy(normalize_label("topic").alias("topic"),
                       normalize_label("sentiment").alias("sentiment"))
@@ -68,6 +69,7 @@ def _extractions_with_texts(spark: SparkSession, tables_dir: str, *text_cols: st
 
 
 def sentiment_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current extractions per source host and normalized sentiment."""
     j = _extractions_with_texts(spark, tables_dir, "source_url")
     return (j.groupBy(url_host("source_url").alias("host"),
                       normalize_label("sentiment").alias("sentiment"))
@@ -75,6 +77,7 @@ def sentiment_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current extractions per UTC landing date and normalized sentiment, with the day's share."""
     j = _extractions_with_texts(spark, tables_dir, "landed_at")
     g = (j.groupBy(utc_date("landed_at").alias("landed_date"),
                    normalize_label("sentiment").alias("sentiment"))
@@ -126,6 +129,7 @@ def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_vs_annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per majority human topic: texts compared and how often the model's normalized labels agree."""
     labels = annotator_labels(spark, tables_dir).select(
         "text_id", normalize_label("topic").alias("topic"), normalize_label("sentiment").alias("sentiment"))
     human = (majority_label(labels, "topic", "human_topic")

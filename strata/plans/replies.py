@@ -86,6 +86,7 @@ def gold_counts(silver: DataFrame, keys=("topic", "sentiment"), out: str = "sent
 # --- queries over stored replies ------------------------------------------------
 
 def clean_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct reply with white space and a Markdown fence removed."""
     r = unique_replies(read_table(spark, tables_dir, "model_replies"))
     return r.select("reply_id", "text_id", clean_reply("reply").alias("cleaned"))
 
@@ -97,6 +98,7 @@ def drop_empty_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct reply's status and extracted fields."""
     p = parsed_replies(spark, tables_dir)
     return p.select("reply_id", "text_id", "status", *EXTRACTION_FIELDS)
 
@@ -116,6 +118,7 @@ def reply_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_retry_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text: requests, parsed replies, first parsed attempt and last request time."""
     p = parsed_replies(spark, tables_dir)
     ok = F.col("status") == PARSED
     return (p.groupBy("text_id")
@@ -263,6 +266,7 @@ UNION ALL SELECT 'silver_trips', COUNT(*) FROM silver_trips
 
 
 def gold_sql_topic_share(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
+    """Build silver and gold, then each sentiment's share of its topic in SQL over the gold table."""
     lake = _lake(spark, dst, "gold_sql_topic_share")
     replies_to_gold(spark, src, lake.root)
     return gold_sql(spark, lake.root, TOPIC_SHARE_SQL)

@@ -49,6 +49,7 @@ def drop_blank_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characters, non-blank lines and words of every landed text."""
     t = _texts(spark, tables_dir)
     return t.select("text_id", char_count("body").alias("chars"),
                     non_blank_line_count("body").alias("lines"), word_count("body").alias("words"))
@@ -76,6 +77,7 @@ def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prompt_for(document) -> F.Column:
+    """The extraction prompt: fixed instructions followed by the document."""
     return F.concat(F.lit(PROMPT_INSTRUCTIONS), document)
 
 
@@ -99,6 +101,7 @@ def bronze_text_files_roundtrip(spark: SparkSession, tables_dir: str, root: str
 # --- web pages ------------------------------------------------------------------------
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every stored page with HTML."""
     p = read_table(spark, tables_dir, "web_pages").where(F.col("html").isNotNull())
     return spread(p.select("page_id", "html")).select("page_id", html_to_text("html").alias("text"))
 
@@ -125,6 +128,7 @@ def page_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- crawl queue ------------------------------------------------------------------------
 
 def crawl_queue_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trimmed queue URLs with request counts, first request and top priority."""
     q = read_table(spark, tables_dir, "crawl_queue").withColumn("url", strip_ws("url"))
     return (q.where(F.length("url") > 0).groupBy("url")
             .agg(F.count(F.lit(1)).alias("requests"), F.min("queued_at").alias("first_queued_at"),
@@ -147,6 +151,7 @@ def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_failures_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and failure rate per URL host over the replayed fetches."""
     f = fetch_pages(spark, tables_dir).select("url", "error")
     g = (f.groupBy(url_host("url").alias("host"))
          .agg(F.count(F.lit(1)).alias("requests"), F.count("error").alias("failures")))

@@ -88,10 +88,12 @@ def to_local_path(path: str) -> str:
 
 
 def is_local_path(path: str) -> bool:
+    """Whether ``path`` is on the local filesystem."""
     return "://" not in path or path.startswith("file:")
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder (other filesystems create folders on write)."""
     if is_local_path(path):
         os.makedirs(to_local_path(path), exist_ok=True)
 

@@ -37,6 +37,7 @@ TRIP_COLUMNS = [f.split()[0] for f in SCHEMAS["trips"].split(", ")]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table's Parquet file in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

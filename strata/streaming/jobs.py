@@ -136,11 +136,13 @@ def replies_stream_to_silver(spark: SparkSession, landing: str, lake_root: str,
 
 
 def stream_silver(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Parsed replies loaded by :func:`replies_stream_to_silver`."""
     out = spark.read.parquet(Lake(lake_root).silver_reply_outcomes)
     return out.where(F.col("status") == PARSED).select(*SILVER_COLUMNS)
 
 
 def stream_errors(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Malformed replies quarantined by :func:`replies_stream_to_silver`."""
     out = spark.read.parquet(Lake(lake_root).silver_reply_outcomes)
     return out.where(F.col("status") == ERROR).select("reply_id", "text_id", "reply")
 
@@ -202,4 +204,5 @@ def extract_text_stream(spark: SparkSession, landing: str, lake_root: str, backe
 
 
 def stream_extractions(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Extractions loaded by :func:`extract_text_stream`."""
     return spark.read.parquet(Lake(lake_root).silver_extractions_stream).drop("batch_id")
