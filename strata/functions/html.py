@@ -46,8 +46,13 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     p = _VisibleText()
-    p.feed(html)
-    p.close()
+    try:
+        p.feed(html)
+        p.close()
+    except Exception:
+        # Markup the parser rejects (such as an unknown marked section) ends the
+        # page there; the text found so far is kept rather than failing the job.
+        pass
     return "".join(p.parts)
 
 
