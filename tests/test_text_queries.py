@@ -71,3 +71,27 @@ def test_near_duplicates_against_all_pairs(spark, data_root, tables):
     for pair, j in got.items():
         assert j >= 0.7 and abs(exact[pair] - j) < 1e-12
     assert all(p in got for p, j in exact.items() if j >= 0.9)
+
+
+def test_pages_to_bronze_keeps_old_bronze_when_every_fetch_fails(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from strata.sources.tables import SCHEMAS
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Made-up crawl for the test: one good page, then a run where nothing can be fetched.
+    good, bad = tmp_path / "good", tmp_path / "bad"
+    for d, url in ((good, "http://a.example/x"), (bad, "http://nowhere.example/")):
+        d.mkdir()
+        spark.createDataFrame([(1, url, t0, "t", 1), (2, "", t0, "t", 1), (3, None, t0, "t", 1)],
+                              SCHEMAS["crawl_queue"]).write.parquet(str(d / "crawl_queue.parquet"))
+        spark.createDataFrame([(7, "http://a.example/x", t0, 200, "text/html", "<p>hi</p>\n\n<p>there</p>"),
+                               (8, "http://b.example/", t0, 500, "text/html", None)],
+                              SCHEMAS["web_pages"]).write.parquet(str(d / "web_pages.parquet"))
+    lake = str(tmp_path / "lake")
+    first = sorted(map(tuple, X.pages_to_bronze(spark, str(good), lake).collect()))
+    assert first == [("http://a.example/x", 7, "hi\nthere")]
+    again = sorted(map(tuple, X.pages_to_bronze(spark, str(bad), lake).collect()))
+    assert again == first
+    failures = spark.read.parquet(f"{lake}/reports/fetch_failures").collect()
+    assert [(r["url"], r["error"]) for r in failures] == [("http://nowhere.example/", "no_response")]
