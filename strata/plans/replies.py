@@ -43,9 +43,14 @@ def _lake(spark: SparkSession, dst: str | None, name: str) -> Lake:
 # --- operators ---------------------------------------------------------------
 
 def unique_replies(replies: DataFrame) -> DataFrame:
-    """One row per reply_id.  Repeated deliveries are identical copies, so the
-    dedupe is a hash aggregate on the id, combined map-side."""
-    return replies.dropDuplicates(["reply_id"])
+    """One row per reply_id.
+
+    Repeated deliveries of a reply are identical copies, so a plain
+    ``distinct`` keeps one per reply_id.  It runs as a partial-then-final hash
+    aggregate; choosing one row per id with ``dropDuplicates`` would need a
+    sort-based aggregate because the kept columns include strings.
+    """
+    return replies.distinct()
 
 
 def with_parse(replies: DataFrame, column: str = "reply") -> DataFrame:
