@@ -177,25 +177,28 @@ def extract_text_stream(spark: SparkSession, landing: str, lake_root: str, backe
                         checkpoint: str | None = None) -> None:
     """Send newly landed texts to the model and load the extractions.
 
-    For each batch: texts that already have a saved reply are skipped (so a
-    replayed batch never calls the model twice for a text); new replies are
-    appended to ``bronze/replies_stream/batch_id=N``; then the batch's saved
-    replies are parsed and replace ``silver/extractions_stream/batch_id=N``.
+    A streaming dedupe on text_id (kept in the state store) passes each text
+    on in exactly one batch.  For that batch, texts whose reply is already in
+    the batch's folder (a replay after a failure) are skipped, so no text is
+    sent twice; new replies are appended to ``bronze/replies_stream/batch_id=N``;
+    then the batch's saved replies are parsed and replace
+    ``silver/extractions_stream/batch_id=N``.  Per batch the work is
+    proportional to the batch, not to everything answered so far.
     """
     lake = Lake(lake_root)
+    use_rocksdb_state(spark)
     replies_root = lake.bronze_replies_stream
     silver_root = lake.silver_extractions_stream
-    texts = stream_table(spark, landing, "landed_texts").where(F.col("body").isNotNull())
+    texts = (stream_table(spark, landing, "landed_texts").where(F.col("body").isNotNull())
+             .dropDuplicates(["text_id"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        docs = batch.select("text_id", prompt_for(concat_lines("body")).alias("prompt"))
-        if path_exists(s, replies_root):
-            done = s.read.parquet(replies_root).select("text_id")
-            docs = docs.join(done, "text_id", "left_anti")
-        replies = llm_generate(docs, backend).select("text_id", "reply")
         folder = f"{replies_root}/batch_id={batch_id}"
-        replies.write.mode("append").parquet(folder)
+        docs = batch.select("text_id", prompt_for(concat_lines("body")).alias("prompt"))
+        if path_exists(s, folder):
+            docs = docs.join(s.read.parquet(folder).select("text_id"), "text_id", "left_anti")
+        llm_generate(docs, backend).select("text_id", "reply").write.mode("append").parquet(folder)
         parsed = with_parse(s.read.parquet(folder))
         parquet_sink(parsed.where(F.col("status") == PARSED).select("text_id", *EXTRACTION_FIELDS),
                      f"{silver_root}/batch_id={batch_id}")
