@@ -32,3 +32,37 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(T, name)(spark, sf001), sf001, sql)
+
+
+def test_distance_quantiles_within_one_percent_of_rank(spark, sf001):
+    import math
+
+    from oracle import duck
+
+    got = {r["pickup_zone_id"]: r for r in T.trips_distance_quantiles_approx(spark, sf001).collect()}
+    _, rows = duck(sf001, f"WITH {S.CURRENT_TRIPS} SELECT pickup_zone_id, trip_distance FROM current_trips "
+                          "WHERE trip_distance > 0")
+    by_zone = {}
+    for z, d in rows:
+        by_zone.setdefault(z, []).append(d)
+    assert set(got) == set(by_zone)
+    for z, ds in by_zone.items():
+        ds.sort()
+        n = len(ds)
+        r = got[z]
+        assert r["trips"] == n and r["p50"] <= r["p90"] <= r["p99"]
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            target, slack = math.ceil(q * n), 0.01 * n
+            ranks = [i + 1 for i, x in enumerate(ds) if x == v]
+            assert any(abs(k - target) <= slack for k in ranks), (z, q)
+
+
+def test_distinct_routes_within_five_percent(spark, sf001):
+    from oracle import duck
+
+    got = {r["pickup_date"]: (r["trips"], r["routes_approx"]) for r in T.trips_distinct_routes_approx(spark, sf001).collect()}
+    _, rows = duck(sf001, f"WITH {S.CURRENT_TRIPS} SELECT CAST(pickup_datetime AS DATE), count(*), "
+                          "count(DISTINCT (pickup_zone_id, dropoff_zone_id)) FROM current_trips GROUP BY 1")
+    assert len(got) == len(rows)
+    close = sum(1 for d, n, k in rows if got[d][0] == n and abs(got[d][1] - k) <= 0.05 * k)
+    assert close >= 0.95 * len(rows)
