@@ -99,3 +99,11 @@ def test_gold_reports_from_materialized_current_table(spark, sf001, tmp_path):
         direct = sorted(map(tuple, getattr(trips, name)(spark, sf001).collect()), key=repr)
         gold = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/gold/{name}").collect()), key=repr)
         assert gold == direct and summary[name] == len(direct)
+
+
+def test_command_line_exit_status(spark, sf001, tmp_path):
+    from strata.cli import main
+
+    assert main(["trips_to_silver", "--src", sf001, "--dst", str(tmp_path / "lake")]) == 0
+    assert (tmp_path / "lake" / "silver" / "trips").is_dir()
+    assert main(["trips_csv_etl", "--src", str(tmp_path / "missing"), "--dst", str(tmp_path / "lake")]) == 1
