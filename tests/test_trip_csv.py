@@ -84,3 +84,60 @@ def test_file_check_totals_on_upload_table(spark, data_root):
                       "regexp_replace(line, '\\r$', '') <> '') FROM trip_csv_lines")
     assert len(got) == rows[0][0]
     assert sum(r["data_lines"] for r in got) == rows[0][1]
+
+
+def _python_check(lines):
+    """Plain-Python statement of the upload rules: per-file summary and bad lines."""
+    import re
+    from datetime import datetime
+
+    int_re, dec_re = re.compile(r"[+-]?[0-9]+"), re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)")
+    time_re = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+
+    def ok(name, cell):
+        if name in ("vendor_id", "passenger_count"):
+            return bool(int_re.fullmatch(cell)) and -2**31 <= int(cell) < 2**31
+        if name == "trip_distance":
+            return bool(dec_re.fullmatch(cell))
+        if not time_re.fullmatch(cell):
+            return False
+        try:
+            datetime.strptime(cell, "%Y-%m-%d %H:%M:%S")
+            return True
+        except ValueError:
+            return False
+
+    files = {}
+    for path, no, line in lines:
+        files.setdefault(path, {})[no] = line[:-1] if line.endswith("\r") else line
+    summary, bad = {}, {}
+    for path, ls in files.items():
+        names = ls.get(1, "").split(",")
+        kind = ("standard" if ls.get(1) == HEADER else
+                "reordered" if sorted(names) == sorted(HEADER.split(",")) and len(names) == 5 else "invalid")
+        data = [(no, text) for no, text in sorted(ls.items()) if no > 1 and text != ""]
+        nbad = 0
+        for no, text in data:
+            fields = text.split(",")
+            if kind == "invalid":
+                reason = "header"
+            elif len(fields) != 5:
+                reason = "field_count"
+            else:
+                reason = next((n for n, c in zip(names, fields) if c.strip(" ") and not ok(n, c.strip(" "))), None)
+            if reason:
+                bad[(path, no)] = reason
+                nbad += 1
+        summary[path] = (kind, len(data), nbad)
+    return summary, bad
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_checks_match_python_rules(spark, data_root, tables):
+    lines = read_table(spark, f"{data_root}/{tables}", "trip_csv_lines")
+    rows = [(r["file_path"], r["line_no"], r["line"]) for r in lines.collect()]
+    summary, bad = _python_check(rows)
+    got = {r["file_path"]: (r["header"], r["data_lines"], r["bad_lines"]) for r in T.trip_csv_file_check(lines).collect()}
+    assert got == summary
+    q = {(r["file_path"], r["line_no"]): r["reason"] for r in T.trip_csv_quarantine_rows(lines).collect()}
+    assert q == bad
