@@ -137,7 +137,18 @@ def test_checks_match_python_rules(spark, data_root, tables):
     lines = read_table(spark, f"{data_root}/{tables}", "trip_csv_lines")
     rows = [(r["file_path"], r["line_no"], r["line"]) for r in lines.collect()]
     summary, bad = _python_check(rows)
-    got = {r["file_path"]: (r["header"], r["data_lines"], r["bad_lines"]) for r in T.trip_csv_file_check(lines).collect()}
+    checked = T.trip_csv_file_check(lines).collect()
+    got = {r["file_path"]: (r["header"], r["data_lines"], r["bad_lines"]) for r in checked}
     assert got == summary
+    # copy_of: the earliest file (then smallest path) with the same lines, landed strictly earlier.
+    content, landed = {}, {}
+    for r in lines.collect():
+        content.setdefault(r["file_path"], {})[r["line_no"]] = r["line"].removesuffix("\r")
+        landed[r["file_path"]] = r["landed_at"]
+    key = {p: tuple(sorted(ls.items())) for p, ls in content.items()}
+    for r in checked:
+        earlier = sorted((landed[p], p) for p in key if key[p] == key[r["file_path"]]
+                         and landed[p] < landed[r["file_path"]])
+        assert r["copy_of"] == (earlier[0][1] if earlier else None)
     q = {(r["file_path"], r["line_no"]): r["reason"] for r in T.trip_csv_quarantine_rows(lines).collect()}
     assert q == bad
