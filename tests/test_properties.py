@@ -89,3 +89,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001, tmp_path):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     assert run("UTC", 0) == run("America/New_York", 1)
+
+
+def _formatted(df):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_zone_lookups_are_broadcast_and_scans_pruned(spark, sf001):
+    plan = _formatted(trips.trips_enrich_zones(spark, sf001))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert ("ReadSchema: struct<trip_id:bigint,pickup_zone_id:bigint,dropoff_zone_id:bigint,source_file:string,"
+            "ingested_at:timestamp>") in plan
+    hourly = _formatted(trips.trips_hourly_demand(spark, sf001))
+    assert "ReadSchema: struct<trip_id:bigint,pickup_datetime:timestamp,passenger_count:int," in hourly
+    assert "total_amount" not in hourly and "store_and_fwd_flag" not in hourly
