@@ -34,9 +34,11 @@ SILVER_CSV_SCHEMA = f"file_path string, line_no int, {TRIP_CSV_SCHEMA}"
 PROCESSED_SCHEMA = f"{TRIP_CSV_SCHEMA}, new_column int"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Whole-cell formats; \A and \z anchor at the very ends (``$`` would also
+# match before a trailing line separator).
+_INT = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 # --- cell parsing ---------------------------------------------------------------------
