@@ -91,7 +91,7 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     ('standard', 'reordered' or 'invalid'), ``fields``, ``is_data`` and
     ``reason`` (NULL for a good data line).
     """
-    clean = F.regexp_replace("line", "\r$", "")
+    clean = F.regexp_replace("line", "\r\\z", "")
     lines = lines.withColumn("clean", clean)
     headers = lines.where(F.col("line_no") == 1).select(
         "file_path", F.split("clean", ",", -1).alias("names"), F.col("clean").alias("_h"))
@@ -124,14 +124,14 @@ def trip_rows_from_files(files: DataFrame) -> DataFrame:
     Files whose header is not the five names contribute no rows; empty lines
     are skipped.
     """
-    header = F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "")
+    header = F.regexp_replace(F.substring_index("value", "\n", 1), "\r\\z", "")
     names = F.split(header, ",", -1)
     sorted_std = F.array_sort(F.array(*[F.lit(c) for c in CSV_COLUMNS]))
     valid = (F.size(names) == 5) & (F.array_sort(names) == sorted_std)
     good = files.withColumn("names", names).where(valid)
     pieces = F.split(F.col("value"), "\n", -1)
     lines = good.select("file_path", "names", F.posexplode(pieces).alias("_pos", "line"))
-    lines = (lines.withColumn("clean", F.regexp_replace("line", "\r$", ""))
+    lines = (lines.withColumn("clean", F.regexp_replace("line", "\r\\z", ""))
              .where((F.col("_pos") > 0) & (F.length("clean") > 0)))
     fields = F.split("clean", ",", -1)
     cells = {c: F.trim(F.try_element_at(fields, F.array_position("names", F.lit(c)).cast("int")))
