@@ -107,5 +107,5 @@ CURRENT_TRIP_REPORTS = (
     "trips_top_routes", "trips_borough_flows", "trips_payment_fare_stats", "trips_tip_rate_by_hour",
     "trips_duration_outliers", "trips_speed_outliers", "trips_vendor_share_daily", "trips_running_revenue",
     "trips_zone_rank_monthly", "trips_distance_quantiles_approx", "trips_distinct_routes_approx",
-    "trips_weekday_hour_profile", "trips_passenger_histogram",
+    "trips_weekday_hour_profile", "trips_refunds_daily", "trips_passenger_histogram",
 )

@@ -289,3 +289,16 @@ def trips_weekday_hour_profile(spark: SparkSession, tables_dir: str, current: Da
                       utc_hour_of_day("pickup_datetime").alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("revenue")))
+
+
+def trips_refunds_daily(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Refunds among current trips per UTC pickup date and payment type: trips
+    with a negative total, their summed amount, and their share of the day's
+    trips of that payment type (NULL payment type is its own group)."""
+    c = _current(spark, tables_dir, "pickup_datetime", "payment_type", "total_amount", current=current)
+    refund = F.col("total_amount") < 0
+    return (c.groupBy(utc_date("pickup_datetime").alias("pickup_date"), "payment_type")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(refund).alias("refunds"),
+                 F.coalesce(F.sum(F.when(refund, F.col("total_amount"))), F.lit(0.0)).alias("refund_amount"))
+            .withColumn("refund_share", F.col("refunds") / F.col("trips")))

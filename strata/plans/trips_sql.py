@@ -172,3 +172,12 @@ SELECT pickup_zone_id, CAST(isodow(pickup_datetime) AS INT) AS weekday,
        coalesce(sum(total_amount), 0) AS revenue
 FROM current_trips GROUP BY 1, 2, 3
 """
+
+TRIPS_REFUNDS_DAILY_SQL = f"""
+WITH {CURRENT_TRIPS}
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, payment_type, count(*) AS trips,
+       count(*) FILTER (WHERE total_amount < 0) AS refunds,
+       coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS refund_amount,
+       count(*) FILTER (WHERE total_amount < 0) / count(*) AS refund_share
+FROM current_trips GROUP BY 1, 2
+"""

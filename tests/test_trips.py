@@ -26,6 +26,7 @@ CASES = [
     ("trips_running_revenue", S.TRIPS_RUNNING_REVENUE_SQL),
     ("trips_zone_rank_monthly", S.TRIPS_ZONE_RANK_MONTHLY_SQL),
     ("trips_weekday_hour_profile", S.TRIPS_WEEKDAY_HOUR_PROFILE_SQL),
+    ("trips_refunds_daily", S.TRIPS_REFUNDS_DAILY_SQL),
 ]
 
 
