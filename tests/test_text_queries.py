@@ -95,3 +95,21 @@ def test_pages_to_bronze_keeps_old_bronze_when_every_fetch_fails(spark, tmp_path
     assert again == first
     failures = spark.read.parquet(f"{lake}/reports/fetch_failures").collect()
     assert [(r["url"], r["error"]) for r in failures] == [("http://nowhere.example/", "no_response")]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_page_refetch_changes_against_python(spark, data_root, tables):
+    from strata.functions.html import visible_text
+
+    d = f"{data_root}/{tables}"
+    _, rows = duck(d, "SELECT url, fetched_at, html FROM web_pages WHERE http_status = 200 AND html IS NOT NULL")
+    by_url = {}
+    for url, at, html in rows:
+        by_url.setdefault(url, []).append((at.replace(tzinfo=None), visible_text(html)))
+    exp = {u: (len(v), len({t for _, t in v}), min(a for a, _ in v), max(a for a, _ in v))
+           for u, v in by_url.items() if len(v) >= 2}
+    got = {r["url"]: (r["fetches"], r["distinct_texts"], r["first_fetched_at"].replace(tzinfo=None),
+                      r["last_fetched_at"].replace(tzinfo=None))
+           for r in X.page_refetch_changes(spark, d).collect()}
+    assert got == exp
+    assert all(r["changed"] == (r["distinct_texts"] > 1) for r in X.page_refetch_changes(spark, d).collect())
