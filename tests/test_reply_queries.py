@@ -173,3 +173,44 @@ def test_label_clusters_against_all_pairs(spark, data_root, tables):
                 parent[max(ra, rb)] = min(ra, rb)
     got = {x["label"]: (x["cluster"], x["replies"]) for x in I.topic_label_clusters(spark, d).collect()}
     assert got == {x: (find(x), labels[x]) for x in labels}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_host_day_and_agreement_reports(spark, data_root, tables):
+    d = f"{data_root}/{tables}"
+    latest = _latest(_replies(d))
+    texts = pd.read_parquet(f"{d}/landed_texts.parquet")
+    j = latest.merge(texts, on="text_id", suffixes=("", "_t"))
+    exp_host = Counter(zip(map(ref.url_host, j.source_url), map(_norm, j.sentiment)))
+    got_host = {(r[0], r[1]): r[2] for r in I.sentiment_by_host(spark, d).collect()}
+    assert got_host == dict(exp_host)
+    days = [ts.date() for ts in j.landed_at]
+    exp_day = Counter(zip(days, map(_norm, j.sentiment)))
+    got_day = {(r[0], r[1]): r[2] for r in I.sentiment_daily_trend(spark, d).collect()}
+    assert got_day == dict(exp_day)
+    # Human majority labels against the model's normalized labels.
+    labels = pd.read_parquet(f"{d}/text_labels.parquet").drop_duplicates()
+    labels = labels.sort_values(["text_id", "annotator", "labeled_at", "topic", "sentiment"]).groupby(
+        ["text_id", "annotator"]).tail(1)
+
+    def majority(values):
+        c = Counter(v for v in values if v is not None)
+        if not c:
+            return None
+        top = c.most_common()
+        return None if len(top) > 1 and top[0][1] == top[1][1] else top[0][0]
+
+    human = {t: (majority(map(_norm, g.topic)), majority(map(_norm, g.sentiment))) for t, g in labels.groupby("text_id")}
+    model = {t: (_norm(a), _norm(b)) for t, a, b in zip(latest.text_id, latest.topic, latest.sentiment)}
+    exp = {}
+    for t, (ht, hs) in human.items():
+        if ht is None or t not in model:
+            continue
+        row = exp.setdefault(ht, [0, 0, 0, 0])
+        row[0] += 1
+        row[1] += model[t][0] == ht
+        if hs is not None:
+            row[2] += 1
+            row[3] += model[t][1] == hs
+    got = {r[0]: list(r[1:]) for r in I.model_vs_annotator_agreement(spark, d).collect()}
+    assert got == exp
