@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.lake import Lake
 from strata.operators.trips import derive_increment, filter_positive
-from strata.sinks.datasets import csv_sink, parquet_sink
+from strata.sinks.datasets import CSV_TIMESTAMP_FORMAT, csv_sink, parquet_sink
 from strata.sources.objects import relative_key
 
 log = logging.getLogger(__name__)
@@ -210,7 +210,7 @@ def trips_csv_etl(spark: SparkSession, bronze_root: str, dst: str) -> DataFrame:
     out = derive_increment(rows, "passenger_count", 1, "new_column")
     csv_sink(out, path)
     return (spark.read.schema(PROCESSED_SCHEMA)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
 def trip_csv_file_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:

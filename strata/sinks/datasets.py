@@ -18,6 +18,10 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     w.parquet(path)
 
 
+# Timestamps in CSV output: microseconds and the UTC offset, so they read back unchanged.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def csv_sink(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace the directory at ``path`` with CSV files (no header by default).
 
@@ -25,5 +29,5 @@ def csv_sink(df: DataFrame, path: str, header: bool = False) -> None:
     """
     (df.write.mode("overwrite")
      .option("header", header)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
