@@ -1,11 +1,11 @@
 """Connected components of a graph held as two DataFrames.
 
-Min-label propagation with pointer jumping: each round every vertex takes the
-smallest component id among itself and its neighbours, then jumps to the
-component id of that id.  The result per vertex is the smallest vertex id of
-its component, however long the chains.  Each round is a few joins and
-aggregates; its result is checkpointed to the shared checkpoint folder so
-lineage stays short and a lost executor recomputes one round at most.
+Alternating star contraction: every vertex hangs its larger neighbours below
+the smallest vertex it knows, then its smaller ones, until each component is a
+star around its smallest vertex.  The number of rounds grows with the logarithm
+of the longest chain, so no cap is needed.  Each round is two aggregates joined
+back to the links; its result is checkpointed to the shared checkpoint folder,
+which keeps lineage short when an executor is lost.
 """
 
 from __future__ import annotations
@@ -16,29 +16,52 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each vertex's larger neighbours to the smallest vertex around it."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("low"))
+    return (both.where("v > u").join(low, "u")
+            .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them.
+
+    ``links`` holds every link once, from the larger to the smaller vertex.
+    """
+    low = links.groupBy("u").agg(F.min("v").alias("low"))
+    moved = links.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return moved.unionByName(low.select("u", F.col("low").alias("v"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    """Row count and an order-free fingerprint, to tell when links stop changing."""
+    h = F.xxhash64("u", "v")
+    row = links.agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(h, 32)),
+                    F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF)))).first()
+    return tuple(row)
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for the vertices of ``edges`` (``src``, ``dst``) that are
+    not the smallest of their component; links to itself or to NULL are ignored."""
+    checkpoint_root(edges.sparkSession)
+    links = (edges.where("src <> dst")
+             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+             .distinct().checkpoint())
+    before = _state(links)
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        after = _state(links)
+        if after == before:
+            return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        before = after
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex; ``edges`` has ``src`` and ``dst``.
 
     ``component`` is the smallest ``id`` of the vertex's component.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
-    cc = vertices.select("id").distinct().withColumn("component", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (both.join(cc.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
-        step = (cc.join(offers, "id", "left")
-                .select("id", F.least("component", F.coalesce("offer", "component")).alias("component")))
-        parent = step.select(F.col("id").alias("component"), F.col("component").alias("jump"))
-        jumped = (step.join(parent, "component", "left")
-                  .select("id", F.least("component", F.coalesce("jump", "component")).alias("component"))
-                  ).checkpoint(eager=True)
-        changed = (jumped.join(cc.withColumnRenamed("component", "old"), "id")
-                   .where(F.col("component") != F.col("old")).limit(1).count())
-        cc = jumped
-        if not changed:
-            return cc
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return (vertices.select("id").distinct().join(component_links(edges), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
