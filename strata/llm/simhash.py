@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
@@ -106,10 +106,11 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
+    """``(doc_id, fingerprint, component_id, group, text_hash)`` for every row of ``docs``.
 
     Rows are linked if their fingerprints differ in ``max_bits`` bits or fewer;
-    ``component_id`` is the smallest id that links lead to.  Equal fingerprints are
+    ``component_id`` is the smallest id that links lead to, and ``group`` a fingerprint that
+    stands for them.  Equal fingerprints are
     one vertex of the graph, so large groups of copies cost no more than one text.
     Null and empty texts have fingerprint 0 and link like others; rows with a null
     id take part under the smallest known id of their group, and repeated rows stay.
@@ -117,18 +118,35 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     checkpoint_root(spark)
     prints = (fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text",
-                           words_per_shingle).select("doc_id", "fingerprint").checkpoint())
+                           words_per_shingle)
+              .select("doc_id", "fingerprint", F.xxhash64("text").alias("text_hash")).checkpoint())
     links = near_links(prints, max_bits).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = component_links(links).select(F.col("id").alias("fingerprint"), F.col("component").alias("root"))
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     rooted = (smallest.join(groups, "fingerprint", "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     first = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    member = rooted.join(first, "root").select("fingerprint", "component_id")
-    return prints.join(member, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    member = rooted.join(first, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
+    return prints.join(member, "fingerprint").select("doc_id", "fingerprint", "component_id", "group", "text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id.
+
+    Rows without an id stay only if nothing in their group has one.
+    """
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = (near_duplicates(docs, doc_id, text, words_per_shingle, max_bits).groupBy("group").agg(F.min(named).alias("k"))
+            .select(F.coalesce("k.doc_id", "k.text_hash").alias("_doc"), F.col("k.text_hash").alias("_hash")))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(F.col(doc_id), F.xxhash64(text)).alias("_doc"),
+                       F.xxhash64(text).alias("_hash"))
+    again = Window.partitionBy("_doc", "_hash").orderBy(F.xxhash64("_row"))  # repeated rows
+    return (rows.join(kept, ["_doc", "_hash"]).withColumn("_n", F.row_number().over(again)).where("_n = 1")
+            .select("_row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read(spark, tables_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
