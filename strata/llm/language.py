@@ -3,7 +3,7 @@
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's likelihood in a language is the sum over all ways to cut it into pieces,
 found by a forward pass over the shared prefixes of the words; a text's is the
-product over its words.  Training counts pieces per language on Spark, and the
+product over its words, in lower case.  Training counts pieces per language on Spark, and the
 model's size depends on the vocabulary and the number of languages alone.
 """
 
@@ -70,7 +70,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", model: str |
         for batch in batches:
             langs = batch.column(1).to_pylist()
             n_docs.update(langs)
-            for row, words in word_groups(batch.column(0).to_pylist(), marked_words, memory):
+            for row, words in word_groups(map(str.lower, batch.column(0).to_pylist()), marked_words, memory):
                 count = counts[langs[row]]
                 for word in words:
                     count.update(memory[word])
@@ -107,7 +107,7 @@ class _WordScores:
 
     def _score(self, words: list[str]) -> range:
         v = self._vocabulary
-        lattice = Lattice([w.replace(" ", MARK) for w in words], v.ids, v.longest, len(v.pieces))
+        lattice = Lattice([w.replace(" ", MARK) for w in words], v, len(v.pieces))
         if not self.memory:
             self.table = self.table[:0]
         start = len(self.table)
@@ -135,7 +135,7 @@ def predict(docs: DataFrame, fitted: LanguageModel, text: str = "text", model: s
         scores = _WordScores(shipped.get(), m.log_p)
         for texts in batches:
             total = np.tile(m.log_prior, (len(texts), 1))
-            texts = [t if t and any(map(str.isalpha, t)) and m.languages else None for t in texts]
+            texts = [t.lower() if t and any(map(str.isalpha, t)) and m.languages else None for t in texts]
             for row, words in word_groups(texts, marked_words, scores.memory):
                 at = np.fromiter(map(scores.memory.__getitem__, words), dtype=np.int64, count=len(words))
                 total[row] += scores.table[at].sum(axis=0)

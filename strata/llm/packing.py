@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 #: Id that ends every document.
 END_ID = 2
 #: Tokens of documents that are packed together.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 1_000_000
 
 
 class RoomTree:
@@ -134,9 +134,9 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer:
                        ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def batches_of(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(rows), 1000):
+        for at in range(0, len(rows), 64):  # a row holds up to a whole sequence
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 1000], strict=True), arrow, strict=True)],
+                [pa.array(c, f.type) for c, f in zip(zip(*rows[at:at + 64], strict=True), arrow, strict=True)],
                 schema=arrow)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
-from strata.llm.workers import WordMemory, plain_words, prepare, word_groups
+from strata.llm.workers import WordMemory, forget, plain_words, prepare, word_groups
 from strata.session import checkpoint_root
 
 #: Words of a seed; of this many seeds in a row, at least one is kept.
@@ -87,6 +87,7 @@ def _seeds(docs: DataFrame, both: bool) -> DataFrame:
     """``(seed, doc, at)`` of all documents, numbered as in :func:`numbered`."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         memory = WordMemory(_word_hashes)
         for batch in filter(len, batches):
             found = [numbered(*seeds_of(words), both) for words in hashed_texts(batch.column(1).to_pylist(), memory)]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from array import array
+
 import numpy as np
 
+from strata.llm.workers import LETTERS, PUNCTUATION
+
 #: Stands for a space in pieces.
 MARK = "▁"
 _NORMAL, _USER, _BYTE = 1, 4, 6
+_MIXED = re.compile(f"[{LETTERS}][{PUNCTUATION}]|[{PUNCTUATION}][{LETTERS}]")
 
 
 class PieceVocabulary:
@@ -24,6 +30,10 @@ class PieceVocabulary:
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (_NORMAL, _USER)}
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.longest = max(map(len, self.scores))
+        if any(_MIXED.search(p) for p in self.scores):
+            raise ValueError("no piece may hold both letters and punctuation")
+        #: The id of every piece, and -1 for what only begins one.
+        self.beginnings = {p[:i]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
 
 
 def shared_prefix(a: str, b: str) -> int:
@@ -46,28 +56,35 @@ class Lattice:
     covers.
     """
 
-    def __init__(self, words: list[str], ids: dict[str, int], longest: int, unknown: int):
-        self.levels: list[tuple[list, list, list, list]] = []  # nodes, first edges, sources, pieces
+    def __init__(self, words: list[str], vocabulary: PieceVocabulary, unknown: int):
+        self.levels: list[tuple[array, array, array, array]] = []  # nodes, first edges, sources, pieces
         self.ends: list[int] = []
-        levels, get, path, last, n = self.levels, ids.get, [0], "", 1
+        levels, get, known, last, n = self.levels, vocabulary.beginnings.get, vocabulary.ids, "", 1
+        path, opened = [0], [()]  # for each prefix: its node, and where pieces that may go on begin
         for word in words:
             keep = shared_prefix(last, word)
-            del path[keep + 1:]
+            del path[keep + 1:], opened[keep + 1:]
+            begun = opened[keep]
             for d in range(keep + 1, len(word) + 1):
                 if d > len(levels):
-                    levels.append(([], [], [], []))
+                    levels.append(tuple(array("i") for _ in range(4)))
                 nodes, first, sources, pieces = levels[d - 1]
                 nodes.append(n)
                 first.append(len(sources))
-                for s in range(max(0, d - longest), d):
+                going = []
+                for s in (*begun, d - 1):
                     piece = get(word[s:d])
                     if piece is not None:
-                        sources.append(path[s])
-                        pieces.append(piece)
-                if word[d - 1] not in ids:
+                        going.append(s)
+                        if piece >= 0:
+                            sources.append(path[s])
+                            pieces.append(piece)
+                if word[d - 1] not in known:
                     sources.append(path[d - 1])
                     pieces.append(unknown)
                 path.append(n)
+                opened.append(going)
+                begun = going
                 n += 1
             self.ends.append(path[len(word)])
             last = word
@@ -81,7 +98,7 @@ class Lattice:
         """
         total = np.zeros((self.size, log_p.shape[1]))
         for nodes, starts, sources, pieces in self.levels:
-            sources, pieces = np.array(sources), np.array(pieces)
+            nodes, starts, sources, pieces = (np.frombuffer(x, dtype=np.int32) for x in (nodes, starts, sources, pieces))
             step = log_p[pieces]
             if first is not None:
                 step = np.where((sources == 0)[:, None], first[pieces], step)

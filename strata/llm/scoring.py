@@ -87,7 +87,7 @@ class Spelling:
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log10 probability of each of the sorted words."""
         v = self._vocabulary
-        lattice = Lattice([MARK + w.decode("utf-8", "replace") for w in words], v.ids, v.longest, len(v.pieces))
+        lattice = Lattice([MARK + w.decode("utf-8", "replace") for w in words], v, len(v.pieces))
         return (lattice.forward(self._later, self._first)[:, 0] + self._stop) / math.log(10)
 
 

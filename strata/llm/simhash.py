@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
-from strata.llm.workers import plain_words, prepare
+from strata.llm.workers import forget, plain_words, prepare
 from strata.operators.graph import component_links
 from strata.session import checkpoint_root
 
@@ -60,6 +60,7 @@ def fingerprints(docs: DataFrame, text: str = "text", words_per_shingle: int = S
 
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget()
         for texts in batches:
             found = np.array([fingerprint(t, words_per_shingle) for t in texts], dtype=np.uint64)
             yield pd.Series(found.view(np.int64))

@@ -7,21 +7,26 @@ task's memory does not depend on the length of a text or the size of its input.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from strata.session import ship_package
 
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 120_000
+#: Words that a task works on together when it learns new ones.
+LEARNT_WORDS = 10_000
 #: Characters of a text that are split into words at a time.
 SLICE_CHARS = 1 << 20
 #: Rows and bytes handed to a Python worker at a time; a single row may be larger.
-BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
+BATCH_ROWS, BATCH_BYTES = 500, 2 << 20
 
 _BUILT: dict = {}
 
@@ -54,10 +59,19 @@ class Shipped:
 
     def get(self):
         if self._key not in _BUILT:
+            forget()  # a worker that goes on to another job keeps only what it needs
             _BUILT[self._key] = self._build(self._data.value)
         return _BUILT[self._key]
 
 
+def forget() -> None:
+    """Free what the worker built for an earlier job, and return the memory to the system."""
+    _BUILT.clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class WordMemory(dict):
     """``word -> value``, filled many words at a time and emptied at its bound."""
 
@@ -72,9 +86,10 @@ class WordMemory(dict):
         if new and len(self) + len(new) > self._limit:
             self.clear()
             new = words
-        if new:
-            new = sorted(new)
-            self.update(zip(new, self._compute(new), strict=True))
+        new = sorted(new)
+        for at in range(0, len(new), LEARNT_WORDS):
+            part = new[at:at + LEARNT_WORDS]
+            self.update(zip(part, self._compute(part), strict=True))
 
 
 _BYTES_END = re.compile(rb"[\x20\x09-\x0d]")
@@ -101,7 +116,12 @@ def _slices(text, end: re.Pattern) -> Iterator:
     yield text[at:]
 
 
-_MARKED = re.compile(r" *[^ \n]+|\n| +")
+#: Latin letters and ASCII punctuation, as character classes.
+LETTERS, PUNCTUATION = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+# A run of letters that punctuation or white space follows, or the reverse; anything else up to
+# white space; line ends; spaces.
+_MARKED = re.compile(
+    rf" *(?:[{LETTERS}]++(?![^ \n{PUNCTUATION}])|[{PUNCTUATION}]++(?![^ \n{LETTERS}]))| *[^ \n]+|\n| +")
 _MARKED_END = re.compile(r"(?<! ) ")
 
 
@@ -109,7 +129,8 @@ def marked_words(text: str | None) -> Iterator[list[str]]:
     """The parts of a text that SentencePiece pieces never cross, a slice at a time.
 
     A word keeps the spaces before it, which mark its start; the text gets one
-    space in front, and an empty text has no parts.  The mark that pieces use for
+    space in front, and an empty text has no parts.  Letters part from punctuation, as no
+    piece holds both.  The mark that pieces use for
     a space counts as one.
     """
     if text:
@@ -123,7 +144,7 @@ def gathered(slices: Iterable[tuple[int, list]]) -> Iterator[list[tuple[int, lis
     for row, words in slices:
         group.append((row, words))
         n += len(words)
-        if n >= SLICE_CHARS // 8:
+        if n >= SLICE_CHARS // 16:
             yield group
             group, n = [], 0
     if group:
