@@ -26,11 +26,11 @@ from strata.llm.workers import WordMemory, forget, plain_words, prepare, word_gr
 from strata.session import checkpoint_root
 
 #: Words of a seed; of this many seeds in a row, at least one is kept.
-SEED_WORDS, SEED_WINDOW = 5, 10
+SEED_WORDS, SEED_WINDOW = 5, 20
 #: Shortest passage, shortest chain that may be a part of one, and lowest similarity.
 MIN_WORDS, MIN_CHAIN_WORDS, MIN_SIMILARITY = 50, 20, 0.8
 #: Cost of a word between two seeds of a chain, and the most words there may be.
-GAP_COST, MAX_GAP = 0.2, 15
+GAP_COST, MAX_GAP = 0.05, 30
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -208,10 +208,10 @@ _PART = "doc bigint, text_hash bigint, low int, high int, words binary"
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashed words of the asked parts of texts."""
+    """The words of the asked parts of texts, as 32 bits of their hashes."""
     memory = WordMemory(_word_hashes)
     for batch in batches:
-        rows = [(doc, text_hash, p["low"], p["high"], words[p["low"]:p["high"]].tobytes())
+        rows = [(doc, text_hash, p["low"], p["high"], words[p["low"]:p["high"]].astype(np.uint32).tobytes())
                 for doc, text_hash, parts, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
                                                         batch.column(3).to_pylist(),
                                                         hashed_texts(batch.column(2).to_pylist(), memory), strict=True)
@@ -259,7 +259,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                a, b = np.frombuffer(r["words"], dtype=np.uint64), np.frombuffer(r["source_words"], dtype=np.uint64)
+                a, b = np.frombuffer(r["words"], dtype=np.uint32), np.frombuffer(r["source_words"], dtype=np.uint32)
                 at, source_at = [x - r["low"] for x in r["at"]], [y - r["source_low"] for y in r["source_at"]]
                 if at[-1] + SEED_WORDS > len(a) or source_at[-1] + SEED_WORDS > len(b):
                     continue  # another, shorter text under the same id
