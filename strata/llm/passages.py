@@ -144,7 +144,9 @@ def chains_of(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], list[int]]]
 
 _CHAIN = "doc bigint, source bigint, low int, high int, source_low int, source_high int, at array<int>, source_at array<int>"
 #: Words beyond the outer seeds of a chain that may belong to the passage.
-_EDGE = SEED_WINDOW + SEED_WORDS
+_EDGE = 2 * SEED_WINDOW
+#: Small changes (words here, words in the source) that a passage may run over at its ends.
+_CHANGES = [(1, 1), (0, 1), (1, 0), (2, 2), (1, 2), (2, 1), (0, 2), (2, 0)]
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,23 +187,39 @@ def edits(a: list, b: list) -> int:
     return row[-1]
 
 
+def agreement(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far two texts agree from their start, and the words changed on the way.
+
+    A small change is passed over if as many words as a seed has agree behind it.
+    """
+    i = changed = shift = 0  # b runs ahead of a by shift
+    while True:
+        n = min(len(a) - i, len(b) - i - shift)
+        differ = np.flatnonzero(a[i:i + n] != b[i + shift:i + shift + n])
+        i += int(differ[0]) if len(differ) else n
+        for x, y in _CHANGES if len(differ) else ():
+            here, there = a[i + x:i + x + SEED_WORDS], b[i + shift + y:i + shift + y + SEED_WORDS]
+            if len(here) == len(there) == SEED_WORDS and (here == there).all():
+                i, shift, changed = i + x, shift + y - x, changed + max(x, y)
+                break
+        else:
+            return i, i + shift, changed
+
+
 def align(a: np.ndarray, b: np.ndarray, at: list[int], source_at: list[int]) -> tuple[int, int, int, int, float]:
     """Where the passage around a chain lies in both texts, and its similarity.
 
-    ``at`` and ``source_at`` are the chain's seeds.  Between seeds, words are aligned; at both
-    ends, the passage goes on as long as the words are the same.
+    ``at`` and ``source_at`` are the chain's seeds.  Between seeds, words are aligned; beyond
+    the outer ones, the passage goes on as far as the texts agree.
     """
     changed = 0
     for x1, y1, x2, y2 in zip(at, source_at, at[1:], source_at[1:], strict=False):
         if x2 - x1 != y2 - y1 or (a[x1:x2] != b[y1:y2]).any():
             changed += edits(a[x1:x2].tolist(), b[y1:y2].tolist())
-    i, j = at[0], source_at[0]
-    while i and j and a[i - 1] == b[j - 1]:
-        i, j = i - 1, j - 1
-    k, m = at[-1] + SEED_WORDS, source_at[-1] + SEED_WORDS
-    while k < len(a) and m < len(b) and a[k] == b[m]:
-        k, m = k + 1, m + 1
-    return i, k, j, m, 1 - changed / max(k - i, m - j)
+    before, source_before, more = agreement(a[:at[0]][::-1], b[:source_at[0]][::-1])
+    after, source_after, most = agreement(a[at[-1]:], b[source_at[-1]:])
+    i, k, j, m = at[0] - before, at[-1] + after, source_at[0] - source_before, source_at[-1] + source_after
+    return i, k, j, m, 1 - (changed + more + most) / max(k - i, m - j)
 
 
 _PART = "doc bigint, text_hash bigint, low int, high int, words binary"
