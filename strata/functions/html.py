@@ -33,6 +33,12 @@ class _VisibleText(HTMLParser):
         if tag == self.hidden:
             self.hidden = None
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown section is markup up to its first ">"
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data):
         if self.hidden is None:
             self.parts.append(data)
@@ -46,13 +52,8 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     p = _VisibleText()
-    try:
-        p.feed(html)
-        p.close()
-    except Exception:
-        # Markup the parser rejects (such as an unknown marked section) ends the
-        # page there; the text found so far is kept rather than failing the job.
-        pass
+    p.feed(html)
+    p.close()
     return "".join(p.parts)
 
 

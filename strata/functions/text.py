@@ -113,7 +113,7 @@ def repair_mojibake(c) -> Column:
     def fix(p: Column) -> Column:
         lead = F.substring(p, 1, 1)
         cont = F.substring(p, 2, 1)
-        rest = F.substring(p, 3, 1 << 30)
+        rest = F.substring(p, 3, (1 << 31) - 1)
         is_pair = p.rlike(rf"\A{MOJIBAKE_PAIR}")
         return (F.when(is_pair & (lead == "Â"), F.concat(cont, rest))
                 .when(is_pair, F.concat(F.translate(cont, _CONT, _CONT_AFTER_C3), rest))

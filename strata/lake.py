@@ -23,6 +23,7 @@ DATASETS = {
     "silver_trips_first": "silver/trips_first",
     "silver_reply_outcomes": "silver/reply_outcomes",
     "silver_extractions_stream": "silver/extractions_stream",
+    "silver_extraction_errors_stream": "silver/extraction_errors_stream",
     "bronze_replies_stream": "bronze/replies_stream",
     "gold_zone_windows": "gold/zone_windows",
     "gold_insights_stream": "gold/insights_stream",

@@ -19,10 +19,27 @@ Backend = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a Python stage enough tasks: repartition when the input has fewer
-    partitions than requested (default: the cluster's parallelism)."""
-    want = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    """Deal rows evenly to ``partitions`` tasks of a slow Python stage (default: the
+    session's shuffle partitions, or its parallelism if that is higher)."""
+    spark = df.sparkSession
+    want = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(partitions or want)
+
+
+def ask(generate: Callable[[list[str]], list[str]], prompts: list[str]) -> list[str]:
+    """The backend's replies to ``prompts``, one each."""
+    replies = list(generate(prompts)) if prompts else []
+    if len(replies) != len(prompts):
+        raise RuntimeError("backend returned a different number of replies")
+    return replies
+
+
+def ask_one(generate: Callable[[list[str]], list[str]], prompt: str) -> tuple[str | None, str | None]:
+    """The reply to one prompt, or None and what went wrong."""
+    try:
+        return ask(generate, [prompt])[0], None
+    except Exception as exc:
+        return None, f"{type(exc).__name__}: {exc}"
 
 
 def llm_generate(df: DataFrame, backend: Backend, column: str = "prompt", out: str = "reply",
@@ -32,7 +49,8 @@ def llm_generate(df: DataFrame, backend: Backend, column: str = "prompt", out: s
 
     A NULL prompt is not sent and gets a NULL reply.  With ``on_error="fail"``
     a failing call fails the task (and, after Spark's retries, the job); with
-    ``"keep"`` the batch's rows get a NULL reply and the error text.
+    ``"keep"`` a failed batch is sent again prompt by prompt, and only the rows that
+    fail then get a NULL reply and the error text.
 
     Every action on the result calls the model again, so callers save the
     replies once (see :func:`strata.plans.extraction.text_to_silver`).
@@ -50,22 +68,20 @@ def llm_generate(df: DataFrame, backend: Backend, column: str = "prompt", out: s
         for pdf in batches:
             prompts = pdf[column]
             mask = prompts.notna()
-            replies = pd.Series([None] * len(pdf), index=pdf.index, dtype="object")
-            error = None
+            replies, errors = (pd.Series([None] * len(pdf), index=pdf.index, dtype="object") for _ in range(2))
+            sent = list(prompts[mask])
             try:
-                if mask.any():
-                    got = list(generate(list(prompts[mask])))
-                    if len(got) != int(mask.sum()):
-                        raise RuntimeError("backend returned a different number of replies")
-                    replies[mask] = got
-            except Exception as exc:
+                replies[mask] = ask(generate, sent)
+            except Exception:
                 if not keep:
                     raise
-                error = f"{type(exc).__name__}: {exc}"
+                outcomes = [ask_one(generate, prompt) for prompt in sent]
+                replies[mask] = [reply for reply, _ in outcomes]
+                errors[mask] = [error for _, error in outcomes]
             pdf = pdf.copy()
             pdf[out] = replies
             if keep:
-                pdf["error"] = error
+                pdf["error"] = errors
             yield pdf
 
     return base.mapInPandas(call, schema)

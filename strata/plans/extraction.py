@@ -20,6 +20,7 @@ from strata.lake import Lake
 from strata.operators.model import Backend, llm_generate, spread
 from strata.plans.replies import MalformedReplyError, gold_counts, with_parse
 from strata.plans.texts import prompt_for
+from strata.session import path_exists
 from strata.sinks.datasets import parquet_sink
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend:
        touched.  With ``"keep"`` such rows replace
        ``silver/extraction_errors`` and the rest go on.
     4. Replace ``silver/extractions`` with ``(key, topic, sentiment, summary)``.
-       Empty replies are skipped.
+       Empty replies are skipped; if no reply is usable, silver stays as it is.
     """
     lake = Lake(dst)
     docs = documents.where(F.col(text).isNotNull()).select(
@@ -64,8 +65,9 @@ def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend:
                 f"{check['errors']} replies did not parse, for example {key} {check['first']}")
     else:
         parquet_sink(parsed.where(failed).select(key, "reply", "error"), lake.silver_extraction_errors)
-    parquet_sink(parsed.where((F.col("status") == PARSED) & ~failed).select(key, *EXTRACTION_FIELDS),
-                 lake.silver_extractions)
+    usable = parsed.where((F.col("status") == PARSED) & ~failed).select(key, *EXTRACTION_FIELDS)
+    if not (path_exists(spark, lake.silver_extractions) and usable.isEmpty()):
+        parquet_sink(usable, lake.silver_extractions)
     return spark.read.parquet(lake.silver_extractions)
 
 

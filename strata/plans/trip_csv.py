@@ -71,7 +71,7 @@ def cell_invalid(name: Column, cell: Column) -> Column:
 
 # --- lines ------------------------------------------------------------------------------
 
-def read_csv_files(spark: SparkSession, root: str, stream: bool = False, glob: str = "*.csv") -> DataFrame:
+def read_csv_files(spark: SparkSession, root: str, stream: bool = False, glob: str = "*") -> DataFrame:
     """Every file under ``root`` whose name matches ``glob``, as ``(file_path, value)``;
     the path is relative to root."""
     reader = (spark.readStream if stream else spark.read).format("text").option("wholetext", "true")
@@ -79,7 +79,9 @@ def read_csv_files(spark: SparkSession, root: str, stream: bool = False, glob: s
     if stream:
         reader = reader.option("maxFilesPerTrigger", 1000)
     df = reader.load(root)
-    return df.select(relative_key(F.col("_metadata.file_path"), root).alias("file_path"), "value")
+    # The path comes percent-encoded, where a plus sign stands for itself.
+    plain_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.select(relative_key(plain_path, root).alias("file_path"), "value")
 
 
 def annotate_lines(lines: DataFrame) -> DataFrame:

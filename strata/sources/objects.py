@@ -59,4 +59,4 @@ def relative_key(path, root: str):
     marker = tail + "/"
     # Everything after the first occurrence of the root's path.
     start = F.instr(path, marker) + F.lit(len(marker))
-    return F.substring(path, start, F.lit(1 << 30))
+    return F.substring(path, start, F.lit((1 << 31) - 1))

@@ -183,7 +183,8 @@ def extract_text_stream(spark: SparkSession, landing: str, lake_root: str, backe
     sent twice; new replies are appended to ``bronze/replies_stream/batch_id=N``;
     then the batch's saved replies are parsed and replace
     ``silver/extractions_stream/batch_id=N``.  Per batch the work is
-    proportional to the batch, not to everything answered so far.
+    proportional to the batch, not to everything answered so far.  Failed calls
+    and malformed replies are listed in ``silver/extraction_errors_stream/batch_id=N``.
     """
     lake = Lake(lake_root)
     use_rocksdb_state(spark)
@@ -194,14 +195,19 @@ def extract_text_stream(spark: SparkSession, landing: str, lake_root: str, backe
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        saved = s.read.schema("text_id bigint, reply string, error string")
         folder = f"{replies_root}/batch_id={batch_id}"
         docs = batch.select("text_id", prompt_for(concat_lines("body")).alias("prompt"))
         if path_exists(s, folder):
-            docs = docs.join(s.read.parquet(folder).select("text_id"), "text_id", "left_anti")
-        llm_generate(docs, backend).select("text_id", "reply").write.mode("append").parquet(folder)
-        parsed = with_parse(s.read.parquet(folder))
-        parquet_sink(parsed.where(F.col("status") == PARSED).select("text_id", *EXTRACTION_FIELDS),
+            docs = docs.join(saved.parquet(folder).select("text_id"), "text_id", "left_anti")
+        (llm_generate(docs, backend, on_error="keep").select("text_id", "reply", "error")
+         .write.mode("append").parquet(folder))
+        parsed = with_parse(saved.parquet(folder))
+        failed = F.col("error").isNotNull() | (F.col("status") == ERROR)
+        parquet_sink(parsed.where((F.col("status") == PARSED) & ~failed).select("text_id", *EXTRACTION_FIELDS),
                      f"{silver_root}/batch_id={batch_id}")
+        parquet_sink(parsed.where(failed).select("text_id", "reply", "error"),
+                     f"{lake.silver_extraction_errors_stream}/batch_id={batch_id}")
 
     _run(texts.writeStream.foreachBatch(process), _checkpoint(lake, "texts_stream_extract", checkpoint))
 
