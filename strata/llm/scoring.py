@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,24 @@ from strata.llm.encoding import Segmenter
 from strata.llm.language import held_out
 from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
-from strata.llm.workers import REMEMBERED_WORDS, Shipped, WordMemory, plain_words, prepare, tokenizer_file, word_groups
+from strata.llm.workers import (
+    LEARNT_WORDS,
+    REMEMBERED_WORDS,
+    Shipped,
+    WordMemory,
+    plain_words,
+    prepare,
+    tokenizer_file,
+    word_groups,
+)
 from strata.session import checkpoint_root
 
 #: Stands for the end of a text among words; no word holds white space.
 END = b"\n"
 #: A word is frequent if it makes up more than one in this many tokens.
 FREQUENT = 1 << 20
+#: Log10 shares of words and ends among what is spelled.
+LOG_WORD, LOG_END = math.log10(0.99), math.log10(0.01)
 #: Uses that the vocabulary's own scores count for beside those in training words.
 SCORE_WEIGHT = 1000.0
 
@@ -118,6 +130,26 @@ def piece_uses(counts: DataFrame, model: str | None = None) -> tuple[np.ndarray,
     return uses[:-1], float((pieces - words + 1) / (pieces + 2))
 
 
+def spelled_counts(counts: DataFrame, spelling_of: Callable[[], Spelling]) -> DataFrame:
+    """``(word, c, spelled)``: corpus counts and log10 probabilities of being spelled, once per word."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling, held = spelling_of(), []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(map(len, held)) >= LEARNT_WORDS):
+                table = pa.Table.from_batches(held).sort_by("word")
+                held = []
+                if len(table):
+                    words = table["word"].to_pylist()
+                    spelled = np.where([w == END for w in words], LOG_END, spelling.log10(words) + LOG_WORD)
+                    yield from table.append_column("spelled", pa.array(spelled)).combine_chunks().to_batches()
+
+    return counts.select("word", F.col("n").alias("c")).mapInArrow(
+        spell, "word binary, c bigint, spelled double")
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
                 model: str | None = None) -> DataFrame:
     """Scores of every row of ``docs`` under a model of the rows where ``training`` holds.
@@ -142,14 +174,14 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     sent = spark.sparkContext.broadcast((frequent, uses))
     schema = "doc_id bigint, text_hash bigint, word binary, n bigint, known bigint, score double, base double"
     unseen = math.log10(1 / (tokens + known + 1))
-    end_spelled = math.log10(0.01)  # the share of ends among what is spelled
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with each text's frequent words summed up, and one for each of its other words."""
         often, pieces = sent.value
         spelling = Spelling(shipped.get(), pieces, more)
         names: list[bytes] = []
-        columns = [np.zeros(0) for _ in range(3)]  # corpus count or -1, spelled log10, model log10
+        columns = [np.zeros(0) for _ in range(2)]  # corpus count or -1, model log10
+        spelled_of = WordMemory(lambda words: (spelling.log10(words) + LOG_WORD).tolist())
 
         def learn(words: list[bytes]) -> range:
             if not memory:
@@ -157,12 +189,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             start = len(names)
             names.extend(words)
             count = np.array([often.get(w, -1) for w in words], dtype=float)
-            spell = spelling.log10(words) + math.log10(0.99)
-            if words[0] == END:
-                spell[0] = end_spelled
-            with np.errstate(divide="ignore", invalid="ignore"):
-                own = np.log10((count - discount) / max(tokens, 1) + spelled * 10.0 ** spell)
-            for k, new in enumerate((count, spell, own)):
+            own = np.full(len(words), np.nan)
+            if (known_here := np.flatnonzero(count >= 0)).size:
+                spell = spelling.log10([words[k] for k in known_here]) + LOG_WORD
+                spell[[words[k] == END for k in known_here]] = LOG_END
+                own[known_here] = np.log10((count[known_here] - discount) / max(tokens, 1) + spelled * 10.0 ** spell)
+            for k, new in enumerate((count, own)):
                 columns[k] = np.concatenate([columns[k][:start], new])
             return range(start, len(names))
 
@@ -170,10 +202,10 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             hashes = [xxhash.xxh64_intdigest((t or "").encode("utf-8", "replace")) - (1 << 63) for t in texts]
-            ids = batch.column(0).to_pylist()
+            ids, trained = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             total = np.zeros((len(texts), 2))
             n = np.zeros((len(texts), 2), dtype=np.int64)
-            rare: list[tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]] = []
+            rare: list[tuple[np.ndarray, np.ndarray, list[bytes], list[float | None]]] = []
 
             def words_and_end(value: str | None) -> Iterator[list[bytes]]:
                 yield from plain_words(value)
@@ -184,28 +216,33 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 count = columns[0][at]
                 seen = count >= 0
                 n[row] += len(words), seen.sum()
-                total[row] += columns[2][at[seen]].sum(), np.log10((count[seen] + 1) / (tokens + known + 1)).sum()
+                total[row] += columns[1][at[seen]].sum(), np.log10((count[seen] + 1) / (tokens + known + 1)).sum()
                 other, times = np.unique(at[~seen], return_counts=True)
-                rare.append((np.full(len(other), row), times, [names[k] for k in other], columns[1][other]))
+                others = [names[k] for k in other]
+                spell = [None] * len(others)  # training words bring it from the table of counts
+                if not trained[row]:
+                    spelled_of.learn(others)
+                    spell = [LOG_END if w == END else spelled_of[w] for w in others]
+                rare.append((np.full(len(other), row), times, others, spell))
             rows = np.concatenate([r[0] for r in rare] or [np.zeros(0, dtype=int)])
             whole = np.concatenate([np.arange(len(texts)), rows])
-            others = len(rows)
             yield pa.RecordBatch.from_arrays([
                 pa.array([ids[k] for k in whole], pa.int64()), pa.array([hashes[k] for k in whole], pa.int64()),
                 # No word: a space and the text's hash, which spreads these rows in the join.
                 pa.array([b" %d" % h for h in hashes] + [w for r in rare for w in r[2]], pa.binary()),
                 pa.array(np.concatenate([n[:, 0], *(r[1] for r in rare)])),
-                pa.array([*n[:, 1].tolist(), *[None] * others], pa.int64()),
-                pa.array(np.concatenate([total[:, 0], *(r[3] for r in rare)])),
-                pa.array([*total[:, 1].tolist(), *[None] * others], pa.float64()),
+                pa.array([*n[:, 1].tolist(), *[None] * len(rows)], pa.int64()),
+                pa.array([*total[:, 0].tolist(), *(x for r in rare for x in r[3])], pa.float64()),
+                pa.array([*total[:, 1].tolist(), *[None] * len(rows)], pa.float64()),
             ], names=[c.split()[0] for c in schema.split(", ")])
 
-    tallied = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(tally, schema)
+    tallied = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                          F.coalesce(training, F.lit(False)).alias("trained")).mapInArrow(tally, schema)
     count = F.coalesce(F.col("c"), F.lit(0))
     is_word = F.col("base").isNull()
-    of_word = F.when(count > 0, F.log10((count - discount) / max(tokens, 1) + spelled * F.pow(F.lit(10.0), "score"))) \
+    of_word = F.when(count > 0, F.log10((count - discount) / max(tokens, 1) + spelled * F.pow(F.lit(10.0), F.coalesce("spelled", "score")))) \
         .otherwise(F.col("score") + math.log10(spelled))
-    scored = tallied.join(counts.select("word", F.col("n").alias("c")), "word", "left").select(
+    scored = tallied.join(spelled_counts(counts, lambda: Spelling(shipped.get(), sent.value[1], more)), "word", "left").select(
         "doc_id", "text_hash", F.when(~is_word, F.col("n")).alias("n_tokens"),
         F.when(is_word, F.when(count > 0, F.col("n")).otherwise(0)).otherwise(F.col("known")).alias("n_known"),
         F.when(is_word, F.col("n") * (F.log10(count + 1) + unseen)).otherwise(F.col("base")).alias("base_score"),
