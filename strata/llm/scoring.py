@@ -4,10 +4,14 @@ A word is drawn from the training corpus or spelled from pieces of an existing
 vocabulary.  Spelling sums over all ways to cut the word into pieces with a forward
 pass in log space; a piece's weight comes from its score in the vocabulary file and
 from how often training words use it.  The share of words that are spelled is the
-absolute discount on the corpus counts, so the probabilities of all texts sum to one.
+absolute discount on the corpus counts, so the probabilities of all words sum to one.
 
-Word counts stay on Spark.  Only words that make up more than a 2**20th of the corpus,
-of which there are fewer than 2**20, are sent to the tasks; the counts of all others are joined.
+A text has a word distribution of its own, drawn around that of the corpus, as texts keep
+to a language and a subject.  It is integrated out, so a word grows likelier each time the
+text uses it, and the score is the marginal probability of the whole text.
+
+Word probabilities stay on Spark, worked out once per word.  Only words that make up more than
+a 2**20th of the corpus, of which there are fewer than 2**20, are sent to the tasks; all others are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +31,7 @@ from strata.llm.encoding import Segmenter
 from strata.llm.language import held_out
 from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
-from strata.llm.workers import (
-    LEARNT_WORDS,
-    REMEMBERED_WORDS,
-    Shipped,
-    WordMemory,
-    plain_words,
-    prepare,
-    tokenizer_file,
-    word_groups,
-)
+from strata.llm.workers import LEARNT_WORDS, REMEMBERED_WORDS, Shipped, plain_words, prepare, tokenizer_file
 from strata.session import checkpoint_root
 
 #: Stands for the end of a text among words; no word holds white space.
@@ -47,10 +42,15 @@ FREQUENT = 1 << 20
 LOG_WORD, LOG_END = math.log10(0.99), math.log10(0.01)
 #: Uses that the vocabulary's own scores count for beside those in training words.
 SCORE_WEIGHT = 1000.0
+#: Words of a text after which its own words weigh as much as the corpus.
+CONCENTRATION = 2000.0
+
 
+def word_counts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
+    """``(word, n)``: how often ``training`` texts use each word of all texts, and their ends.
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, n)``: how often each word and the end of a text occur; null texts are empty."""
+    Null texts are empty.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(counts: Counter) -> pa.RecordBatch:
@@ -59,17 +59,19 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
         counts: Counter = Counter()
         for batch in batches:
-            counts[END] += batch.num_rows
-            for value in batch.column(0).to_pylist():
-                for words in plain_words(value):
-                    counts.update(words)
+            for value, trained in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for words in chain(plain_words(value), [[END]]):
+                    if trained:
+                        counts.update(words)
+                    else:
+                        counts.update(dict.fromkeys(set(words).difference(counts), 0))
                     if len(counts) > REMEMBERED_WORDS:
                         yield rows(counts)
                         counts = Counter()
         if counts:
             yield rows(counts)
 
-    return (docs.select(text).mapInArrow(count, "word binary, n bigint")
+    return (docs.select(text, F.coalesce(training, F.lit(False))).mapInArrow(count, "word binary, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -130,10 +132,14 @@ def piece_uses(counts: DataFrame, model: str | None = None) -> tuple[np.ndarray,
     return uses[:-1], float((pieces - words + 1) / (pieces + 2))
 
 
-def spelled_counts(counts: DataFrame, spelling_of: Callable[[], Spelling]) -> DataFrame:
-    """``(word, c, spelled)``: corpus counts and log10 probabilities of being spelled, once per word."""
+def word_probabilities(counts: DataFrame, spelling_of: Callable[[], Spelling], tokens: int, discount: float,
+                       spelled: float) -> DataFrame:
+    """``(word, c, log_p)``: corpus counts and log10 probabilities, each word spelled once.
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``spelled`` is the share of words that are spelled, which ``discount`` takes from each corpus count.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling, held = spelling_of(), []
         for batch in chain(batches, [None]):
             if batch is not None:
@@ -142,16 +148,34 @@ def spelled_counts(counts: DataFrame, spelling_of: Callable[[], Spelling]) -> Da
                 table = pa.Table.from_batches(held).sort_by("word")
                 held = []
                 if len(table):
-                    words = table["word"].to_pylist()
-                    spelled = np.where([w == END for w in words], LOG_END, spelling.log10(words) + LOG_WORD)
-                    yield from table.append_column("spelled", pa.array(spelled)).combine_chunks().to_batches()
+                    words, c = table["word"].to_pylist(), table["c"].to_numpy()
+                    log_p = np.where([w == END for w in words], LOG_END, spelling.log10(words) + LOG_WORD) + math.log10(spelled)
+                    seen = c > 0
+                    log_p[seen] = np.log10((c[seen] - discount) / max(tokens, 1) + 10.0 ** log_p[seen])
+                    yield from table.append_column("log_p", pa.array(log_p)).combine_chunks().to_batches()
+
+    return counts.select("word", F.col("n").alias("c")).mapInArrow(weigh, "word binary, c bigint, log_p double")
 
-    return counts.select("word", F.col("n").alias("c")).mapInArrow(
-        spell, "word binary, c bigint, spelled double")
+
+def _log_gamma(z, log: Callable):
+    """Logarithm of the gamma function from 1 on, by Stirling's series seven steps further up."""
+    steps = z * (z + 1) * (z + 2) * (z + 3) * (z + 4) * (z + 5) * (z + 6)
+    y = z + 7
+    series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / (y * y)) / (y * y)) / (y * y)) / y
+    return (y - 0.5) * log(y) - y + math.log(2 * math.pi) / 2 + series - log(steps)
+
+
+def log10_uses(log_weight, n, weight, log: Callable = np.log):
+    """Log10 of ``weight * (weight + 1) * ... * (weight + n - 1)``, for numbers, arrays or columns.
+
+    It is what ``n`` uses of a word add to a text.  ``log_weight`` is the weight's log10, which
+    counts where the weight itself is too small for a double.
+    """
+    return log_weight + (_log_gamma(weight + n, log) - _log_gamma(weight + 1, log)) / math.log(10)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
-                model: str | None = None) -> DataFrame:
+                model: str | None = None, concentration: float = CONCENTRATION) -> DataFrame:
     """Scores of every row of ``docs`` under a model of the rows where ``training`` holds.
 
     ``doc_id``; ``n_tokens``, words and one end; ``n_known``, those in training texts; ``train_tokens``;
@@ -162,91 +186,68 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     prepare(spark)
     checkpoint_root(spark)
-    counts = word_counts(docs.where(training), text).checkpoint()
+    counts = word_counts(docs, training, text).checkpoint()
     tokens, known, once, twice = (x or 0 for x in counts.agg(
-        F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+        F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     discount = once / (once + 2 * twice) if once and twice else 0.5
     spelled = discount * known / tokens if tokens else 1.0
-    frequent = {bytes(r["word"]): r["n"] for r in
-                counts.where(F.col("n") * FREQUENT > tokens).toLocalIterator()}
-    uses, more = piece_uses(counts, model)
+    uses, more = piece_uses(counts.where("n > 0"), model)
     shipped = Shipped(spark, tokenizer_file("piece_bpe_32k.model", model), PieceVocabulary)
-    sent = spark.sparkContext.broadcast((frequent, uses))
+    probabilities = word_probabilities(counts, lambda: Spelling(shipped.get(), uses, more), tokens, discount, spelled).checkpoint()
+    frequent = probabilities.where(F.col("c") * FREQUENT > tokens).toPandas()
+    sent = spark.sparkContext.broadcast((
+        {bytes(w): k for k, w in enumerate(frequent["word"])}, frequent["c"].to_numpy(float), frequent["log_p"].to_numpy(float)))
+    log_concentration, unseen = math.log10(concentration), math.log10(1 / (tokens + known + 1))
     schema = "doc_id bigint, text_hash bigint, word binary, n bigint, known bigint, score double, base double"
-    unseen = math.log10(1 / (tokens + known + 1))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with each text's frequent words summed up, and one for each of its other words."""
-        often, pieces = sent.value
-        spelling = Spelling(shipped.get(), pieces, more)
-        names: list[bytes] = []
-        columns = [np.zeros(0) for _ in range(2)]  # corpus count or -1, model log10
-        spelled_of = WordMemory(lambda words: (spelling.log10(words) + LOG_WORD).tolist())
-
-        def learn(words: list[bytes]) -> range:
-            if not memory:
-                names.clear()
-            start = len(names)
-            names.extend(words)
-            count = np.array([often.get(w, -1) for w in words], dtype=float)
-            own = np.full(len(words), np.nan)
-            if (known_here := np.flatnonzero(count >= 0)).size:
-                spell = spelling.log10([words[k] for k in known_here]) + LOG_WORD
-                spell[[words[k] == END for k in known_here]] = LOG_END
-                own[known_here] = np.log10((count[known_here] - discount) / max(tokens, 1) + spelled * 10.0 ** spell)
-            for k, new in enumerate((count, own)):
-                columns[k] = np.concatenate([columns[k][:start], new])
-            return range(start, len(names))
-
-        memory = WordMemory(learn)
+        places, corpus, log_p = sent.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            hashes = [xxhash.xxh64_intdigest((t or "").encode("utf-8", "replace")) - (1 << 63) for t in texts]
-            ids, trained = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            total = np.zeros((len(texts), 2))
-            n = np.zeros((len(texts), 2), dtype=np.int64)
-            rare: list[tuple[np.ndarray, np.ndarray, list[bytes], list[float | None]]] = []
-
-            def words_and_end(value: str | None) -> Iterator[list[bytes]]:
-                yield from plain_words(value)
-                yield [END]
-
-            for row, words in word_groups(texts, words_and_end, memory):
-                at = np.fromiter(map(memory.__getitem__, words), dtype=np.int64, count=len(words))
-                count = columns[0][at]
-                seen = count >= 0
-                n[row] += len(words), seen.sum()
-                total[row] += columns[1][at[seen]].sum(), np.log10((count[seen] + 1) / (tokens + known + 1)).sum()
-                other, times = np.unique(at[~seen], return_counts=True)
-                others = [names[k] for k in other]
-                spell = [None] * len(others)  # training words bring it from the table of counts
-                if not trained[row]:
-                    spelled_of.learn(others)
-                    spell = [LOG_END if w == END else spelled_of[w] for w in others]
-                rare.append((np.full(len(other), row), times, others, spell))
-            rows = np.concatenate([r[0] for r in rare] or [np.zeros(0, dtype=int)])
-            whole = np.concatenate([np.arange(len(texts)), rows])
-            yield pa.RecordBatch.from_arrays([
-                pa.array([ids[k] for k in whole], pa.int64()), pa.array([hashes[k] for k in whole], pa.int64()),
+            whole: list[tuple] = []
+            rare: list[tuple[int, int, list[bytes], np.ndarray]] = []
+            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                used = Counter([END])
+                for words in plain_words(value):
+                    used.update(words)
+                at = np.fromiter(map(places.get, used, repeat(-1)), dtype=np.int64, count=len(used))
+                n = np.fromiter(used.values(), dtype=np.int64, count=len(used))
+                often = at >= 0
+                k, times = at[often], n[often]
+                total, text_hash = int(n.sum()), xxhash.xxh64_intdigest((value or "").encode("utf-8", "replace")) - (1 << 63)
+                score = log_concentration * len(k) + log_p[k].sum() - log10_uses(log_concentration, total, concentration)
+                again = times > 1
+                weight = log_concentration + log_p[k[again]]
+                score += (log10_uses(weight, times[again], 10.0 ** weight) - weight).sum()
                 # No word: a space and the text's hash, which spreads these rows in the join.
-                pa.array([b" %d" % h for h in hashes] + [w for r in rare for w in r[2]], pa.binary()),
-                pa.array(np.concatenate([n[:, 0], *(r[1] for r in rare)])),
-                pa.array([*n[:, 1].tolist(), *[None] * len(rows)], pa.int64()),
-                pa.array([*total[:, 0].tolist(), *(x for r in rare for x in r[3])], pa.float64()),
-                pa.array([*total[:, 1].tolist(), *[None] * len(rows)], pa.float64()),
-            ], names=[c.split()[0] for c in schema.split(", ")])
-
-    tallied = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                          F.coalesce(training, F.lit(False)).alias("trained")).mapInArrow(tally, schema)
-    count = F.coalesce(F.col("c"), F.lit(0))
+                whole.append((doc, text_hash, b" %d" % text_hash, total, int(times.sum()), score,
+                              float((times * (np.log10(corpus[k] + 1) + unseen)).sum())))
+                if len(k) < len(used):
+                    words = list(used)
+                    others = np.flatnonzero(~often)
+                    rare.append((doc, text_hash, [words[i] for i in others.tolist()], n[others]))
+            names = [c.split()[0] for c in schema.split(", ")]
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            if whole:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*whole, strict=True), types, strict=True)], names=names)
+            if rare:
+                sizes = [len(r[2]) for r in rare]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([r[0] for r, k in zip(rare, sizes, strict=True) for _ in range(k)], pa.int64()),
+                    pa.array(np.repeat(np.array([r[1] for r in rare], dtype=np.int64), sizes)),
+                    pa.array([w for r in rare for w in r[2]], pa.binary()), pa.array(np.concatenate([r[3] for r in rare])),
+                    *(pa.nulls(sum(sizes), t) for t in types[4:])], names=names)
+
+    tallied = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(tally, schema)
     is_word = F.col("base").isNull()
-    of_word = F.when(count > 0, F.log10((count - discount) / max(tokens, 1) + spelled * F.pow(F.lit(10.0), F.coalesce("spelled", "score")))) \
-        .otherwise(F.col("score") + math.log10(spelled))
-    scored = tallied.join(spelled_counts(counts, lambda: Spelling(shipped.get(), sent.value[1], more)), "word", "left").select(
+    weight = F.col("log_p") + log_concentration
+    of_word = F.when(F.col("n") == 1, weight).otherwise(log10_uses(weight, F.col("n"), F.pow(F.lit(10.0), weight), F.log))
+    scored = tallied.join(probabilities, "word", "left").select(
         "doc_id", "text_hash", F.when(~is_word, F.col("n")).alias("n_tokens"),
-        F.when(is_word, F.when(count > 0, F.col("n")).otherwise(0)).otherwise(F.col("known")).alias("n_known"),
-        F.when(is_word, F.col("n") * (F.log10(count + 1) + unseen)).otherwise(F.col("base")).alias("base_score"),
-        F.when(is_word, F.col("n") * of_word).otherwise(F.col("score")).alias("score"))
+        F.when(is_word, F.when(F.col("c") > 0, F.col("n")).otherwise(0)).otherwise(F.col("known")).alias("n_known"),
+        F.when(is_word, F.col("n") * (F.log10(F.col("c") + 1) + unseen)).otherwise(F.col("base")).alias("base_score"),
+        F.when(is_word, of_word).otherwise(F.col("score")).alias("score"))
     copies = F.count("n_tokens")  # of rows with the same id and text
     per_text = scored.groupBy("doc_id", "text_hash").agg(
         copies.alias("copies"), (F.sum("n_tokens") / copies).cast("long").alias("n_tokens"),

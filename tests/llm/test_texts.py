@@ -153,6 +153,16 @@ def test_scores_follow_their_definition(docs):
     assert all(r["train_tokens"] == n and -math.inf < r["score"] < 0 for r in rows)
 
 
+def test_repeated_words_grow_likelier(docs):
+    for weight, n in [(1e-9, 3), (0.4, 1), (7.0, 500), (2000.0, 20_000)]:
+        want = sum(math.log10(weight + k) for k in range(n))
+        assert math.isclose(scoring.log10_uses(math.log10(weight), n, weight), want, abs_tol=1e-8)
+    rows = docs.sparkSession.createDataFrame([(1, "fi go mar nes"), (2, "tan"), (3, "vel vel vel vel"), (4, "vel ros pol qui")],
+                                             "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in scoring.score_texts(rows, rows["doc_id"] < 3, concentration=5.0).collect()}
+    assert got[3] > got[4]
+
+
 def test_spelled_words_share_one_unit_of_probability(model):
     with open(model, "rb") as f:
         vocabulary = PieceVocabulary(f.read())
