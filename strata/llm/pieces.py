@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -90,17 +91,41 @@ class Lattice:
             last = word
         self.size = n
 
+    def _steps(self, log_p: np.ndarray, first: np.ndarray | None) -> Iterator[tuple]:
+        for level in self.levels:
+            nodes, starts, sources, pieces = (np.frombuffer(x, dtype=np.int32) for x in level)
+            step = log_p[pieces]
+            if first is not None:
+                step = np.where((sources == 0)[:, None], first[pieces], step)
+            yield nodes, starts, sources, pieces, step
+
+    def _totals(self, steps: Iterable[tuple], models: int) -> np.ndarray:
+        total = np.zeros((self.size, models))
+        for nodes, starts, sources, _, step in steps:
+            total[nodes] = np.logaddexp.reduceat(total[sources] + step, starts, axis=0)
+        return total
+
     def forward(self, log_p: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
         """Log probability of each word, summed over its segmentations.
 
         ``log_p`` has a row for each piece and a column for each model; ``first``
         holds the values of pieces that begin a word, if they differ.
         """
-        total = np.zeros((self.size, log_p.shape[1]))
-        for nodes, starts, sources, pieces in self.levels:
-            nodes, starts, sources, pieces = (np.frombuffer(x, dtype=np.int32) for x in (nodes, starts, sources, pieces))
-            step = log_p[pieces]
-            if first is not None:
-                step = np.where((sources == 0)[:, None], first[pieces], step)
-            total[nodes] = np.logaddexp.reduceat(total[sources] + step, starts, axis=0)
-        return total[self.ends]
+        return self._totals(self._steps(log_p, first), log_p.shape[1])[self.ends]
+
+    def expected_uses(self, log_p: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
+        """How often all words together use each piece, averaged over their segmentations.
+
+        Every word sends a share of one back along each edge, as likely as the edge is.
+        ``log_p`` and ``first`` are those of one model.
+        """
+        steps = list(self._steps(log_p, first))
+        total = self._totals(steps, 1)[:, 0]
+        reached = np.bincount(self.ends, minlength=self.size).astype(float)
+        uses = np.zeros(len(log_p))
+        for nodes, starts, sources, pieces, step in reversed(steps):
+            ends = np.repeat(nodes, np.diff(starts, append=len(sources)))
+            share = reached[ends] * np.exp(total[sources] + step[:, 0] - total[ends])
+            np.add.at(reached, sources, share)
+            np.add.at(uses, pieces, share)
+        return uses

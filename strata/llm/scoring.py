@@ -27,7 +27,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.encoding import Segmenter
 from strata.llm.language import held_out
 from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
@@ -64,7 +63,7 @@ def word_counts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
                     if trained:
                         counts.update(words)
                     else:
-                        counts.update(dict.fromkeys(set(words).difference(counts), 0))
+                        counts.update({w: 0 for w in words if w not in counts})
                     if len(counts) > REMEMBERED_WORDS:
                         yield rows(counts)
                         counts = Counter()
@@ -98,38 +97,56 @@ class Spelling:
         self._first = np.append(first, -np.inf)[:, None]
         self._later = np.append(later, unknown)[:, None]
 
+    def _lattice(self, words: list[bytes]) -> Lattice:
+        return Lattice([MARK + w.decode("utf-8", "replace") for w in words], self._vocabulary, len(self._vocabulary.pieces))
+
+    def uses(self, words: list[bytes]) -> np.ndarray:
+        """How often the sorted words use each piece; characters without one come last."""
+        return self._lattice(words).expected_uses(self._later, self._first)
+
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log10 probability of each of the sorted words."""
-        v = self._vocabulary
-        lattice = Lattice([MARK + w.decode("utf-8", "replace") for w in words], v, len(v.pieces))
+        lattice = self._lattice(words)
         return (lattice.forward(self._later, self._first)[:, 0] + self._stop) / math.log(10)
 
 
-def piece_uses(counts: DataFrame, model: str | None = None) -> tuple[np.ndarray, float]:
-    """How many distinct words use each piece, and the chance that a word goes on after a piece."""
-    spark = counts.sparkSession
-    path = tokenizer_file("piece_bpe_32k.model", model)
-    shipped = Shipped(spark, path, Segmenter)
+def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in groups of many words, each sorted by ``word``."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        if held and (batch is None or sum(map(len, held)) >= LEARNT_WORDS):
+            table = pa.Table.from_batches(held).sort_by("word")
+            held = []
+            if len(table):
+                yield table
+
+
+def piece_uses(counts: DataFrame, shipped: Shipped) -> tuple[np.ndarray, float]:
+    """How often distinct words use each piece, and the chance that a word goes on after a piece.
+
+    Segmentations count by their probability under the vocabulary's own scores.
+    """
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter, n = shipped.get(), np.zeros(0, dtype=np.int64)
-        uses = np.zeros(len(segmenter.vocabulary.pieces) + 1, dtype=np.int64)
-        for batch in batches:
-            words = sorted(MARK + w.decode("utf-8", "replace") for w in batch.column(0).to_pylist() if w != END)
+        vocabulary = shipped.get()
+        n = len(vocabulary.pieces)
+        spelling, uses = Spelling(vocabulary, np.zeros(n), 0.5), np.zeros(n + 2)
+        for table in _sorted_groups(batches):
+            words = [w for w in table["word"].to_pylist() if w != END]
             if words:
-                n = np.concatenate([np.frombuffer(ids, dtype=np.int32) for ids in segmenter.encode(words)])
-                uses[:-1] += np.bincount(n, minlength=len(uses) - 1)
+                uses[:-1] += spelling.uses(words)
                 uses[-1] += len(words)
         some = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(uses[some])], names=["piece", "n"])
 
-    found = (counts.select("word").mapInArrow(use, "piece bigint, n bigint")
+    found = (counts.select("word").mapInArrow(use, "piece bigint, n double")
              .groupBy("piece").agg(F.sum("n").alias("n")).toPandas())
-    with open(path, "rb") as f:
-        uses = np.zeros(len(PieceVocabulary(f.read()).pieces) + 1)
+    uses = np.zeros(len(shipped.get().pieces) + 2)
     uses[found["piece"]] = found["n"]
     pieces, words = uses[:-1].sum(), uses[-1]
-    return uses[:-1], float((pieces - words + 1) / (pieces + 2))
+    return uses[:-2], float((max(pieces - words, 0) + 1) / (pieces + 2))
 
 
 def word_probabilities(counts: DataFrame, spelling_of: Callable[[], Spelling], tokens: int, discount: float,
@@ -140,19 +157,13 @@ def word_probabilities(counts: DataFrame, spelling_of: Callable[[], Spelling], t
     """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling, held = spelling_of(), []
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held.append(batch)
-            if held and (batch is None or sum(map(len, held)) >= LEARNT_WORDS):
-                table = pa.Table.from_batches(held).sort_by("word")
-                held = []
-                if len(table):
-                    words, c = table["word"].to_pylist(), table["c"].to_numpy()
-                    log_p = np.where([w == END for w in words], LOG_END, spelling.log10(words) + LOG_WORD) + math.log10(spelled)
-                    seen = c > 0
-                    log_p[seen] = np.log10((c[seen] - discount) / max(tokens, 1) + 10.0 ** log_p[seen])
-                    yield from table.append_column("log_p", pa.array(log_p)).combine_chunks().to_batches()
+        spelling = spelling_of()
+        for table in _sorted_groups(batches):
+            words, c = table["word"].to_pylist(), table["c"].to_numpy()
+            log_p = np.where([w == END for w in words], LOG_END, spelling.log10(words) + LOG_WORD) + math.log10(spelled)
+            seen = c > 0
+            log_p[seen] = np.log10((c[seen] - discount) / max(tokens, 1) + 10.0 ** log_p[seen])
+            yield from table.append_column("log_p", pa.array(log_p)).combine_chunks().to_batches()
 
     return counts.select("word", F.col("n").alias("c")).mapInArrow(weigh, "word binary, c bigint, log_p double")
 
@@ -191,8 +202,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     discount = once / (once + 2 * twice) if once and twice else 0.5
     spelled = discount * known / tokens if tokens else 1.0
-    uses, more = piece_uses(counts.where("n > 0"), model)
     shipped = Shipped(spark, tokenizer_file("piece_bpe_32k.model", model), PieceVocabulary)
+    uses, more = piece_uses(counts.where("n > 0"), shipped)
     probabilities = word_probabilities(counts, lambda: Spelling(shipped.get(), uses, more), tokens, discount, spelled).checkpoint()
     frequent = probabilities.where(F.col("c") * FREQUENT > tokens).toPandas()
     sent = spark.sparkContext.broadcast((

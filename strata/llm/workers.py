@@ -82,7 +82,7 @@ class WordMemory(dict):
     def learn(self, words: Iterable) -> None:
         """Have a value for each of ``words``, of which there are at most a slice."""
         words = set(words)
-        new = words.difference(self)
+        new = {w for w in words if w not in self}  # set.difference would go through all of a dict subclass
         if new and len(self) + len(new) > self._limit:
             self.clear()
             new = words

@@ -196,3 +196,28 @@ def test_empty_tables(spark):
     assert passages.remove_repeats(none).count() == 0
     assert scoring.score_texts(none, none["doc_id"] > 0).count() == 0
     assert encoding.encode(token_counts.count_tokens(none)).count() == 0
+
+
+def test_expected_uses_average_all_segmentations(model):
+    with open(model, "rb") as f:
+        vocabulary = PieceVocabulary(f.read())
+    spelling = scoring.Spelling(vocabulary, np.zeros(len(vocabulary.pieces)), 0.5)
+    found = [sorted([b"mar"]), sorted([b"mar", b"marnes", b"nes"])]
+    for some in found:
+        uses = spelling.uses(some)
+        lengths = np.array([len(p) for p in vocabulary.pieces] + [1])
+        assert math.isclose((uses * lengths).sum(), sum(len(w) + 1 for w in some))
+
+    def cuts(rest, first=True):
+        if not rest:
+            yield 1.0, []
+        for k in range(1, len(rest) + 1):
+            if (piece := vocabulary.ids.get(rest[:k])) is not None:
+                p = math.exp((spelling._first if first else spelling._later)[piece, 0])
+                yield from ((p * q, [piece, *more]) for q, more in cuts(rest[k:], False))
+
+    ways = list(cuts("▁mar"))
+    want = np.zeros(len(vocabulary.pieces) + 1)
+    for p, pieces in ways:
+        np.add.at(want, pieces, p / sum(q for q, _ in ways))
+    assert np.allclose(spelling.uses([b"mar"]), want)
