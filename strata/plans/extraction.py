@@ -17,11 +17,13 @@ from strata.functions.html import html_to_text
 from strata.functions.replies import ERROR, EXTRACTION_FIELDS, PARSED
 from strata.functions.text import concat_lines, drop_blank_lines
 from strata.lake import Lake
+from strata.operators.dedupe import latest_per_key
 from strata.operators.model import Backend, llm_generate, spread
-from strata.plans.replies import MalformedReplyError, gold_counts, with_parse
+from strata.plans.replies import REPLY_ORDER, MalformedReplyError, gold_counts, parsed_replies, with_parse
 from strata.plans.texts import prompt_for
-from strata.session import path_exists
+from strata.session import path_exists, work_dir
 from strata.sinks.datasets import parquet_sink
+from strata.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +35,9 @@ def page_documents(pages: DataFrame, key: str = "page_id", html: str = "html") -
     return p.select(key, concat_lines(drop_blank_lines(html_to_text(html))).alias("text"))
 
 
-def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend: Backend,
+def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend: Backend | None,
                    key: str = "text_id", text: str = "body", partitions: int | None = None,
-                   on_error: str = "fail") -> DataFrame:
+                   on_error: str = "fail", recorded: DataFrame | None = None) -> DataFrame:
     """Extract topic, sentiment and summary from every document with text.
 
     1. Prompt: fixed instructions followed by the document, line breaks removed.
@@ -47,11 +49,18 @@ def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend:
        ``silver/extraction_errors`` and the rest go on.
     4. Replace ``silver/extractions`` with ``(key, topic, sentiment, summary)``.
        Empty replies are skipped; if no reply is usable, silver stays as it is.
+
+    ``recorded``, one ``(key, reply)`` per document, answers in place of the model; a document
+    without a recording has an empty reply.
     """
     lake = Lake(dst)
     docs = documents.where(F.col(text).isNotNull()).select(
         key, prompt_for(concat_lines(text)).alias("prompt"))
-    replies = llm_generate(docs, backend, partitions=partitions, on_error=on_error)
+    if recorded is not None:
+        replies = (docs.join(recorded.select(key, "reply"), key, "left")
+                   .select(key, F.coalesce("reply", F.lit("")).alias("reply"), F.lit(None).cast("string").alias("error")))
+    else:
+        replies = llm_generate(docs, backend, partitions=partitions, on_error=on_error)
     if on_error == "fail":
         replies = replies.withColumn("error", F.lit(None).cast("string"))
     parquet_sink(replies.select(key, "reply", "error"), lake.bronze_replies)
@@ -71,6 +80,17 @@ def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend:
     return spark.read.parquet(lake.silver_extractions)
 
 
+def text_to_silver_replayed(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
+    """Extract every landed text from stored replies: its latest one that parses.
+
+    Rebuilds silver after a change of the cleaning or parsing rules without asking the model again.
+    """
+    texts = (read_table(spark, src, "landed_texts").where(F.col("body").isNotNull())
+             .select("text_id", "body").dropDuplicates(["text_id"]))
+    recorded = latest_per_key(parsed_replies(spark, src).where(F.col("status") == PARSED), ["text_id"], REPLY_ORDER, [*REPLY_ORDER, "reply"])
+    return text_to_silver(spark, texts, dst or work_dir(spark, "text_to_silver_replayed"), None, recorded=recorded)
+
+
 def silver_extractions_to_gold(spark: SparkSession, dst: str) -> DataFrame:
     """Replace ``gold/insights`` with counts per exact (topic, sentiment)."""
     lake = Lake(dst)

@@ -6,6 +6,8 @@ parsing runs Python, as a vectorized UDF over Arrow batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from strata.sinks.datasets import parquet_sink
 from strata.sinks.objects import write_object_files
 from strata.sources.objects import read_object_files
 from strata.sources.tables import read_table
-from strata.sources.web import replay_fetch
+from strata.sources.web import http_fetch, replay_fetch
 
 # Instructions put before every document: ask for one JSON object with a
 # topic, a sentiment and a one-sentence summary, and nothing else.
@@ -152,15 +154,22 @@ def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_failures_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, failures and failure rate per URL host over the replayed fetches."""
-    f = fetch_pages(spark, tables_dir).select("url", "error")
+    q = read_table(spark, tables_dir, "crawl_queue").select("url")
+    pages = read_table(spark, tables_dir, "web_pages")  # whether there is HTML is enough here, so none is shuffled
+    f = replay_fetch(q, pages.withColumn("html", F.when(F.col("html").isNotNull(), F.lit("")))).select("url", "error")
     g = (f.groupBy(url_host("url").alias("host"))
          .agg(F.count(F.lit(1)).alias("requests"), F.count("error").alias("failures")))
     return g.withColumn("failure_rate", F.col("failures") / F.col("requests"))
 
 
-def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
+def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
+                    transport: Callable[[], Callable] | None = None, connections: int = 64) -> DataFrame:
     """Fetch each distinct queued URL once, land the clean page texts in bronze.
 
+    With a ``transport`` (see :func:`strata.sources.web.http_fetch`) pages come live over at
+    most ``connections`` connections and have no page_id; without one, stored responses answer.
+    The responses are saved before anything reads them, so no URL is fetched for a second time.
+
     Successful fetches replace ``bronze/pages`` as ``(url, page_id, text)``;
     failed URLs and their errors replace ``reports/fetch_failures``.  When no
     fetch succeeds the previous bronze data stays.  Whether a fetch succeeded
@@ -169,7 +178,13 @@ def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None) -> Da
     lake = Lake(dst or work_dir(spark, "pages_to_bronze"))
     urls = (read_table(spark, src, "crawl_queue").select("url")
             .where(F.length("url") > 0).distinct())
-    fetched = replay_fetch(urls, read_table(spark, src, "web_pages"))
+    if transport is None:
+        fetched = replay_fetch(urls, read_table(spark, src, "web_pages"))
+    else:
+        fetched = http_fetch(urls, transport, partitions=connections).withColumn("page_id", F.lit(None).cast("bigint"))
+    responses = work_dir(spark, "responses")
+    fetched.select("url", "page_id", "html", "error").write.parquet(responses)
+    fetched = spark.read.parquet(responses)
     parquet_sink(fetched.where(F.col("error").isNotNull()).select("url", "error"), lake.reports_fetch_failures)
     ok = fetched.where(F.col("error").isNull())
     if ok.isEmpty():

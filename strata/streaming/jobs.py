@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions.replies import ERROR, EXTRACTION_FIELDS, PARSED
 from strata.functions.text import concat_lines
 from strata.lake import Lake
-from strata.operators.dedupe import earliest_per_key, latest_per_key
+from strata.operators.dedupe import latest_per_key
 from strata.operators.model import Backend, llm_generate
 from strata.plans.replies import SILVER_COLUMNS, gold_counts, with_parse
 from strata.plans.texts import prompt_for
@@ -71,24 +71,24 @@ def dedupe_trip_stream(spark: SparkSession, landing: str, lake_root: str,
                        checkpoint: str | None = None) -> None:
     """Pass on the first arrival of each trip_id.
 
-    A streaming aggregate keeps, per trip_id, the smallest (ingested_at,
-    source_file, row) seen so far; in update mode a batch emits only the trips
-    whose first arrival it changed, which in arrival order means new trips.
+    A streaming aggregate keeps the first row of each trip_id and the times of the
+    first and the latest batch that held the trip.  The two are equal only in the batch
+    that brings a new trip, so later corrections emit nothing.  Of several rows in that
+    batch, the smallest by (ingested_at, source_file) counts as the first.
     """
     lake = Lake(lake_root)
     use_rocksdb_state(spark)
     rest = [c for c in TRIP_COLUMNS if c not in ("trip_id", "ingested_at", "source_file")]
-    first = (stream_table(spark, landing, "trips").groupBy("trip_id")
-             .agg(F.min(F.struct("ingested_at", "source_file", *rest)).alias("_r"))
-             .select("trip_id", "_r.*"))
+    first = (stream_table(spark, landing, "trips").withColumn("_batch", F.current_timestamp()).groupBy("trip_id")
+             .agg(F.min(F.struct("_batch", "ingested_at", "source_file", *rest)).alias("_r"), F.max("_batch").alias("_latest"))
+             .where(F.col("_r._batch") == F.col("_latest")).select("trip_id", "_r.*").drop("_batch"))
     _run(first.writeStream.outputMode("update").foreachBatch(_batch_writer(lake.silver_trips_first)),
          _checkpoint(lake, "trips_stream_dedupe", checkpoint))
 
 
 def first_arrivals(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The deduplicated trip feed: per trip_id the earliest row emitted."""
-    out = spark.read.parquet(Lake(lake_root).silver_trips_first).drop("batch_id")
-    return earliest_per_key(out, ["trip_id"], ["ingested_at", "source_file"]).select(*TRIP_COLUMNS)
+    """The deduplicated trip feed, one row per trip_id."""
+    return spark.read.parquet(Lake(lake_root).silver_trips_first).select(*TRIP_COLUMNS)
 
 
 def zone_window_counts_stream(spark: SparkSession, landing: str, lake_root: str,

@@ -53,6 +53,7 @@ def test_trip_stream_dedupe_and_windows_survive_restart(spark, sf001, tmp_path):
         jobs.zone_window_counts_stream(spark, landing, lake)
     jobs.dedupe_trip_stream(spark, landing, lake)
     first = jobs.first_arrivals(spark, lake)
+    assert first.count() == trips.select("trip_id").distinct().count()
     expected = earliest_per_key(trips, ["trip_id"], ["ingested_at", "source_file"]).select(*TRIP_COLUMNS)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
     counts = jobs.zone_window_counts(spark, lake)

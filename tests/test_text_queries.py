@@ -113,3 +113,45 @@ def test_page_refetch_changes_against_python(spark, data_root, tables):
            for r in X.page_refetch_changes(spark, d).collect()}
     assert got == exp
     assert all(r["changed"] == (r["distinct_texts"] > 1) for r in X.page_refetch_changes(spark, d).collect())
+
+
+def test_pages_to_bronze_fetches_each_url_once(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from strata.sources.tables import SCHEMAS
+
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    def transport():
+        # Made-up responses for the test; every request leaves a file.
+        def get(url):
+            import uuid
+
+            (asked / uuid.uuid4().hex).write_text(url)
+            return (200, "<p>hi</p>") if url.endswith("/x") else (404, None)
+        return get
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    urls = ["http://a.example/x", "http://a.example/x", "http://b.example/", "", None]
+    spark.createDataFrame([(k, u, t0, "t", 1) for k, u in enumerate(urls)],
+                          SCHEMAS["crawl_queue"]).write.parquet(str(tmp_path / "crawl_queue.parquet"))
+    lake = str(tmp_path / "lake")
+    got = X.pages_to_bronze(spark, str(tmp_path), lake, transport, connections=2).collect()
+    assert [tuple(r) for r in got] == [("http://a.example/x", None, "hi")]
+    assert sorted(p.read_text() for p in asked.iterdir()) == ["http://a.example/x", "http://b.example/"]
+    failures = spark.read.parquet(f"{lake}/reports/fetch_failures").collect()
+    assert [tuple(r) for r in failures] == [("http://b.example/", "http_404")]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_replayed_extraction_is_the_current_one_of_landed_texts(spark, data_root, tables):
+    from strata.plans.extraction import text_to_silver_replayed
+    from strata.plans.replies import latest_extraction_per_text
+    from strata.sources.tables import read_table
+
+    d = f"{data_root}/{tables}"
+    got = text_to_silver_replayed(spark, d).collect()
+    landed = read_table(spark, d, "landed_texts").where("body is not null").select("text_id").distinct()
+    want = latest_extraction_per_text(spark, d).join(landed, "text_id").select("text_id", "topic", "sentiment", "summary").collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, want))
