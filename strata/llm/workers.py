@@ -32,8 +32,12 @@ _BUILT: dict = {}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches, as one row can hold a very long text."""
+    """Limit the session's Arrow batches, as one row can hold a very long text.
+
+    Shuffle files go once their result is written, so a job of many steps needs the disk of one.
+    """
     ship_package(spark)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
