@@ -26,7 +26,7 @@ from strata.llm.workers import WordMemory, forget, plain_words, prepare, word_gr
 from strata.session import checkpoint_root
 
 #: Words of a seed; of this many seeds in a row, at least one is kept.
-SEED_WORDS, SEED_WINDOW = 5, 20
+SEED_WORDS, SEED_WINDOW = 5, 10
 #: Shortest passage, shortest chain that may be a part of one, and lowest similarity.
 MIN_WORDS, MIN_CHAIN_WORDS, MIN_SIMILARITY = 50, 20, 0.8
 #: Cost of a word between two seeds of a chain, and the most words there may be.
@@ -144,7 +144,7 @@ def chains_of(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], list[int]]]
 
 _CHAIN = "doc bigint, source bigint, low int, high int, source_low int, source_high int, at array<int>, source_at array<int>"
 #: Words beyond the outer seeds of a chain that may belong to the passage.
-_EDGE = 2 * SEED_WINDOW
+_EDGE = 4 * SEED_WINDOW
 #: Small changes (words here, words in the source) that a passage may run over at its ends.
 _CHANGES = [(1, 1), (0, 1), (1, 0), (2, 2), (1, 2), (2, 1), (0, 2), (2, 0)]
 

@@ -137,6 +137,17 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert 5 not in left
 
 
+def test_lightly_changed_passages_go(spark):
+    """Two of 60 words differ, so no 24 words in a row are the same."""
+    rows = []
+    for k in range(40):
+        shared = words(60, 100 + k)
+        changed = [*shared[:20], "other", *shared[21:40], "other", *shared[41:]]
+        rows += [(k, " ".join(words(80, 200 + k) + shared), 0), (100 + k, " ".join(changed + words(80, 300 + k)), 0)]
+    left = {r["doc_id"]: r["text"].split() for r in passages.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [k for k in range(40) if len(left[k]) != 140 or len(left[100 + k]) > 85] == []
+
+
 def test_scores_follow_their_definition(docs):
     rows = scoring.score_texts(docs, docs["doc_id"] != 8).collect()
 
