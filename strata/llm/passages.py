@@ -1,7 +1,9 @@
 """Passages that documents repeat from one another, exactly or with small changes.
 
-Sampled runs of five words are the seeds.  Every seed is matched with its first
-document, so a passage in many documents costs one match per occurrence, not one per pair.
+Sampled runs of five words are the seeds.  Every seed, and every pair of neighbouring seeds,
+is matched with its first document, so a passage in many documents costs one match per
+occurrence, not one per pair.  The pairs find a passage whose seeds are common phrases that
+earlier documents hold one by one.
 The matches of two documents are chained: in order in both, with a cost for gaps, by
 dynamic programming over a Fenwick tree.  Chains are then aligned word by word, and what
 is similar enough and long enough is a repeated passage.
@@ -67,6 +69,15 @@ def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[at].view(np.int64), at.astype(np.int32)
 
 
+def with_pairs(seeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds and a hash for each pair of neighbours, with rows (place, words to the second seed or 0)."""
+    apart = np.diff(at)
+    ends = seeds.view(np.uint64)
+    pairs = ((ends[:-1] * _MULTIPLIER) ^ (ends[1:] + apart.astype(np.uint64))) * _MULTIPLIER
+    places = np.column_stack([np.concatenate([at, at[:-1]]), np.concatenate([np.zeros_like(at), apart])])
+    return np.concatenate([seeds, pairs.view(np.int64)]), places
+
+
 def numbered(seeds: np.ndarray, at: np.ndarray, both: bool) -> tuple[np.ndarray, np.ndarray]:
     """Seeds that tell the second, third, ... time they occur in a text from the first.
 
@@ -84,19 +95,20 @@ def numbered(seeds: np.ndarray, at: np.ndarray, both: bool) -> tuple[np.ndarray,
 
 
 def _seeds(docs: DataFrame, both: bool) -> DataFrame:
-    """``(seed, doc, at)`` of all documents, numbered as in :func:`numbered`."""
+    """``(seed, doc, at, apart)`` of all documents' seeds and pairs, numbered as in :func:`numbered`."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
         memory = WordMemory(_word_hashes)
         for batch in filter(len, batches):
-            found = [numbered(*seeds_of(words), both) for words in hashed_texts(batch.column(1).to_pylist(), memory)]
+            found = [numbered(*with_pairs(*seeds_of(words)), both) for words in hashed_texts(batch.column(1).to_pylist(), memory)]
             docs_of = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in found])
+            at, apart = np.concatenate([places for _, places in found]).T
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([s for s, _ in found])), pa.array(docs_of),
-                 pa.array(np.concatenate([at for _, at in found]))], names=["seed", "doc", "at"])
+                 pa.array(np.ascontiguousarray(at)), pa.array(np.ascontiguousarray(apart))], names=["seed", "doc", "at", "apart"])
 
-    return docs.mapInArrow(find, "seed bigint, doc bigint, at int")
+    return docs.mapInArrow(find, "seed bigint, doc bigint, at int, apart int")
 
 
 def chains_of(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], list[int]]]:
@@ -150,18 +162,20 @@ _CHANGES = [(1, 1), (0, 1), (1, 0), (2, 2), (1, 2), (2, 1), (0, 2), (2, 0)]
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each (doc, source), whose rows follow one another, sorted by place."""
+    """Chains of each (doc, source), whose rows follow one another.  A matched pair counts as its two seeds."""
     schema = pa.schema([("doc", pa.int64()), ("source", pa.int64()), *((n, pa.int32()) for n in ("low", "high", "source_low", "source_high")),
                         ("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))])
 
     def rows_of(m: np.ndarray) -> Iterator[tuple]:
-        if len(m) > 1 and m[-1, 2] - m[0, 2] + 2 * _EDGE >= MIN_CHAIN_WORDS:
-            for x, y in chains_of(m[:, 2], m[:, 3]):
+        if len(m) > 1 or m[0, 4]:
+            seconds = m[m[:, 4] > 0]
+            places = np.unique(np.concatenate([m[:, 2] << 32 | m[:, 3], seconds[:, 2] + seconds[:, 4] << 32 | seconds[:, 3] + seconds[:, 4]]))
+            for x, y in chains_of(places >> 32, places & 0xFFFFFFFF):
                 if len(x) > 1 and x[-1] - x[0] + 2 * _EDGE >= MIN_CHAIN_WORDS:
                     yield (int(m[0, 0]), int(m[0, 1]), max(0, x[0] - _EDGE), x[-1] + SEED_WORDS + _EDGE,
                            max(0, y[0] - _EDGE), y[-1] + SEED_WORDS + _EDGE, x, y)
 
-    held = np.zeros((0, 4), dtype=np.int64)
+    held = np.zeros((0, 5), dtype=np.int64)
     for batch in chain(batches, [None]):
         if batch is not None:
             new = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
@@ -260,8 +274,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
              .agg(F.min("doc").alias("source"), F.min_by("at", "doc").alias("source_at"), F.max("doc").alias("last"))
              .where("last > source").drop("last"))
     matches = (_seeds(docs, both=True).join(first, "seed").where("doc > source")
-               .select("doc", "source", "at", "source_at"))
-    chains = (matches.repartition("doc", "source").sortWithinPartitions("doc", "source", "at", "source_at")
+               .select("doc", "source", "at", "source_at", "apart"))
+    chains = (matches.repartition("doc", "source").sortWithinPartitions("doc", "source")
               .mapInArrow(_chained, _CHAIN).distinct().checkpoint())
     asked = (chains.select("doc", "low", "high")
              .union(chains.select("source", "source_low", "source_high")).distinct()

@@ -148,6 +148,18 @@ def test_lightly_changed_passages_go(spark):
     assert [k for k in range(40) if len(left[k]) != 140 or len(left[100 + k]) > 85] == []
 
 
+@pytest.mark.parametrize(("length", "step"), [(5, 1), (12, 12)])
+def test_copies_made_of_common_phrases_go(spark, length, step):
+    """Earlier documents hold every phrase of the passage, but none holds the passage."""
+    shared = words(60, 7)
+    rows = [(k, " ".join(w for n in range(30) for w in shared[k:k + length] + words(20, 1000 * k + n + 200)), 0)
+            for k in range(0, 61 - length, step)]
+    own = {k: words(80, k) for k in (150, 190)}
+    rows += [(150, " ".join(own[150] + shared), 0), (190, " ".join(shared + own[190]), 0)]
+    left = {r["doc_id"]: r["text"] for r in passages.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {k: t for k, t, _ in rows} | {190: " ".join(own[190])}
+
+
 def test_scores_follow_their_definition(docs):
     rows = scoring.score_texts(docs, docs["doc_id"] != 8).collect()
 
