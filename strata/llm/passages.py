@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 
@@ -255,14 +256,14 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(high, pa.int32()), pa.array(words, pa.binary())], names=["doc", "text_hash", "low", "high", "words"])
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def repeated_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Parts of documents that repeat a document with a smaller id, one row per part.
 
     ``doc_id``, ``text_hash`` (tells apart different texts under one id), ``start_word`` and ``end_word``
     (words between ASCII white space from 0, end excluded), the same of the source, ``similarity``.
     The first document to hold a passage has no row for it.  Parts are at least
-    ``MIN_CHAIN_WORDS`` long; :func:`removable` joins them to whole passages.
+    ``MIN_CHAIN_WORDS`` long; :func:`repeated_passages` joins them to whole passages.
 
     Null and short texts have none, and rows with a null id take no part.
     """
@@ -319,6 +320,35 @@ def merged_spans(parts: list[tuple[int, int]], min_words: int = MIN_WORDS) -> li
     return [(low, high) for low, high in spans if high - low >= min_words]
 
 
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      min_similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """Passages of ``min_words`` or more that repeat documents with a smaller id, one row per passage.
+
+    ``doc_id``, ``text_hash``, ``start_word`` and ``end_word`` as in :func:`repeated_parts`, and ``sources``:
+    the parts that make up the passage, each with its place in the document it repeats.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text_hash, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                parts.sort(key=lambda p: tuple(p.values()))
+                starts = [p["start_word"] for p in parts]
+                rows += [(doc, text_hash, low, high, parts[bisect_left(starts, low):bisect_left(starts, high)])
+                         for low, high in merged_spans([(p["start_word"], p["end_word"]) for p in parts], min_words)]
+            if rows:
+                types = [*[pa.int64()] * 4, batch.schema.field("parts").type]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                                 names=["doc_id", "text_hash", "start_word", "end_word", "sources"])
+
+    part = ["start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "similarity"]
+    return (repeated_parts(docs, doc_id, text, min_similarity).groupBy("doc_id", "text_hash")
+            .agg(F.collect_list(F.struct(*part)).alias("parts"))
+            .mapInArrow(join, "doc_id bigint, text_hash bigint, start_word bigint, end_word bigint, sources array<struct<"
+                              "start_word: bigint, end_word: bigint, source_doc_id: bigint, source_start_word: bigint, "
+                              "source_end_word: bigint, similarity: double>>"))
+
+
 _WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
 
@@ -338,7 +368,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Texts without such passages stay as they are; documents that had nothing else are left out.
     """
-    parts = (repeated_passages(docs, doc_id, text).groupBy("doc_id", "text_hash")
+    parts = (repeated_parts(docs, doc_id, text).groupBy("doc_id", "text_hash")
              .agg(F.collect_list(F.struct("start_word", "end_word")).alias("_parts"))
              .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_parts"))
 
@@ -358,5 +388,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every part of a document that repeats an earlier one."""
+    """Every passage of a document that repeats earlier ones."""
     return repeated_passages(read(spark, tables_dir, "documents"))

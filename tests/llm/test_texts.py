@@ -160,6 +160,16 @@ def test_copies_made_of_common_phrases_go(spark, length, step):
     assert left == {k: t for k, t, _ in rows} | {190: " ".join(own[190])}
 
 
+def test_passages_are_whole_and_short_quotes_are_none(spark):
+    first, second, quote = words(40, 21), words(40, 22), words(30, 23)
+    texts = {1: words(50, 24) + first + words(50, 25), 2: second + words(50, 26), 3: words(20, 27) + first + second + words(9, 28),
+             4: quote + words(50, 29), 5: words(50, 30) + quote}
+    rows = passages.repeated_passages(spark.createDataFrame([(k, " ".join(t), 0) for k, t in texts.items()], SCHEMA)).collect()
+    assert [(r["doc_id"], r["start_word"], r["end_word"]) for r in rows] == [(3, 20, 100)]
+    assert [(s["source_doc_id"], s["source_start_word"], s["source_end_word"], s["similarity"]) for s in rows[0]["sources"]] == [
+        (1, 50, 90, 1.0), (2, 0, 40, 1.0)]
+
+
 def test_scores_follow_their_definition(docs):
     rows = scoring.score_texts(docs, docs["doc_id"] != 8).collect()
 
