@@ -30,8 +30,8 @@ from strata.llm.workers import (
     word_groups,
 )
 
-#: Documents the piece probabilities are fitted on; more are sampled down to about this many.
-TRAINING_DOCUMENTS = 20_000
+#: Distinct texts of each language that its piece probabilities are fitted on; more are sampled down to about this many.
+TRAINING_TEXTS = 20_000
 #: Added to every piece's count, so that no language rules a piece out.
 SMOOTHING = 0.5
 #: Predicted for texts that are null or have no letter.
@@ -48,50 +48,49 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", model: str | None = None,
-          max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
+          max_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Piece probabilities per language from the rows whose text and language are known.
 
-    The sample of at most about ``max_documents`` rows is drawn by a hash of the
-    text, so it is the same in every run and does not follow the order of rows.
+    A language with more than about ``max_texts`` distinct texts is sampled down to these, one
+    with fewer is learned from all, and copies count once.  The sample is drawn by a hash of the
+    text, so it is the same in every run and does not follow the order of rows.  How likely a
+    language is before a text is seen follows from all its rows.
     """
     spark = docs.sparkSession
     prepare(spark)
     path = tokenizer_file("piece_bpe_32k.model", model)
     shipped = Shipped(spark, path, Segmenter)
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    total = known.count()
+    totals = sorted(known.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).collect())
     scale = 1 << 30
-    share = min(scale, scale * max_documents // max(total, 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share)
+    shares = spark.createDataFrame([(name, min(scale, scale * max_texts // max(texts, 1))) for name, _, texts in totals],
+                                   "lang string, share long")
+    sample = (known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(scale)) < F.col("share"))
+              .select("text", "lang").distinct())
 
     def count_pieces(batches):
         memory = shipped.get().memory
-        counts, n_docs = defaultdict(Counter), Counter()
+        counts = defaultdict(Counter)
         for batch in batches:
             langs = batch.column(1).to_pylist()
-            n_docs.update(langs)
             for row, words in word_groups(map(str.lower, batch.column(0).to_pylist()), marked_words, memory):
                 count = counts[langs[row]]
                 for word in words:
                     count.update(memory[word])
-        for name in n_docs:
-            pieces = {-1: n_docs[name], **counts[name]}
+        for name, pieces in counts.items():
             yield pa.RecordBatch.from_pydict(
                 {"lang": [name] * len(pieces), "piece": pa.array(pieces, pa.int32()),
                  "n": pa.array(pieces.values(), pa.int64())})
 
     counted = (sample.mapInArrow(count_pieces, "lang string, piece int, n bigint")
                .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counted["lang"].unique())
+    languages = [name for name, _, _ in totals]
     n_pieces = len(PieceVocabulary(open(path, "rb").read()).pieces)
     n = np.zeros((n_pieces + 1, len(languages)))
     column = {name: i for i, name in enumerate(languages)}
-    docs_of = np.zeros(len(languages))
+    docs_of = np.array([rows for _, rows, _ in totals], dtype=float)
     for name, piece, k in counted.itertuples(index=False):
-        if piece < 0:
-            docs_of[column[name]] = k
-        else:
-            n[piece, column[name]] += k
+        n[piece, column[name]] += k
     n += SMOOTHING
     return LanguageModel(languages, np.log(docs_of / docs_of.sum()) if len(languages) else docs_of,
                          np.log(n / n.sum(axis=0)))

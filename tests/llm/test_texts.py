@@ -217,6 +217,17 @@ def test_language_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.predict(docs, empty).collect()} == {"und"}
 
 
+def test_rare_languages_and_copies_in_the_training_sample(spark):
+    other = "schi ung der wel ten keit zu ach ein lich ver gen".split()
+    rows = [(" ".join(words(30, k)), "aa") for k in range(600)] + [(" ".join(words(30, k, other)), "bb") for k in range(5)]
+    once = language.train(spark.createDataFrame(rows, "text string, lang string"), max_texts=60)
+    rare = language.train(spark.createDataFrame(rows[600:], "text string, lang string"))
+    assert once.languages == ["aa", "bb"] and np.allclose(once.log_p[:, 1], rare.log_p[:, 0])
+    few = spark.createDataFrame(rows[590:], "text string, lang string")
+    copies = spark.createDataFrame(rows[590:591] * 300, few.schema)
+    assert np.allclose(language.train(few).log_p, language.train(few.unionByName(copies)).log_p)
+
+
 def test_held_out_share(spark):
     rows = spark.range(50).withColumn("h", language.held_out(F.col("id"), 7)).collect()
     assert all(r["h"] == (zlib.crc32(str(r["id"]).encode()) % 7 == 2) for r in rows)
