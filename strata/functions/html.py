@@ -19,9 +19,28 @@ from pyspark.sql import functions as F
 HIDDEN_ELEMENTS = ("script", "style")
 
 
-class _VisibleText(HTMLParser):
+class PageParser(HTMLParser):
+    """The standard parser, with two rules of browsers that it lacks."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+
+    def handle_startendtag(self, tag, attrs):
+        """A slash before ">" means nothing, so ``<script/>`` begins a script."""
+        self.handle_starttag(tag, attrs)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown section is markup up to its first ">"
+            return self.rawdata.find(">", i) + 1 or -1
+
+
+class _VisibleText(PageParser):
+    def __init__(self) -> None:
+        super().__init__()
         self.parts: list[str] = []
         self.hidden: str | None = None
 
@@ -33,12 +52,6 @@ class _VisibleText(HTMLParser):
         if tag == self.hidden:
             self.hidden = None
 
-    def parse_marked_section(self, i, report=1):
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:  # an unknown section is markup up to its first ">"
-            return self.rawdata.find(">", i) + 1 or -1
-
     def handle_data(self, data):
         if self.hidden is None:
             self.parts.append(data)

@@ -43,6 +43,7 @@ def test_line_cases(spark, text, dropped, joined):
     ('<a title="x>y">z</a>', "z"),
     ("<p>1 < 2<b>ok", "1 < 2ok"),
     ("<SCRIPT>if (a<b) {}</SCRIPT>kept", "kept"),
+    ("a<script/>x</p></script>b<STYLE />y</style>c<br/>d", "abcd"),
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
