@@ -25,6 +25,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Buckets for the tag names and the words in class, id and role of an element and all around it.
 TOKEN_BUCKETS = 192
+#: A text counts for as much as one of this many characters at most, so that it can't hide all others.
+LONG = 1000
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_END = re.compile(r"[.!?…](?=\s|$)")
 
@@ -148,8 +150,9 @@ class Page(PageParser):
         own = np.zeros((n, 7))  # chars, link chars, links, words, sentence ends, commas, blocks
         for i, text in enumerate(self.text):
             if text is not None:
-                own[i] = (len(text), self.link_chars[i], self.link_chars[i] > 0, text.count(" ") + 1,
-                          len(_SENTENCE_END.findall(text)), text.count(","), 1)
+                part = min(1, LONG / len(text))
+                own[i] = (len(text) * part, self.link_chars[i] * part, self.link_chars[i] > 0, (text.count(" ") + 1) * part,
+                          len(_SENTENCE_END.findall(text)) * part, text.count(",") * part, 1)
         total, nodes = own.copy(), np.ones(n)
         for i in range(n - 1, 0, -1):
             total[parent[i]] += total[i]
@@ -168,13 +171,12 @@ class Page(PageParser):
             kinds[at, self.tag[i]] = kinds.get((at, self.tag[i]), 0) + 1
         for i in range(1, n):
             like[i] = kinds[self.parent[i], self.tag[i]]
-        page = max(chars[0], 1)
         # A text alone in its element is described by the element it fills.
         holder = np.array([self.tag[up[i]] if is_text[i] else self.tag[i] for i in range(n)])
         density, link_share = np.log1p(chars / nodes), links / np.maximum(chars, 1)
         measures = [is_text, self.depth, np.log1p(chars), density, link_share, np.log1p(total[:, 2]), np.log1p(words),
-                    total[:, 4] / words, total[:, 5] / words, np.log1p(total[:, 6]), chars / page, chars / np.maximum(chars[up], 1),
-                    np.log1p(siblings[up]), np.log1p(like),
+                    total[:, 4] / words, total[:, 5] / words, np.log1p(total[:, 6]),
+                    chars / max(chars[0], 1), chars / np.maximum(chars[up], 1), np.log1p(siblings[up]), np.log1p(like),
                     np.log1p(prev_chars), np.log1p(next_chars), density[up], link_share[up], np.log1p(words[up]),
                     np.isin(holder, list(HEADINGS)), holder == "p", np.isin(holder, ["li", "td", "dd", "dt"])]
         masks = b"".join(mask.to_bytes(TOKEN_BUCKETS // 8, "little") for mask in self.tokens)
