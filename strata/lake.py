@@ -19,12 +19,15 @@ DATASETS = {
     "silver_trips_by_day": "silver/trips_by_day",
     "silver_trips_csv": "silver/trips_csv",
     "silver_trips_current": "silver/trips_current",
+    "silver_trips_current_by_day": "silver/trips_current_by_day",
+    "silver_trip_versions": "silver/trip_versions",
     "silver_trips_stream": "silver/trips_stream",
     "silver_trips_first": "silver/trips_first",
     "silver_reply_outcomes": "silver/reply_outcomes",
     "silver_extractions_stream": "silver/extractions_stream",
     "silver_extraction_errors_stream": "silver/extraction_errors_stream",
     "bronze_replies_stream": "bronze/replies_stream",
+    "gold_zone_daily": "gold/zone_daily",
     "gold_zone_windows": "gold/zone_windows",
     "gold_insights_stream": "gold/insights_stream",
     "silver_extractions": "silver/extractions",
@@ -33,6 +36,7 @@ DATASETS = {
     "quarantine_trip_lines": "quarantine/trip_csv_lines",
     "processed_trips": "processed/trips",
     "gold_insights": "gold/insights",
+    "reports_zone_daily_due": "reports/zone_daily_due",
     "reports_fetch_failures": "reports/fetch_failures",
 }
 

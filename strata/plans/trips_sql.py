@@ -181,3 +181,15 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, payment_type, count(*) AS t
        count(*) FILTER (WHERE total_amount < 0) / count(*) AS refund_share
 FROM current_trips GROUP BY 1, 2
 """
+
+# Every version of each trip with the period in which it was the current one.
+TRIP_VERSIONS_SQL = """
+WITH versions AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, ingested_at ORDER BY source_file DESC) AS place FROM trips)
+  WHERE place = 1),
+periods AS (SELECT *, lead(ingested_at) OVER (PARTITION BY trip_id ORDER BY ingested_at) AS next_at FROM versions)
+SELECT trip_id, ingested_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current, vendor_id, pickup_datetime,
+       dropoff_datetime, passenger_count, trip_distance, rate_code_id, store_and_fwd_flag, pickup_zone_id, dropoff_zone_id,
+       payment_type, fare_amount, tip_amount, tolls_amount, total_amount, source_file
+FROM periods
+"""
