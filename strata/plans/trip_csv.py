@@ -1,13 +1,12 @@
 """Trip CSV uploads in bronze: validation, quarantine, silver load and the
 headerless CSV export.
 
-Uploaded files carry a header, but not always the same column order, so each
-file is read whole (``wholetext``) and split into numbered lines; every data
-line is then matched to the names of its own file's header.  Line numbers and
-header matching would be lost with Spark's CSV reader, which maps columns by
-position.  A file is the unit of upload and is read by one task, as Spark reads
-any file it cannot split; everything after the split is per line and runs as
-JVM expressions.
+Uploaded files carry a header, but not always the same column order, so lines are
+read with their numbers and every data line is matched to the names of its own
+file's header.  Both would be lost with Spark's CSV reader, which maps columns by
+position.  The batch jobs read a large file in many tasks
+(:mod:`strata.sources.lines`); the streaming job takes each newly landed file
+whole.  Everything after that is per line and runs as JVM expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.lake import Lake
 from strata.operators.trips import derive_increment, filter_positive
 from strata.sinks.datasets import CSV_TIMESTAMP_FORMAT, csv_sink, parquet_sink
-from strata.sources.objects import relative_key
+from strata.sources.lines import file_key, read_numbered_lines, without_return
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +77,7 @@ def read_csv_files(spark: SparkSession, root: str, stream: bool = False, glob: s
     reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if stream:
         reader = reader.option("maxFilesPerTrigger", 1000)
-    df = reader.load(root)
-    # The path comes percent-encoded, where a plus sign stands for itself.
-    plain_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return df.select(relative_key(plain_path, root).alias("file_path"), "value")
+    return reader.load(root).select(file_key(root).alias("file_path"), "value")
 
 
 def annotate_lines(lines: DataFrame) -> DataFrame:
@@ -93,8 +89,7 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     ('standard', 'reordered' or 'invalid'), ``fields``, ``is_data`` and
     ``reason`` (NULL for a good data line).
     """
-    clean = F.regexp_replace("line", "\r\\z", "")
-    lines = lines.withColumn("clean", clean)
+    lines = lines.withColumn("clean", without_return())
     headers = lines.where(F.col("line_no") == 1).select(
         "file_path", F.split("clean", ",", -1).alias("names"), F.col("clean").alias("_h"))
     sorted_std = F.array_sort(F.array(*[F.lit(c) for c in CSV_COLUMNS]))
@@ -118,30 +113,38 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     return j.withColumn("reason", F.when(F.col("is_data"), reason))
 
 
-def trip_rows_from_files(files: DataFrame) -> DataFrame:
-    """Typed trip rows from whole files ``(file_path, value)``.
+def is_header(line: Column) -> Column:
+    """Whether a line names the five columns, in any order."""
+    names = F.split(line, ",", -1)
+    return (F.size(names) == len(CSV_COLUMNS)) & (F.array_sort(names) == F.array_sort(F.array(*[F.lit(c) for c in CSV_COLUMNS])))
 
-    Each file's header is read from its own text, so the plan is per file and
-    per line with no shuffle, and works unchanged on a streaming source.
-    Files whose header is not the five names contribute no rows; empty lines
-    are skipped.
+
+def typed_trip_rows(lines: DataFrame) -> DataFrame:
+    """Typed trip rows from ``(file_path, line_no, line, header)``.
+
+    Files without a valid header contribute no rows; empty lines are skipped.
     """
-    header = F.regexp_replace(F.substring_index("value", "\n", 1), "\r\\z", "")
-    names = F.split(header, ",", -1)
-    sorted_std = F.array_sort(F.array(*[F.lit(c) for c in CSV_COLUMNS]))
-    valid = (F.size(names) == 5) & (F.array_sort(names) == sorted_std)
-    good = files.withColumn("names", names).where(valid)
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = good.select("file_path", "names", F.posexplode(pieces).alias("_pos", "line"))
-    lines = (lines.withColumn("clean", F.regexp_replace("line", "\r\\z", ""))
-             .where((F.col("_pos") > 0) & (F.length("clean") > 0)))
+    lines = (lines.withColumn("clean", without_return()).withColumn("names", F.split("header", ",", -1))
+             .where(F.col("header").isNotNull() & (F.col("line_no") > 1) & (F.length("clean") > 0)))
     fields = F.split("clean", ",", -1)
     cells = {c: F.trim(F.try_element_at(fields, F.array_position("names", F.lit(c)).cast("int")))
              for c in CSV_COLUMNS}
-    return lines.select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"),
+    return lines.select("file_path", F.col("line_no").cast("int").alias("line_no"),
                         *[parse_cell(cells[c], c).alias(c) for c in CSV_COLUMNS])
 
 
+def trip_rows_from_files(files: DataFrame) -> DataFrame:
+    """Typed trip rows from whole files ``(file_path, value)``.
+
+    Each file's header is read from its own text, so the plan is per file and
+    per line with no shuffle, and works unchanged on a streaming source.
+    """
+    first = F.regexp_replace(F.substring_index("value", "\n", 1), "\r\\z", "")
+    lines = (files.withColumn("header", first).where(is_header(F.col("header")))
+             .select("file_path", "header", F.posexplode(F.split("value", "\n", -1)).alias("_pos", "line")))
+    return typed_trip_rows(lines.withColumn("line_no", F.col("_pos") + 1))
+
+
 # --- queries and jobs ---------------------------------------------------------------------
 
 def trip_csv_file_check(lines: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ def trip_csv_quarantine(lines: DataFrame, dst: str) -> DataFrame:
 
 def csv_trip_rows(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Typed trip rows of every CSV file under ``bronze_root``."""
-    return trip_rows_from_files(read_csv_files(spark, bronze_root))
+    return typed_trip_rows(read_numbered_lines(spark, bronze_root, is_header))
 
 
 def trips_csv_to_silver(spark: SparkSession, bronze_root: str, dst: str) -> DataFrame:

@@ -5,13 +5,14 @@ from oracle import duck
 
 from strata.plans import trip_csv as T
 from strata.sinks.objects import write_object_files
+from strata.sources.lines import read_numbered_lines
 from strata.sources.tables import read_table
 
 HEADER = "vendor_id,passenger_count,trip_distance,pickup_datetime,dropoff_datetime"
 # Made-up uploads for the test: a standard file, a reordered one with CR line
 # ends, a header-only file, a file with a bad header and one with dirty cells.
 FILES = {
-    "raw/a.csv": f"{HEADER}\n1,2,1.5,2024-01-01 10:00:00,2024-01-01 10:20:00\n2,0,0.5,2024-01-01 11:00:00,\n\n",
+    "raw/a.csv": f"{HEADER}\n1,2,6.25,2024-01-04 07:05:30,2024-01-04 07:31:00\n2,0,0.75,2024-01-04 23:59:00,\n\n",
     "raw/b.csv": ("passenger_count,vendor_id,trip_distance,dropoff_datetime,pickup_datetime\r\n"
                   "3,1,2.0,2024-01-02 09:30:00,2024-01-02 09:00:00\r\n"),
     "raw/c.csv": f"{HEADER}\n",
@@ -43,6 +44,29 @@ def test_rows_by_header_names(spark, bronze, tmp_path):
         ("raw/a.csv", 2), ("raw/b.csv", 2), ("raw/e.csv", 2), ("raw/e.csv", 3)]
 
 
+def test_large_file_is_read_in_parts(spark, tmp_path):
+    """Every line keeps its number and header when one file is dealt to many tasks."""
+    day = "2024-01-05 08:00:00"
+    body = [f"{k % 5},{k % 7 - 1},{k}.5,{day},{day}" if k % 11 else "" for k in range(900)]
+    # Made-up uploads: long files, one with a second header among its lines and one that never had any.
+    files = {"long.csv": "\n".join([HEADER, *body]), "dir/other order.csv": "\r\n".join([",".join(reversed(HEADER.split(","))), *body[:400], HEADER, ""]),
+             "none.csv": "\n".join(body), "short.csv": FILES["raw/e.csv"]}
+    root = str(tmp_path / "bronze")
+    write_object_files(spark.createDataFrame(list(files.items()), "path string, content string"), root, "path", "content").count()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        numbered = read_numbered_lines(spark, root, T.is_header)
+        assert numbered.rdd.getNumPartitions() > 50
+        got = sorted(map(tuple, numbered.select("file_path", "line_no", "line").collect()))
+        rows = sorted(map(str, T.csv_trip_rows(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == sorted((path, no, line) for path, text in files.items()
+                         for no, line in enumerate(text.removesuffix("\n").split("\n"), 1))
+    assert rows == sorted(map(str, T.trip_rows_from_files(T.read_csv_files(spark, root)).collect()))
+
+
 def test_etl_writes_headerless_csv(spark, bronze, tmp_path):
     out = {(r["vendor_id"], r["passenger_count"]): r["new_column"]
            for r in T.trips_csv_etl(spark, bronze, str(tmp_path / "lake")).collect()}
