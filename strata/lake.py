@@ -19,6 +19,7 @@ DATASETS = {
     "silver_trips_by_day": "silver/trips_by_day",
     "silver_trips_csv": "silver/trips_csv",
     "silver_trips_current": "silver/trips_current",
+    "silver_trips_monthly": "silver/trips_monthly",
     "silver_trips_current_by_day": "silver/trips_current_by_day",
     "silver_trip_versions": "silver/trip_versions",
     "silver_trips_stream": "silver/trips_stream",

@@ -4,6 +4,7 @@ import pytest
 from oracle import duck
 
 from strata.plans import trip_csv as T
+from strata.plans import trip_months
 from strata.sinks.objects import write_object_files
 from strata.sources.lines import read_numbered_lines
 from strata.sources.tables import read_table
@@ -176,3 +177,21 @@ def test_checks_match_python_rules(spark, data_root, tables):
         assert r["copy_of"] == (earlier[0][1] if earlier else None)
     q = {(r["file_path"], r["line_no"]): r["reason"] for r in T.trip_csv_quarantine_rows(lines).collect()}
     assert q == bad
+
+
+def test_monthly_files_lose_nothing(spark, tmp_path):
+    """Made-up lines: NULL beside empty text, white space, quotes, exact numbers and a file of another kind."""
+    times = "2024-03-31T02:30:00.000001Z,,"
+    rows = [f'7,,{times}2,0.30000000000000004,,"",1,2,,1.0E-300,-0.0,0.0,NaN," a ""b"", c",2024-04-01T00:00:00.000000Z',
+            f"8,1,{times}0,1.0,1, N ,1,2,1,1.0,0.0,0.0,1.0,x,2024-04-01T00:00:00.000000Z", "",
+            f"9,1,{times}1,1.0,1,,1,2,1,1.0,0.0,0.0,1.0,x,2024-04-01T00:00:00.000000Z"]
+    files = {"raw/trips_2024-03.csv": "\n".join([trip_months.HEADER, *rows, ""]), "raw/other.csv": FILES["raw/a.csv"]}
+    root = str(tmp_path / "bronze")
+    write_object_files(spark.createDataFrame(list(files.items()), "path string, content string"), root, "path", "content").count()
+    got = trip_months.monthly_trips_to_silver(spark, root, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r["file_path"], r["line_no"], r["trip_id"]) for r in got] == [("raw/trips_2024-03.csv", 2, 7), ("raw/trips_2024-03.csv", 5, 9)]
+    first = got[0]
+    assert (first["store_and_fwd_flag"], got[1]["store_and_fwd_flag"]) == ("", None)
+    assert (first["source_file"], first["trip_distance"], first["fare_amount"]) == (' a "b", c', 0.30000000000000004, 1e-300)
+    assert first["vendor_id"] is None and first["total_amount"] != first["total_amount"]
+    assert first["pickup_datetime"].microsecond == 1
