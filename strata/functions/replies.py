@@ -64,6 +64,25 @@ def _single_value(c: Column) -> Column:
     return F.coalesce((n2 == 2) & (n3 == 3), F.lit(False))
 
 
+# A number outside strings, after all that comes before it since the last one.  An ill-formed
+# number matches nothing, and nothing after it does, so the reader still sees it and fails.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]|{_STRING})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
+_MARK = "\x01#"
+
+
+def _marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers are strings behind a mark: the reader would respell numbers, but keeps strings."""
+    return F.regexp_replace(text, _NEXT_NUMBER, rf'$1"\\u0001#$2"')
+
+
+def _plain_numbers(value: Column) -> Column:
+    """A field as in the reply: marked numbers, alone or within JSON text, as they were."""
+    value = F.regexp_replace(value, rf"\A{_MARK}({_NUMBER})\z", "$1")
+    return F.regexp_replace(value, rf'"\\u0001#({_NUMBER})"', "$1")
+
+
 def parse_reply(c, cleaned: bool = False) -> Column:
     """Parse a reply into ``struct(status, topic, sentiment, summary)``.
 
@@ -74,11 +93,11 @@ def parse_reply(c, cleaned: bool = False) -> Column:
     parsed.
     """
     text = _col(c) if cleaned else clean_reply(c)
-    rec = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+    rec = F.from_json(_marked_numbers(text), _PARSE_SCHEMA, _JSON_OPTIONS)
     empty = text.isNull() | (F.length(text) == 0)
     ok = rec.isNotNull() & rec[_CORRUPT].isNull() & _single_value(text)
     status = F.when(empty, F.lit(EMPTY)).when(ok, F.lit(PARSED)).otherwise(F.lit(ERROR))
-    fields = [F.when(status == PARSED, rec[f]).alias(f) for f in EXTRACTION_FIELDS]
+    fields = [F.when(status == PARSED, _plain_numbers(rec[f])).alias(f) for f in EXTRACTION_FIELDS]
     return F.struct(status.alias("status"), *fields)
 
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 DATASETS = {
     "bronze_trips": "bronze/trips",
     "bronze_documents": "bronze/documents",
-    "bronze_pages": "bronze/pages",
     "bronze_replies": "bronze/replies",
     "silver_trips": "silver/trips",
     "silver_trips_by_day": "silver/trips_by_day",
@@ -27,12 +26,14 @@ DATASETS = {
     "silver_reply_outcomes": "silver/reply_outcomes",
     "silver_extractions_stream": "silver/extractions_stream",
     "silver_extraction_errors_stream": "silver/extraction_errors_stream",
+    "bronze_page_replies": "bronze/page_replies",
     "bronze_replies_stream": "bronze/replies_stream",
     "gold_zone_daily": "gold/zone_daily",
     "gold_zone_windows": "gold/zone_windows",
     "gold_insights_stream": "gold/insights_stream",
     "silver_extractions": "silver/extractions",
     "silver_extraction_errors": "silver/extraction_errors",
+    "silver_page_extractions": "silver/page_extractions",
     "silver_current_extractions": "silver/current_extractions",
     "quarantine_trip_lines": "quarantine/trip_csv_lines",
     "processed_trips": "processed/trips",

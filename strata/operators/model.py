@@ -20,12 +20,22 @@ Backend = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Deal rows evenly to ``partitions`` tasks of a slow Python stage (default: the
-    session's shuffle partitions, or its parallelism if that is higher)."""
+    session's shuffle partitions, or its parallelism if that is higher).
+
+    Rows read from that many files already come in as many parts and are not shuffled,
+    unless ``partitions`` is given."""
     spark = df.sparkSession
     want = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if partitions is None and len(df.inputFiles()) >= want:
+        return df
     return df.repartition(partitions or want)
 
 
+def recorded_answers() -> Callable[[Sequence[str]], Sequence[str]]:
+    """A backend that plays recordings: each row brings the reply to give as its prompt."""
+    return list
+
+
 def ask(generate: Callable[[list[str]], list[str]], prompts: list[str]) -> list[str]:
     """The backend's replies to ``prompts``, one each."""
     replies = list(generate(prompts)) if prompts else []

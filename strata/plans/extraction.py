@@ -18,7 +18,7 @@ from strata.functions.replies import ERROR, EXTRACTION_FIELDS, PARSED
 from strata.functions.text import concat_lines, drop_blank_lines
 from strata.lake import Lake
 from strata.operators.dedupe import latest_per_key
-from strata.operators.model import Backend, llm_generate, spread
+from strata.operators.model import Backend, llm_generate, recorded_answers, spread
 from strata.plans.replies import REPLY_ORDER, MalformedReplyError, gold_counts, parsed_replies, with_parse
 from strata.plans.texts import prompt_for
 from strata.session import path_exists, work_dir
@@ -50,17 +50,16 @@ def text_to_silver(spark: SparkSession, documents: DataFrame, dst: str, backend:
     4. Replace ``silver/extractions`` with ``(key, topic, sentiment, summary)``.
        Empty replies are skipped; if no reply is usable, silver stays as it is.
 
-    ``recorded``, one ``(key, reply)`` per document, answers in place of the model; a document
-    without a recording has an empty reply.
+    With ``recorded``, one ``(key, reply)`` per document, the model is a player of these recordings; a document
+    without one gets an empty reply.
     """
     lake = Lake(dst)
     docs = documents.where(F.col(text).isNotNull()).select(
         key, prompt_for(concat_lines(text)).alias("prompt"))
     if recorded is not None:
-        replies = (docs.join(recorded.select(key, "reply"), key, "left")
-                   .select(key, F.coalesce("reply", F.lit("")).alias("reply"), F.lit(None).cast("string").alias("error")))
-    else:
-        replies = llm_generate(docs, backend, partitions=partitions, on_error=on_error)
+        docs = docs.join(recorded.select(key, "reply"), key, "left").select(key, F.coalesce("reply", F.lit("")).alias("prompt"))
+        backend = recorded_answers
+    replies = llm_generate(docs, backend, partitions=partitions, on_error=on_error)
     if on_error == "fail":
         replies = replies.withColumn("error", F.lit(None).cast("string"))
     parquet_sink(replies.select(key, "reply", "error"), lake.bronze_replies)

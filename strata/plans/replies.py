@@ -153,7 +153,7 @@ class MalformedReplyError(RuntimeError):
     """A strict load met a reply that is neither empty nor one JSON object."""
 
 
-def replies_to_silver_strict(spark: SparkSession, src: str, dst: str) -> DataFrame | None:
+def strict_load(replies: DataFrame, dst: str) -> DataFrame | None:
     """Load replies into silver only when every non-empty reply parses.
 
     All replies are checked in one aggregate pass before anything is written,
@@ -161,8 +161,8 @@ def replies_to_silver_strict(spark: SparkSession, src: str, dst: str) -> DataFra
     is usable nothing is written.  Returns the written silver dataset, or None
     when nothing was written.
     """
-    lake = Lake(dst)
-    parsed = parsed_replies(spark, src)
+    spark, path = replies.sparkSession, Lake(dst).silver_extractions
+    parsed = with_parse(unique_replies(replies))
     check = parsed.agg(F.count_if(F.col("status") == ERROR).alias("errors"),
                        F.min(F.when(F.col("status") == ERROR, F.col("reply_id"))).alias("first_error"),
                        F.count_if(F.col("status") == PARSED).alias("usable")).first()
@@ -172,24 +172,13 @@ def replies_to_silver_strict(spark: SparkSession, src: str, dst: str) -> DataFra
     if not check["usable"]:
         log.warning("no usable replies; silver left as it is")
         return None
-    parquet_sink(silver_rows(parsed), lake.silver_extractions)
-    return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver_extractions)
+    parquet_sink(silver_rows(parsed), path)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path)
 
 
-def strict_load_outcome(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
-    """Run the strict load and return silver as the run left it.
-
-    A failed run is logged and leaves whatever silver held before (nothing in
-    a fresh lake), which is what a scheduler retrying the job would find.
-    """
-    lake = _lake(spark, dst, "replies_to_silver_strict")
-    try:
-        replies_to_silver_strict(spark, src, lake.root)
-    except MalformedReplyError as err:
-        log.error("strict load failed: %s", err)
-    if path_exists(spark, lake.silver_extractions):
-        return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver_extractions)
-    return spark.createDataFrame([], SILVER_SCHEMA)
+def replies_to_silver_strict(spark: SparkSession, src: str, dst: str) -> DataFrame | None:
+    """:func:`strict_load` of the stored replies."""
+    return strict_load(read_table(spark, src, "model_replies"), dst)
 
 
 def silver_to_gold(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -170,7 +170,7 @@ def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
     most ``connections`` connections and have no page_id; without one, stored responses answer.
     The responses are saved before anything reads them, so no URL is fetched for a second time.
 
-    Successful fetches replace ``bronze/pages`` as ``(url, page_id, text)``;
+    Successful fetches replace ``bronze/documents`` as ``(url, page_id, text)``;
     failed URLs and their errors replace ``reports/fetch_failures``.  When no
     fetch succeeds the previous bronze data stays.  Whether a fetch succeeded
     is known before any HTML is parsed, so that check costs no Python.
@@ -188,11 +188,11 @@ def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
     parquet_sink(fetched.where(F.col("error").isNotNull()).select("url", "error"), lake.reports_fetch_failures)
     ok = fetched.where(F.col("error").isNull())
     if ok.isEmpty():
-        return spark.read.parquet(lake.bronze_pages) if _exists(spark, lake.bronze_pages) else \
+        return spark.read.parquet(lake.bronze_documents) if _exists(spark, lake.bronze_documents) else \
             spark.createDataFrame([], "url string, page_id bigint, text string")
     texts = ok.select("url", "page_id", drop_blank_lines(html_to_text("html")).alias("text"))
-    parquet_sink(texts, lake.bronze_pages)
-    return spark.read.parquet(lake.bronze_pages)
+    parquet_sink(texts, lake.bronze_documents)
+    return spark.read.parquet(lake.bronze_documents)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -73,6 +73,13 @@ PARSES = [
     ("{}", ("parsed", None, None, None)),
     ('{"topic":"a","topic":"b"}', ("parsed", "b", None, None)),
     ('{"topic":5,"sentiment":true,"summary":["a","b"]}', ("parsed", "5", "true", '["a","b"]')),
+    ('{"topic":1.50,"sentiment":5.10e1,"summary":1E400}', ("parsed", "1.50", "5.10e1", "1E400")),
+    ('{"topic": [1.50, {"a": -0.0}], "sentiment":"1.50", "x": 7.0, "summary": "2 \\" 3"}',
+     ("parsed", '[1.50,{"a":-0.0}]', "1.50", '2 " 3')),
+    ('{"topic":01}', ("error", None, None, None)), ('{"topic":1.}', ("error", None, None, None)),
+    ('{"topic":+1}', ("error", None, None, None)), ('{"topic":1 2}', ("error", None, None, None)),
+    ('{5:"a"}', ("error", None, None, None)), ("5", ("error", None, None, None)),
+    ('{"summary":"' + "long 1 " * 30_000 + '","topic":0.10}', ("parsed", "0.10", None, "long 1 " * 30_000)),
     ("{'topic':'a'}", ("error", None, None, None)),
     ('{"topic":"a"} bye', ("error", None, None, None)),
     ('{"topic":"a"', ("error", None, None, None)),
