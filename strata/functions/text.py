@@ -120,3 +120,9 @@ def repair_mojibake(c) -> Column:
                 .otherwise(p))
 
     return F.array_join(F.transform(pieces, fix), "")
+
+
+def distinct_words(c) -> Column:
+    """A text's distinct words in lower case: runs of letters and decimal digits in any script."""
+    words = F.regexp_extract_all(_col(c), F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1))
+    return F.array_distinct(F.transform(words, F.lower))

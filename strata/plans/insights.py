@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.replies import PARSED
-from strata.functions.text import normalize_label, url_host
+from strata.functions.text import distinct_words, normalize_label, url_host
 from strata.functions.time import utc_date
 from strata.operators.dedupe import latest_per_key
 from strata.operators.graph import connected_components
@@ -51,6 +51,49 @@ def gold_normalized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("texts")))
 
 
+def _canonical(labels: DataFrame, column: str, extractions: DataFrame) -> DataFrame:
+    """``(column, canonical)``: the human label that each of the model's labels stands for."""
+    label = F.col(column)
+    votes = (extractions.where(label.isNotNull()).select("text_id", column)
+             .join(labels.where("is_latest").where(label.isNotNull()).select("text_id", "annotator", label.alias("human")).distinct(), "text_id")
+             .groupBy(column, "human").agg(F.count(F.lit(1)).alias("votes")))
+    most = votes.groupBy(column).agg(F.min(F.struct(-F.col("votes"), "human")).alias("most")).select(column, "most.human")
+    known = labels.select(column).where(label.isNotNull()).distinct().withColumn("known", F.lit(True))
+    return most.join(known, column, "left").where("known is null").select(column, F.col("human").alias("canonical"))
+
+
+def gold_canonical_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current extractions per topic and sentiment, in the annotators' words.
+
+    A normalized model label that annotators use stays.  Any other becomes the human label that annotators gave most often to the
+    texts which the model labelled so; the smallest one on a tie.  Each annotator's latest labels of a text count, once each.
+    Labels without votes stay as they are.
+    """
+    extractions = current_extractions(spark, tables_dir).select(
+        "text_id", normalize_label("topic").alias("topic"), normalize_label("sentiment").alias("sentiment"))
+    rows = read_table(spark, tables_dir, "text_labels")
+    last = rows.groupBy("text_id", "annotator").agg(F.max("labeled_at").alias("last"))
+    labels = rows.join(last, ["text_id", "annotator"]).withColumn("is_latest", F.col("labeled_at") == F.col("last"))
+    # Label pairs are few beside extractions, so they are counted before they are translated.
+    counts = extractions.groupBy("topic", "sentiment").agg(F.count(F.lit(1)).alias("texts"))
+    for column in ("topic", "sentiment"):
+        counts = (counts.join(_canonical(labels, column, extractions), column, "left")
+                  .withColumn(column, F.coalesce("canonical", column)).drop("canonical"))
+    return counts.groupBy("topic", "sentiment").agg(F.sum("texts").alias("texts"))
+
+
+def summary_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the distinct words of each current summary its document holds.
+
+    A low ``share`` points to a summary that the model made up.  It is NULL for a summary without words.
+    """
+    summaries = current_extractions(spark, tables_dir).where(F.col("summary").isNotNull()).select("text_id", distinct_words("summary").alias("said"))
+    bodies = read_table(spark, tables_dir, "landed_texts").where(F.col("body").isNotNull()).select("text_id", "body")
+    words, found = F.size("said").cast("long"), F.size(F.array_intersect("said", distinct_words("body"))).cast("long")
+    return (summaries.join(bodies, "text_id").select("text_id", words.alias("words"), found.alias("found"))
+            .withColumn("share", F.try_divide("found", "words")))
+
+
 def topic_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent normalized topics; the ordering is a top-k, not a sort."""
     c = current_extractions(spark, tables_dir)
