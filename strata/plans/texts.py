@@ -23,7 +23,7 @@ from strata.sinks.datasets import parquet_sink
 from strata.sinks.objects import write_object_files
 from strata.sources.objects import read_object_files
 from strata.sources.tables import read_table
-from strata.sources.web import http_fetch, replay_fetch
+from strata.sources.web import FetchLimits, http_fetch, replay_fetch, urllib_transport
 
 # Instructions put before every document: ask for one JSON object with a
 # topic, a sentiment and a one-sentence summary, and nothing else.
@@ -163,11 +163,12 @@ def fetch_failures_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
-                    transport: Callable[[], Callable] | None = None, connections: int = 64) -> DataFrame:
+                    transport: Callable[[], Callable] | None = None, connections: int = 64,
+                    limits: FetchLimits = FetchLimits()) -> DataFrame:
     """Fetch each distinct queued URL once, land the clean page texts in bronze.
 
     With a ``transport`` (see :func:`strata.sources.web.http_fetch`) pages come live over at
-    most ``connections`` connections and have no page_id; without one, stored responses answer.
+    most ``connections`` connections, within ``limits`` for each host, and have no page_id; without one, stored responses answer.
     The responses are saved before anything reads them, so no URL is fetched for a second time.
 
     Successful fetches replace ``bronze/documents`` as ``(url, page_id, text)``;
@@ -181,7 +182,7 @@ def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
     if transport is None:
         fetched = replay_fetch(urls, read_table(spark, src, "web_pages"))
     else:
-        fetched = http_fetch(urls, transport, partitions=connections).withColumn("page_id", F.lit(None).cast("bigint"))
+        fetched = http_fetch(urls, transport, partitions=connections, limits=limits).withColumn("page_id", F.lit(None).cast("bigint"))
     responses = work_dir(spark, "responses")
     fetched.select("url", "page_id", "html", "error").write.parquet(responses)
     fetched = spark.read.parquet(responses)
@@ -195,6 +196,11 @@ def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
     return spark.read.parquet(lake.bronze_documents)
 
 
+def live_pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None) -> DataFrame:
+    """:func:`pages_to_bronze` from the live web; returns the landed pages."""
+    return pages_to_bronze(spark, src, dst, urllib_transport)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     from strata.session import path_exists
 

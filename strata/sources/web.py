@@ -7,17 +7,22 @@ Both return one row per requested URL with ``status``, ``html`` and ``error``
   crawl archive): the latest response for exactly that URL.  It is a join, so
   it runs at the scale of the queue with no Python.
 * :func:`http_fetch` calls a transport from the executors, one client per
-  partition, so the number of partitions bounds the open connections.
+  partition, so the number of partitions bounds the open connections.  It tries
+  again where that may help and spares each host.
 """
 
 from __future__ import annotations
 
+import heapq
+import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.text import url_host
 from strata.operators.dedupe import latest_per_key
 
 FETCH_SCHEMA = "status int, html string, error string"
@@ -54,11 +59,16 @@ def replay_fetch(requests: DataFrame, responses: DataFrame, url: str = "url") ->
             .drop("_url", "_html"))
 
 
+class UnknownHost(OSError):
+    """A transport found no address for a URL's host."""
+
+
 def urllib_transport(timeout: float = 30.0) -> Callable[[str], tuple[int | None, str | None]]:
     """A transport over the standard library: URL -> (status, body text).
 
     The body is decoded with the declared charset, falling back to UTF-8.
     """
+    import socket
     import urllib.error
     import urllib.request
 
@@ -69,36 +79,80 @@ def urllib_transport(timeout: float = 30.0) -> Callable[[str], tuple[int | None,
                 return r.status, r.read().decode(charset, errors="replace")
         except urllib.error.HTTPError as e:
             return e.code, None
+        except urllib.error.URLError as e:
+            if isinstance(e.reason, socket.gaierror):
+                raise UnknownHost(u) from e
+            return None, None
         except Exception:
             return None, None
 
     return get
 
 
+@dataclass(frozen=True)
+class FetchLimits:
+    """How hard a site may be asked.
+
+    Requests to one host begin at least ``pause`` seconds apart, one at a time.  A request without a response, or with a status
+    that may pass (429 and 5xx), is tried ``tries`` times in all, after ``wait`` seconds and then twice as long each time.
+    """
+
+    tries: int = 3
+    wait: float = 2.0
+    pause: float = 0.5
+
+
+def _fetch_all(urls: list[tuple[str, str]], get: Callable, limits: FetchLimits, free_at: dict[str, float]) -> list[tuple]:
+    """Responses to ``(host, url)`` pairs; while one host has to wait, others are asked."""
+    found: list[tuple] = [(None, None)] * len(urls)
+    due = [(0.0, row, 1) for row, (_, url) in enumerate(urls) if url]
+    heapq.heapify(due)
+    while due:
+        at, row, tried = heapq.heappop(due)
+        host, url = urls[row]
+        start = max(at, free_at.get(host, 0.0))
+        if start == float("inf"):
+            continue  # no such host
+        if start > at:
+            heapq.heappush(due, (start, row, tried))
+            continue
+        time.sleep(max(0.0, start - time.monotonic()))
+        free_at[host] = time.monotonic() + limits.pause
+        try:
+            found[row] = status, _ = get(url)
+        except UnknownHost:
+            free_at[host] = float("inf")
+            continue
+        if tried < limits.tries and (status is None or status == 429 or status >= 500):
+            heapq.heappush(due, (time.monotonic() + limits.wait * 2 ** (tried - 1), row, tried + 1))
+    return found
+
+
 def http_fetch(requests: DataFrame, transport_factory: Callable[[], Callable] = urllib_transport,
-               url: str = "url", partitions: int | None = None) -> DataFrame:
-    """Fetch each request's URL from the executors.
+               url: str = "url", partitions: int = 64, limits: FetchLimits = FetchLimits()) -> DataFrame:
+    """Fetch each request's URL from the executors, within ``limits`` for each host.
 
     ``transport_factory`` is called once per partition and returns a function
-    ``url -> (status, body)``; it must be picklable.  Requests are spread over
-    ``partitions`` tasks first, which caps concurrent connections.
+    ``url -> (status, body)``; it must be picklable.  ``partitions`` caps the connections open at a time.  All requests to a host go to the same
+    one, since no more than its limit can be done there anyway.
     """
     from strata.session import ship_package
 
     ship_package(requests.sparkSession)
-    base = requests.repartition(partitions) if partitions else requests
-    in_schema = base.schema
+    base = requests.withColumn("_host", F.coalesce(url_host(url), F.lit(""))).repartition(partitions, "_host")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
+        free_at: dict[str, float] = {}
         for pdf in batches:
-            got = [get(u) if isinstance(u, str) and u else (None, None) for u in pdf[url]]
-            pdf = pdf.copy()
+            asked = [(host, u if isinstance(u, str) else "") for host, u in zip(pdf["_host"], pdf[url])]
+            got = _fetch_all(asked, get, limits, free_at)
+            pdf = pdf.drop(columns="_host")
             pdf["status"] = pd.array([g[0] for g in got], dtype="Int32")
             pdf["_body"] = [g[1] for g in got]
             yield pdf
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in in_schema.fields)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields)
     fetched = base.mapInPandas(run, f"{schema}, status int, _body string")
     status = F.col("status")
     return (fetched.withColumn("html", F.when(status.between(200, 299), F.col("_body")))
