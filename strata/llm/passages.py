@@ -35,6 +35,9 @@ MIN_WORDS, MIN_CHAIN_WORDS, MIN_SIMILARITY = 50, 20, 0.8
 #: Cost of a word between two seeds of a chain, and the most words there may be.
 GAP_COST, MAX_GAP = 0.05, 30
 
+#: Documents that show which seeds are frequent, the part of all seeds that makes one so, and shares it is dealt into.
+SAMPLED_DOCUMENTS, FREQUENT, SHARES = 4000, 0.005, 64
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,37 +82,96 @@ def with_pairs(seeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([seeds, pairs.view(np.int64)]), places
 
 
-def numbered(seeds: np.ndarray, at: np.ndarray, both: bool) -> tuple[np.ndarray, np.ndarray]:
+def numbered(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seeds that tell the second, third, ... time they occur in a text from the first.
 
     So the lines of a copy match the same lines of its source, however often they recur.
-    ``both`` also gives later ones as the first, as the source may hold them only once.
+    Later ones come as the first as well, since the source may hold them only once.
     """
     order = np.argsort(seeds, kind="stable")
     ranked = seeds[order]
     nth = np.empty(len(seeds), dtype=np.uint64)
     nth[order] = np.arange(len(seeds)) - np.searchsorted(ranked, ranked)
     own = (seeds.view(np.uint64) ^ (nth * _MULTIPLIER)).view(np.int64)
-    if both and nth.any():
-        return np.concatenate([own, seeds[nth > 0]]), np.concatenate([at, at[nth > 0]])
-    return own, at
+    if nth.any():
+        return np.concatenate([own, seeds[nth > 0]]), np.concatenate([places, places[nth > 0]])
+    return own, places
+
+
+_SEED = "seed bigint, share int, doc bigint, place bigint"
 
 
-def _seeds(docs: DataFrame, both: bool) -> DataFrame:
-    """``(seed, doc, at, apart)`` of all documents' seeds and pairs, numbered as in :func:`numbered`."""
+def _seeds(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """All documents' seeds and pairs, numbered as in :func:`numbered`.
+
+    ``place`` holds the first word in its upper half and the words to a pair's second seed in its lower one.  The
+    ``frequent`` seeds are dealt into shares, numbered from 1, by document; all others have share 0.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
         memory = WordMemory(_word_hashes)
         for batch in filter(len, batches):
-            found = [numbered(*with_pairs(*seeds_of(words)), both) for words in hashed_texts(batch.column(1).to_pylist(), memory)]
-            docs_of = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in found])
-            at, apart = np.concatenate([places for _, places in found]).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([s for s, _ in found])), pa.array(docs_of),
-                 pa.array(np.ascontiguousarray(at)), pa.array(np.ascontiguousarray(apart))], names=["seed", "doc", "at", "apart"])
+            found = [numbered(*with_pairs(*seeds_of(words))) for words in hashed_texts(batch.column(1).to_pylist(), memory)]
+            seeds = np.concatenate([s for s, _ in found])
+            doc = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in found])
+            share = np.where(np.isin(seeds, frequent), doc % SHARES + 1, 0) if len(frequent) else np.zeros(len(seeds))
+            at = np.concatenate([places for _, places in found]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(share.astype(np.int32)), pa.array(doc), pa.array(at[:, 0] << 32 | at[:, 1])],
+                                             names=["seed", "share", "doc", "place"])
+
+    return docs.mapInArrow(find, _SEED)
+
+
+def _frequent_seeds(docs: DataFrame) -> np.ndarray:
+    """Seeds that make up a large part of all, at most ``1 / FREQUENT`` of them, judged by a sample of documents.
 
-    return docs.mapInArrow(find, "seed bigint, doc bigint, at int, apart int")
+    They only decide how work is dealt out; the matches are the same whichever they are.
+    """
+    one_of = max(1, docs.count() // SAMPLED_DOCUMENTS)
+    sample = _seeds(docs.where(F.pmod(F.xxhash64("doc"), F.lit(one_of)) == 0), np.zeros(0, dtype=np.int64)).groupBy("seed").count().checkpoint()
+    total = sample.agg(F.sum("count")).first()[0] or 0
+    return np.array([seed for seed, in sample.where(F.col("count") > FREQUENT * total).select("seed").collect()], dtype=np.int64)
+
+
+_MATCH = "seed bigint, doc bigint, source bigint, place bigint, source_place bigint"
+
+
+def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row of a seed's share with the share's first one; rows come in order of seed, share, document and place.
+
+    The first row of a share other than 0 has no source yet.
+    """
+    last = np.zeros(4, dtype=np.int64)
+    begun = False
+    for batch in filter(len, batches):
+        seed, share, doc, place = rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
+        before = np.concatenate([last[:2, None], rows[:2, :-1]], axis=1)
+        first = (rows[:2] != before).any(axis=0)
+        first[0] |= not begun
+        start = np.maximum.accumulate(np.where(first, np.arange(len(seed)), -1))
+        source, source_place = np.where(start < 0, last[2:, None], rows[2:, start])
+        last, begun = np.array([seed[-1], share[-1], source[-1], source_place[-1]]), True
+        open_ = first & (share > 0)
+        kept = open_ | (doc > source)
+        yield pa.RecordBatch.from_arrays([pa.array(seed[kept]), pa.array(doc[kept]), pa.array(source[kept], mask=open_[kept]),
+                                          pa.array(place[kept]), pa.array(source_place[kept])], names=["seed", "doc", "source", "place", "source_place"])
+
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """``(doc, source, at, source_at, apart)``: each seed of a document with an earlier document that holds it.
+
+    All seeds are shuffled once.  A seed's rows are read in order of their documents, which takes no memory, and matched with the first.
+    The shares of a frequent seed have a first row each; these are then matched among themselves.
+    """
+    order = ["seed", "share", "doc", "place"]
+    found = (_seeds(docs, _frequent_seeds(docs)).repartition("seed", "share").sortWithinPartitions(*order)
+             .mapInArrow(_matched, _MATCH).checkpoint())
+    firsts = found.where("source is null").select("seed", F.lit(0).alias("share"), "doc", "place")
+    between = firsts.repartition("seed").sortWithinPartitions(*order).mapInArrow(_matched, _MATCH)
+    return found.where("source is not null").unionByName(between).select(
+        "doc", "source", F.shiftright("place", 32).cast("int").alias("at"), F.shiftright("source_place", 32).cast("int").alias("source_at"),
+        F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("apart"))
 
 
 def chains_of(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], list[int]]]:
@@ -271,12 +333,7 @@ def repeated_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prepare(spark)
     checkpoint_root(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-    first = (_seeds(docs, both=False).groupBy("seed")
-             .agg(F.min("doc").alias("source"), F.min_by("at", "doc").alias("source_at"), F.max("doc").alias("last"))
-             .where("last > source").drop("last"))
-    matches = (_seeds(docs, both=True).join(first, "seed").where("doc > source")
-               .select("doc", "source", "at", "source_at", "apart"))
-    chains = (matches.repartition("doc", "source").sortWithinPartitions("doc", "source")
+    chains = (_matches(docs).repartition("doc", "source").sortWithinPartitions("doc", "source")
               .mapInArrow(_chained, _CHAIN).distinct().checkpoint())
     asked = (chains.select("doc", "low", "high")
              .union(chains.select("source", "source_low", "source_high")).distinct()
