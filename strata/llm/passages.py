@@ -254,6 +254,11 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of a column of whole numbers as arrays."""
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
+
+
 def edits(a: list, b: list) -> int:
     """Words to insert, drop or replace to turn one short list into the other."""
     row = list(range(len(b) + 1))
@@ -283,16 +288,18 @@ def agreement(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
             return i, i + shift, changed
 
 
-def align(a: np.ndarray, b: np.ndarray, at: list[int], source_at: list[int]) -> tuple[int, int, int, int, float]:
+def align(a: np.ndarray, b: np.ndarray, at: np.ndarray, source_at: np.ndarray) -> tuple[int, int, int, int, float]:
     """Where the passage around a chain lies in both texts, and its similarity.
 
     ``at`` and ``source_at`` are the chain's seeds.  Between seeds, words are aligned; beyond
     the outer ones, the passage goes on as far as the texts agree.
     """
     changed = 0
-    for x1, y1, x2, y2 in zip(at, source_at, at[1:], source_at[1:], strict=False):
-        if x2 - x1 != y2 - y1 or (a[x1:x2] != b[y1:y2]).any():
-            changed += edits(a[x1:x2].tolist(), b[y1:y2].tolist())
+    at, source_at = at.tolist(), source_at.tolist()
+    if at[-1] - at[0] != source_at[-1] - source_at[0] or (a[at[0]:at[-1]] != b[source_at[0]:source_at[-1]]).any():
+        for x1, y1, x2, y2 in zip(at, source_at, at[1:], source_at[1:], strict=False):
+            if x2 - x1 != y2 - y1 or (a[x1:x2] != b[y1:y2]).any():
+                changed += edits(a[x1:x2].tolist(), b[y1:y2].tolist())
     before, source_before, more = agreement(a[:at[0]][::-1], b[:source_at[0]][::-1])
     after, source_after, most = agreement(a[at[-1]:], b[source_at[-1]:])
     i, k, j, m = at[0] - before, at[-1] + after, source_at[0] - source_before, source_at[-1] + source_after
@@ -348,15 +355,16 @@ def repeated_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for r in batch.to_pylist():
-                a, b = np.frombuffer(r["words"], dtype=np.uint32), np.frombuffer(r["source_words"], dtype=np.uint32)
-                at, source_at = [x - r["low"] for x in r["at"]], [y - r["source_low"] for y in r["source_at"]]
+            plain = batch.select(["doc", "text_hash", "source", "low", "source_low", "words", "source_words"])
+            for *values, at, source_at in zip(*(c.to_pylist() for c in plain.columns), _lists(batch.column("at")), _lists(batch.column("source_at"))):
+                doc, text_hash, source, low, source_low, words, source_words = values
+                a, b = np.frombuffer(words, dtype=np.uint32), np.frombuffer(source_words, dtype=np.uint32)
+                at, source_at = at - low, source_at - source_low
                 if at[-1] + SEED_WORDS > len(a) or source_at[-1] + SEED_WORDS > len(b):
                     continue  # another, shorter text under the same id
                 i, k, j, m, similarity = align(a, b, at, source_at)
                 if similarity >= min_similarity and k - i >= MIN_CHAIN_WORDS:
-                    rows.append((r["doc"], r["text_hash"], i + r["low"], k + r["low"], r["source"],
-                                 j + r["source_low"], m + r["source_low"], similarity))
+                    rows.append((doc, text_hash, i + low, k + low, source, j + source_low, m + source_low, similarity))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                                  names=["doc_id", "text_hash", "start_word", "end_word", "source_doc_id",

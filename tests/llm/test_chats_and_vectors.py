@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import chat, search, vectors
@@ -36,15 +37,21 @@ def _vectors(spark, n=700):
     return base.astype(float), spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
 
 
-def test_near_duplicate_vectors(spark):
+@pytest.mark.parametrize("centres", [4096, 4])
+def test_near_duplicate_vectors(spark, monkeypatch, centres):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 40)
+    monkeypatch.setattr(vectors, "CENTRES", centres)  # few centres make cells of two levels
     base, table = _vectors(spark)
+    table = table.union(spark.createDataFrame([(None, base[0].tolist())] * 2, table.schema))
     unit = base / np.linalg.norm(base, axis=1, keepdims=True)
     links = unit @ unit.T >= 0.95
     np.fill_diagonal(links, False)
     root = np.arange(len(base))
     for _ in range(len(base)):
         root = np.minimum(root, np.where(links, root[None, :], len(base)).min(axis=1))
-    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(table).collect()}
+    rows = vectors.near_duplicate_vectors(table).collect()
+    got = {r["vec_id"]: r for r in rows}
+    assert len(rows) == table.count() and tuple(got[None]) == (None, 0, None, False)
     found = sum(got[k]["n_links"] for k in range(len(base)))
     assert 0.9 * links.sum() <= found <= links.sum()
     assert np.mean([got[k]["component_id"] == root[k] for k in range(len(base))]) > 0.97
