@@ -10,6 +10,7 @@ model's size depends on the vocabulary and the number of languages alone.
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from strata.llm.workers import (
     REMEMBERED_WORDS,
     Shipped,
     WordMemory,
+    kept,
     marked_words,
     prepare,
     tokenizer_file,
@@ -130,8 +132,8 @@ def predict(docs: DataFrame, fitted: LanguageModel, text: str = "text", model: s
     def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import pandas as pd
 
-        m = sent.value
-        scores = _WordScores(shipped.get(), m.log_p)
+        m, vocabulary = sent.value, shipped.get()
+        scores = kept(("word scores", crc32(m.log_p.tobytes())), lambda: _WordScores(vocabulary, m.log_p))
         for texts in batches:
             total = np.tile(m.log_prior, (len(texts), 1))
             texts = [t.lower() if t and any(map(str.isalpha, t)) and m.languages else None for t in texts]

@@ -9,6 +9,7 @@ sequences finds in logarithmic time.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
-from strata.llm.workers import Shipped, WordMemory, plain_words, prepare, tokenizer_file, word_groups
+from strata.llm.workers import Shipped, WordMemory, plain_slices, prepare, tokenizer_file, word_groups
 
 SEQUENCE_TOKENS = 4096
 #: Id that ends every document.
@@ -62,20 +63,46 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> list[list[int]]:
     return bins
 
 
+# Runs that the tokenizer never encodes together with what is beside them: Latin letters before punctuation,
+# white space or the end, and punctuation before white space, the end or such a letter.  An apostrophe may join
+# either and "<" may begin a control string, so what follows them stays whole, as does anything else up to white space.
+_LATIN = rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
+_SIGN = rb"[!-&(-/:;=-@\[-`{-~]"
+_RUN = re.compile(rb"(?:%b)++(?=%b|\s|\Z)|%b++(?=%b|\s|\Z)|\S+" % (_LATIN, _SIGN, _SIGN, _LATIN))
+_ONE_KIND = re.compile(rb"(?:%b)++|%b++" % (_LATIN, _SIGN))
+
+#: Distinct runs a task remembers.
+REMEMBERED_RUNS = 400_000
+
+
+def runs_of(text: str | None) -> Iterator[list[bytes]]:
+    """The parts of a text that are encoded one by one, a slice at a time."""
+    for part in plain_slices(text):
+        yield _RUN.findall(part)
+
+
 class _Tokenizer:
-    """Ids of words as little-endian bytes, each distinct word encoded once."""
+    """Ids of runs as little-endian bytes, each distinct run encoded once."""
 
     def __init__(self, data: bytes):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_buffer(data)
-        self.memory = WordMemory(self._encode)
-
-    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
-        for at in range(0, len(words), 10_000):
-            part = [w.decode("utf-8", "replace") for w in words[at:at + 10_000]]
-            for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield array("I", e.ids).tobytes()
+        if any(not t.content.startswith("<") for t in self._tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError('control strings of the vocabulary must begin with "<"')
+        self.memory = WordMemory(self._encode, REMEMBERED_RUNS)
+
+    def _encode(self, runs: list[bytes]) -> list[bytes]:
+        """Runs of one kind go as one text, whose ids are then parted; the few others go one by one."""
+        plain = [run for run in runs if _ONE_KIND.fullmatch(run)]
+        encoded = self._tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False)
+        starts = np.flatnonzero(np.diff(np.array(encoded.word_ids, dtype=np.int64), prepend=-1))
+        ids, edges = array("I", encoded.ids).tobytes(), [*(4 * starts).tolist(), 4 * len(encoded.ids)]
+        found = dict(zip(plain, (ids[low:high] for low, high in zip(edges, edges[1:])), strict=True))
+        others = [run for run in runs if run not in found]
+        alone = self._tokenizer.encode_batch_fast([run.decode("utf-8", "replace") for run in others], add_special_tokens=False)
+        found.update((run, array("I", e.ids).tobytes()) for run, e in zip(others, alone, strict=True))
+        return [found[run] for run in runs]
 
 
 def _packed(documents: list[tuple], room: int, first_id: int, last: bool) -> tuple[list[tuple], list[tuple], int]:
@@ -146,7 +173,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer:
         for batch in batches:
             names = batch.column(0).to_pylist()
             coded = [[] for _ in names]
-            for row, words in word_groups(batch.column(1).to_pylist(), lambda t: plain_words(t, lower=False), memory):
+            for row, words in word_groups(batch.column(1).to_pylist(), runs_of, memory):
                 coded[row].append(b"".join(map(memory.__getitem__, words)))
             for name, parts in zip(names, coded, strict=True):
                 ids = b"".join([*parts, end])

@@ -68,6 +68,13 @@ class Shipped:
         return _BUILT[self._key]
 
 
+def kept(key: tuple, build: Callable[[], object]) -> object:
+    """What ``build`` makes, which the worker keeps under ``key`` for its later tasks."""
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
 def forget() -> None:
     """Free what the worker built for an earlier job, and return the memory to the system."""
     _BUILT.clear()
@@ -99,16 +106,15 @@ class WordMemory(dict):
 _BYTES_END = re.compile(rb"[\x20\x09-\x0d]")
 
 
-def plain_words(text: str | None, lower: bool = True) -> Iterator[list[bytes]]:
-    """The UTF-8 words of a text between ASCII white space, a slice at a time.
+def plain_slices(text: str | None) -> Iterator[bytes]:
+    """A text in UTF-8, a slice of whole words at a time."""
+    return _slices((text or "").encode("utf-8", "surrogatepass"), _BYTES_END)
 
-    ``lower`` turns A-Z into a-z and leaves all other letters as they are.
-    """
-    data = (text or "").encode("utf-8", "surrogatepass")
-    if lower:
-        data = data.lower()
-    for part in _slices(data, _BYTES_END):
-        yield part.split()
+
+def plain_words(text: str | None) -> Iterator[list[bytes]]:
+    """A text's words between ASCII white space, with a-z for A-Z and all other letters as they are."""
+    for part in plain_slices(text):
+        yield part.lower().split()
 
 
 def _slices(text, end: re.Pattern) -> Iterator:

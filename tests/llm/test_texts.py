@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import encoding, language, packing, passages, scoring, simhash, token_counts
 from strata.llm.pieces import PieceVocabulary
+from strata.llm.workers import tokenizer_file
 
 SCHEMA = "doc_id long, text string, n int"
 SYLLABLES = "ba de fi go lu mar nes pol qui ros tan vel".split()
@@ -265,3 +266,18 @@ def test_expected_uses_average_all_segmentations(model):
     for p, pieces in ways:
         np.add.at(want, pieces, p / sum(q for q, _ in ways))
     assert np.allclose(spelling.uses([b"mar"]), want)
+
+
+def test_packed_ids_equal_the_library_on_odd_signs(spark):
+    """Made-up texts of letters, signs, apostrophes, marks and spaces in any order."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    r = random.Random(1)
+    signs = [*"ab'.,sStT é×É—́ 1²İΣ\n\t$\x1c<>|", "</s>", "</S>", "<|endoftext|>"]
+    texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 14))) for _ in range(4000)]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    ids = {}
+    for row in rows:
+        ids[row["doc_id"]] = ids.get(row["doc_id"], b"") + row["ids"]
+    assert all(np.frombuffer(ids[k], "<u4").tolist() == [*library.encode(t, add_special_tokens=False).ids, packing.END_ID] for k, t in enumerate(texts))
