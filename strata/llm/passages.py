@@ -15,17 +15,17 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
-from strata.llm.workers import WordMemory, forget, plain_words, prepare, word_groups
+from strata.llm.workers import forget, plain_slices, prepare
 from strata.session import checkpoint_root
 
 #: Words of a seed; of this many seeds in a row, at least one is kept.
@@ -41,16 +41,69 @@ SAMPLED_DOCUMENTS, FREQUENT, SHARES = 4000, 0.005, 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_hashes(words: list[bytes]) -> list[int]:
-    return [xxhash.xxh64_intdigest(w) for w in words]
+#: Bytes of text hashed at a time: a slice, and the rest of its last word.
+HASHED_BYTES = (1 << 20) + (1 << 16)
+_BASE = 0xD6E8FEB86659FD93
+_IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def hashed_texts(texts: list[str | None], memory: WordMemory) -> list[np.ndarray]:
+@cache
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
+    bases = (_BASE, pow(_BASE, -1, 1 << 64))
+    return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(n - 1, base, dtype=np.uint64))]) for base in bases)
+
+
+def _polynomials(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin, and each word's bytes as a number in the base, modulo 2**64.
+
+    Differences of one running sum over the whole text give all words at once.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    up, down = _powers(HASHED_BYTES)
+    edges = np.flatnonzero(np.diff(_IS_SPACE[data].astype(np.int8), prepend=1, append=1))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(data * up[:len(data)], dtype=np.uint64)])
+    starts, ends = edges[::2], edges[1::2]
+    return starts, (sums[ends] - sums[starts]) * down[starts]
+
+
+def _long_word(word: bytes) -> int:
+    """The number of one word of any length."""
+    total = 0
+    for at in range(0, len(word), HASHED_BYTES):
+        total += int(_polynomials(word[at:at + HASHED_BYTES])[1][0]) * pow(_BASE, at, 1 << 64)
+    return total % (1 << 64)
+
+
+def hashed_texts(texts: list[str | None]) -> list[np.ndarray]:
     """A 64-bit hash for each word of each text, with A-Z in lower case."""
-    parts: list[list[np.ndarray]] = [[] for _ in texts]
-    for row, words in word_groups(texts, plain_words, memory):
-        parts[row].append(np.fromiter(map(memory.__getitem__, words), dtype=np.uint64, count=len(words)))
-    return [np.concatenate(p) if p else np.zeros(0, dtype=np.uint64) for p in parts]
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+
+    def hash_group(group: list[tuple[int, bytes]]) -> None:
+        if not group:
+            return
+        starts, numbers = _polynomials(b" ".join(part for _, part in group))
+        ends = np.cumsum([len(part) + 1 for _, part in group])
+        for (row, _), own in zip(group, np.split(numbers, np.searchsorted(starts, ends[:-1])), strict=True):
+            found[row].append(own)
+
+    group, size = [], 0
+    for row, text in enumerate(texts):
+        for part in plain_slices(text):
+            part = part.lower()
+            if len(part) >= HASHED_BYTES:
+                hash_group(group)
+                group, size = [], 0
+                found[row].append(np.array([_long_word(word) for word in part.split()], dtype=np.uint64))
+                continue
+            if size + len(part) + 1 > HASHED_BYTES:
+                hash_group(group)
+                group, size = [], 0
+            group.append((row, part))
+            size += len(part) + 1
+    hash_group(group)
+    mixed = (np.concatenate(own) if own else np.zeros(0, dtype=np.uint64) for own in found)
+    return [(n ^ (n >> np.uint64(32))) * _MULTIPLIER for n in mixed]
 
 
 def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,9 +163,8 @@ def _seeds(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
-        memory = WordMemory(_word_hashes)
         for batch in filter(len, batches):
-            found = [numbered(*with_pairs(*seeds_of(words))) for words in hashed_texts(batch.column(1).to_pylist(), memory)]
+            found = [numbered(*with_pairs(*seeds_of(words))) for words in hashed_texts(batch.column(1).to_pylist())]
             seeds = np.concatenate([s for s, _ in found])
             doc = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in found])
             share = np.where(np.isin(seeds, frequent), doc % SHARES + 1, 0) if len(frequent) else np.zeros(len(seeds))
@@ -275,13 +327,14 @@ def agreement(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     A small change is passed over if as many words as a seed has agree behind it.
     """
     i = changed = shift = 0  # b runs ahead of a by shift
+    a_bytes, b_bytes, size = a.tobytes(), b.tobytes(), a.itemsize
     while True:
         n = min(len(a) - i, len(b) - i - shift)
         differ = np.flatnonzero(a[i:i + n] != b[i + shift:i + shift + n])
         i += int(differ[0]) if len(differ) else n
         for x, y in _CHANGES if len(differ) else ():
-            here, there = a[i + x:i + x + SEED_WORDS], b[i + shift + y:i + shift + y + SEED_WORDS]
-            if len(here) == len(there) == SEED_WORDS and (here == there).all():
+            here = a_bytes[size * (i + x):size * (i + x + SEED_WORDS)]
+            if len(here) == size * SEED_WORDS and b_bytes.startswith(here, size * (i + shift + y)):
                 i, shift, changed = i + x, shift + y - x, changed + max(x, y)
                 break
         else:
@@ -311,12 +364,11 @@ _PART = "doc bigint, text_hash bigint, low int, high int, words binary"
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the asked parts of texts, as 32 bits of their hashes."""
-    memory = WordMemory(_word_hashes)
     for batch in batches:
         rows = [(doc, text_hash, p["low"], p["high"], words[p["low"]:p["high"]].astype(np.uint32).tobytes())
                 for doc, text_hash, parts, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
                                                         batch.column(3).to_pylist(),
-                                                        hashed_texts(batch.column(2).to_pylist(), memory), strict=True)
+                                                        hashed_texts(batch.column(2).to_pylist()), strict=True)
                 for p in parts]
         for at in range(0, len(rows), 10_000):
             doc, text_hash, low, high, words = zip(*rows[at:at + 10_000], strict=True)

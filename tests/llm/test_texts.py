@@ -281,3 +281,14 @@ def test_packed_ids_equal_the_library_on_odd_signs(spark):
     for row in rows:
         ids[row["doc_id"]] = ids.get(row["doc_id"], b"") + row["ids"]
     assert all(np.frombuffer(ids[k], "<u4").tolist() == [*library.encode(t, add_special_tokens=False).ids, packing.END_ID] for k, t in enumerate(texts))
+
+
+def test_equal_words_have_equal_hashes():
+    long = "x" * 3_000_000
+    texts = ["Ab c ab", None, f"{long} AB {'c ' * 900_000}", f"ab\t{long}", "é É", ""]
+    one, none, three, four, accents, empty = passages.hashed_texts(texts)
+    assert one[0] == one[2] == three[1] == four[0] != one[1] == three[2] == three[-1]
+    assert three[0] == four[1] and accents[0] != accents[1]
+    assert [len(h) for h in (none, three, empty)] == [0, 900_002, 0]
+    many = words(30_000, 3)
+    assert len(set(passages.hashed_texts([" ".join(many)])[0].tolist())) == len(set(many))
