@@ -72,7 +72,7 @@ _RUN = re.compile(rb"(?:%b)++(?=%b|\s|\Z)|%b++(?=%b|\s|\Z)|\S+" % (_LATIN, _SIGN
 _ONE_KIND = re.compile(rb"(?:%b)++|%b++" % (_LATIN, _SIGN))
 
 #: Distinct runs a task remembers.
-REMEMBERED_RUNS = 400_000
+REMEMBERED_RUNS = 250_000
 
 
 def runs_of(text: str | None) -> Iterator[list[bytes]]:

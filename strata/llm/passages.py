@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
-from strata.llm.workers import forget, plain_slices, prepare
+from strata.llm.workers import forget, prepare
 from strata.session import checkpoint_root
 
 #: Words of a seed; of this many seeds in a row, at least one is kept.
@@ -42,7 +42,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 #: Bytes of text hashed at a time: a slice, and the rest of its last word.
-HASHED_BYTES = (1 << 20) + (1 << 16)
+HASHED_BYTES = (1 << 18) + (1 << 16)
+_SLICE = re.compile(rb"(?s).{1,262144}[^\x20\x09-\x0d]*")
 _BASE = 0xD6E8FEB86659FD93
 _IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
@@ -89,8 +90,7 @@ def hashed_texts(texts: list[str | None]) -> list[np.ndarray]:
 
     group, size = [], 0
     for row, text in enumerate(texts):
-        for part in plain_slices(text):
-            part = part.lower()
+        for part in _SLICE.findall((text or "").encode("utf-8", "surrogatepass").lower()):
             if len(part) >= HASHED_BYTES:
                 hash_group(group)
                 group, size = [], 0
