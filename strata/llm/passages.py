@@ -38,7 +38,7 @@ GAP_COST, MAX_GAP = 0.05, 30
 #: Documents that show which seeds are frequent, the part of all seeds that makes one so, and shares it is dealt into.
 SAMPLED_DOCUMENTS, FREQUENT, SHARES = 4000, 0.005, 64
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER, _BASE_SHARE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 #: Bytes of text hashed at a time: a slice, and the rest of its last word.
@@ -151,14 +151,16 @@ def numbered(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndar
     return own, places
 
 
-_SEED = "seed bigint, share int, doc bigint, place bigint"
+def _shares(seeds: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Seeds of their own for the shares into which frequent seeds are dealt."""
+    return (seeds.view(np.uint64) ^ ((shares + 1).astype(np.uint64) * _BASE_SHARE)).view(np.int64)
 
 
 def _seeds(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """All documents' seeds and pairs, numbered as in :func:`numbered`.
+    """``(seed, doc, place)`` of all documents' seeds and pairs, numbered as in :func:`numbered`.
 
     ``place`` holds the first word in its upper half and the words to a pair's second seed in its lower one.  The
-    ``frequent`` seeds are dealt into shares, numbered from 1, by document; all others have share 0.
+    ``frequent`` seeds are dealt into shares by document.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +169,12 @@ def _seeds(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             found = [numbered(*with_pairs(*seeds_of(words))) for words in hashed_texts(batch.column(1).to_pylist())]
             seeds = np.concatenate([s for s, _ in found])
             doc = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in found])
-            share = np.where(np.isin(seeds, frequent), doc % SHARES + 1, 0) if len(frequent) else np.zeros(len(seeds))
+            if len(frequent):
+                seeds = np.where(np.isin(seeds, frequent), _shares(seeds, doc % SHARES), seeds)
             at = np.concatenate([places for _, places in found]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(share.astype(np.int32)), pa.array(doc), pa.array(at[:, 0] << 32 | at[:, 1])],
-                                             names=["seed", "share", "doc", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(doc), pa.array(at[:, 0] << 32 | at[:, 1])], names=["seed", "doc", "place"])
 
-    return docs.mapInArrow(find, _SEED)
+    return docs.mapInArrow(find, "seed bigint, doc bigint, place bigint")
 
 
 def _frequent_seeds(docs: DataFrame) -> np.ndarray:
@@ -186,42 +188,49 @@ def _frequent_seeds(docs: DataFrame) -> np.ndarray:
     return np.array([seed for seed, in sample.where(F.col("count") > FREQUENT * total).select("seed").collect()], dtype=np.int64)
 
 
-_MATCH = "seed bigint, doc bigint, source bigint, place bigint, source_place bigint"
+def _with_first(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(doc, source, place, source_place, seed)``: each row of a seed with the seed's first one.
 
-
-def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row of a seed's share with the share's first one; rows come in order of seed, share, document and place.
-
-    The first row of a share other than 0 has no source yet.
+    All rows are shuffled once.  A seed's rows are read in order of their documents, which takes no memory.  The first row of a frequent
+    seed's share has no source yet, but the seed.
     """
-    last = np.zeros(4, dtype=np.int64)
-    begun = False
-    for batch in filter(len, batches):
-        seed, share, doc, place = rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
-        before = np.concatenate([last[:2, None], rows[:2, :-1]], axis=1)
-        first = (rows[:2] != before).any(axis=0)
-        first[0] |= not begun
-        start = np.maximum.accumulate(np.where(first, np.arange(len(seed)), -1))
-        source, source_place = np.where(start < 0, last[2:, None], rows[2:, start])
-        last, begun = np.array([seed[-1], share[-1], source[-1], source_place[-1]]), True
-        open_ = first & (share > 0)
-        kept = open_ | (doc > source)
-        yield pa.RecordBatch.from_arrays([pa.array(seed[kept]), pa.array(doc[kept]), pa.array(source[kept], mask=open_[kept]),
-                                          pa.array(place[kept]), pa.array(source_place[kept])], names=["seed", "doc", "source", "place", "source_place"])
+    shares = _shares(np.repeat(frequent, SHARES), np.tile(np.arange(SHARES), len(frequent)))
+    order = np.argsort(shares)
+    shares, whole = shares[order], np.repeat(frequent, SHARES)[order]
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # seed, document and place of the first row of the seed read last
+        for batch in filter(len, batches):
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            seed, doc, place = rows
+            first = np.diff(seed, prepend=seed[0]) != 0
+            first[0] = last is None or last[0] != seed[0]
+            start = np.maximum.accumulate(np.where(first, np.arange(len(seed)), -1))
+            source, source_place = np.where(start < 0, 0 if last is None else last[1:, None], rows[1:, start])
+            last = np.array([seed[-1], source[-1], source_place[-1]])
+            open_ = first & np.isin(seed, shares) if len(shares) else np.zeros(len(seed), dtype=bool)
+            kept = open_ | (doc > source)
+            wholes = whole[np.searchsorted(shares, seed[kept]) % len(shares)] if len(shares) else seed[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[kept]), pa.array(source[kept], mask=open_[kept]), pa.array(place[kept]),
+                                              pa.array(source_place[kept]), pa.array(wholes, mask=~open_[kept])],
+                                             names=["doc", "source", "place", "source_place", "seed"])
+
+    return (rows.repartition("seed").sortWithinPartitions("seed", "doc", "place")
+            .mapInArrow(match, "doc bigint, source bigint, place bigint, source_place bigint, seed bigint"))
 
 
 def _matches(docs: DataFrame) -> DataFrame:
     """``(doc, source, at, source_at, apart)``: each seed of a document with an earlier document that holds it.
 
-    All seeds are shuffled once.  A seed's rows are read in order of their documents, which takes no memory, and matched with the first.
     The shares of a frequent seed have a first row each; these are then matched among themselves.
     """
-    order = ["seed", "share", "doc", "place"]
-    found = (_seeds(docs, _frequent_seeds(docs)).repartition("seed", "share").sortWithinPartitions(*order)
-             .mapInArrow(_matched, _MATCH).checkpoint())
-    firsts = found.where("source is null").select("seed", F.lit(0).alias("share"), "doc", "place")
-    between = firsts.repartition("seed").sortWithinPartitions(*order).mapInArrow(_matched, _MATCH)
-    return found.where("source is not null").unionByName(between).select(
+    frequent = _frequent_seeds(docs)
+    found = _with_first(_seeds(docs, frequent), frequent)
+    if len(frequent):
+        found = found.checkpoint()
+        firsts = found.where("source is null").select("seed", "doc", "place")
+        found = found.where("source is not null").unionByName(_with_first(firsts, frequent[:0]))
+    return found.select(
         "doc", "source", F.shiftright("place", 32).cast("int").alias("at"), F.shiftright("source_place", 32).cast("int").alias("source_at"),
         F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("apart"))
 

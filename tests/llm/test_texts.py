@@ -138,8 +138,10 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert 5 not in left
 
 
-def test_lightly_changed_passages_go(spark):
-    """Two of 60 words differ, so no 24 words in a row are the same."""
+@pytest.mark.parametrize("frequent", [0.005, 0.0])
+def test_lightly_changed_passages_go(spark, monkeypatch, frequent):
+    """Two of 60 words differ, so no 24 words in a row are the same.  With every seed frequent, all are dealt into shares."""
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     rows = []
     for k in range(40):
         shared = words(60, 100 + k)
