@@ -94,7 +94,7 @@ def duplicate_texts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_text_files_roundtrip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land every text as its own object file, then read the folder back whole."""
     root = root or f"{work_dir(spark, 'bronze_text_files')}/bronze/texts"
-    t = _texts(spark, tables_dir)
+    t = spread(_texts(spark, tables_dir).select("object_key", "body"))
     written = write_object_files(t, root, "object_key", "body")
     written.agg(F.count(F.lit(1))).collect()
     return read_object_files(spark, root)

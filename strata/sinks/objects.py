@@ -14,14 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_dir, ship_package
-
-
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    filesystem, base = fs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
-    return filesystem, base.rstrip("/")
+from strata.session import bound_batches, ensure_dir, ship_package
+from strata.sources.objects import filesystem
 
 
 def write_object_files(df: DataFrame, root: str, key_col: str, body_col: str) -> DataFrame:
@@ -33,10 +27,11 @@ def write_object_files(df: DataFrame, root: str, key_col: str, body_col: str) ->
     performs the writes (writing the same bytes again is harmless).
     """
     ensure_dir(root)
+    bound_batches(df.sparkSession)
     ship_package(df.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        client, base = filesystem(root)
         made: set[str] = set()
         for pdf in batches:
             sizes = []
@@ -45,9 +40,9 @@ def write_object_files(df: DataFrame, root: str, key_col: str, body_col: str) ->
                 path = f"{base}/{key.lstrip('/')}"
                 parent = path.rsplit("/", 1)[0]
                 if parent not in made:
-                    filesystem.create_dir(parent, recursive=True)
+                    client.create_dir(parent, recursive=True)
                     made.add(parent)
-                with filesystem.open_output_stream(path) as out:
+                with client.open_output_stream(path) as out:
                     out.write(data)
                 sizes.append(len(data))
             yield pd.DataFrame({"key": pdf[key_col], "bytes": pd.Series(sizes, dtype="int64")})

@@ -155,3 +155,16 @@ def test_replayed_extraction_is_the_current_one_of_landed_texts(spark, data_root
     landed = read_table(spark, d, "landed_texts").where("body is not null").select("text_id").distinct()
     want = latest_extraction_per_text(spark, d).join(landed, "text_id").select("text_id", "topic", "sentiment", "summary").collect()
     assert got and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_object_files_are_listed_and_read_by_tasks(spark, tmp_path):
+    from strata.sinks.objects import write_object_files
+    from strata.sources.objects import read_object_files
+
+    texts = {"a.txt": "one\r\n", "b/c/d.txt": "", "b/e f%20.csv": "\u00e9\n"}
+    write_object_files(spark.createDataFrame(list(texts.items()), "key string, body string"), str(tmp_path), "key", "body").count()
+    (tmp_path / "b" / "_hidden").write_text("x")
+    files = read_object_files(spark, str(tmp_path))
+    assert {r["object_key"]: r["body"] for r in files.collect()} == texts
+    assert not [f for f in files.inputFiles() if f.endswith((".txt", ".csv"))]  # the driver keeps no list of them
+    assert [r["object_key"] for r in read_object_files(spark, str(tmp_path), "*.csv").collect()] == ["b/e f%20.csv"]
