@@ -18,8 +18,8 @@ from strata.lake import Lake
 from strata.operators.dedupe import latest_per_key, merge_latest
 from strata.operators.trips import VERSION_ORDER, current_trips
 from strata.plans.trips import trips_zone_daily
-from strata.session import checkpoint_root, path_exists
-from strata.sinks.datasets import parquet_sink
+from strata.session import path_exists
+from strata.sinks.datasets import parquet_sink, saved
 from strata.sinks.partitions import finish_replacements, in_partitions, replace_partitions
 from strata.sources.tables import SCHEMAS, TRIP_COLUMNS
 
@@ -48,8 +48,8 @@ def merge_trips_by_day(spark: SparkSession, load: DataFrame, lake: Lake) -> list
     another one.  To find those, only the ids of stored trips are read; whole rows are read of touched dates alone.
     The dates are noted in ``reports/zone_daily_due`` before anything changes.
     """
-    checkpoint_root(spark)
-    new = current_trips(load.select(*TRIP_COLUMNS)).withColumn("pickup_date", utc_date("pickup_datetime")).checkpoint()
+    new = current_trips(load.select(*TRIP_COLUMNS)).withColumn("pickup_date", utc_date("pickup_datetime"))
+    new = saved(new, "trips_load")
     stored = _stored(spark, lake.silver_trips_current_by_day, BY_DAY_SCHEMA)
     former = stored.select("trip_id", "pickup_date").join(new.select("trip_id"), "trip_id", "left_semi")
     due = new.select("pickup_date").union(former.select("pickup_date"))
@@ -87,16 +87,18 @@ def merge_trip_history(spark: SparkSession, load: DataFrame, dst: str) -> DataFr
     Each version is valid from its arrival to that of the trip's next one.  A version that arrives late takes its
     place between the others.  Of versions that arrived at the same time, the one from the greatest file counts.
     """
-    checkpoint_root(spark)
     path = Lake(dst).silver_trip_versions
     block = F.floor(F.col("trip_id") / HISTORY_TRIPS).cast("bigint")
-    new = load.select(*TRIP_COLUMNS).withColumnRenamed("ingested_at", "valid_from").withColumn("trip_block", block).checkpoint()
+    new = load.select(*TRIP_COLUMNS).withColumnRenamed("ingested_at", "valid_from").withColumn("trip_block", block)
+    new = saved(new, "trips_load")
     touched = [number for number, in new.select("trip_block").distinct().collect()]
     if touched:
         stored = in_partitions(_stored(spark, path, HISTORY_SCHEMA), "trip_block", touched).select(*new.columns)
-        kept = [c for c in new.columns if c not in ("trip_id", "valid_from")]
-        versions = latest_per_key(stored.union(new), ["trip_id", "valid_from"], ["source_file"], kept)
-        following = F.lead("valid_from").over(Window.partitionBy("trip_id").orderBy("valid_from"))
+        # Dealt by ranges of ids, rows are shuffled once: a trip's lie in one task, and a partition's in few.
+        trip = ["trip_block", "trip_id"]
+        kept = [c for c in new.columns if c not in (*trip, "valid_from")]
+        versions = latest_per_key(stored.union(new).repartitionByRange(*trip), [*trip, "valid_from"], ["source_file"], kept)
+        following = F.lead("valid_from").over(Window.partitionBy(*trip).orderBy("valid_from"))
         versions = versions.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
-        replace_partitions(versions, path, "trip_block", touched)
+        replace_partitions(versions, path, "trip_block", touched, arranged=True)
     return _stored(spark, path, HISTORY_SCHEMA).select(*VERSION_COLUMNS)

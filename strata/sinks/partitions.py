@@ -30,16 +30,18 @@ def _files(spark: SparkSession, path: str):
     return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable, arranged: bool = False) -> None:
     """Make ``df`` the whole content of the partitions ``column=value`` for all of ``values``.
 
     ``values`` are dates, whole numbers or None, and ``df`` has no others.  One without rows in ``df`` loses its partition.
+    ``arranged`` says that each partition's rows already lie in few tasks, so that they need not be moved again.
     """
     spark = df.sparkSession
     finish_replacements(spark, path)
     staged = _beside(path, "replacing") + uuid.uuid4().hex
     # Rebalancing gives each partition few files, and a very large one several tasks.
-    df.hint("rebalance", column).sortWithinPartitions(column).write.partitionBy(column).parquet(f"{staged}/new")
+    rows = df if arranged else df.hint("rebalance", column)
+    rows.sortWithinPartitions(column).write.partitionBy(column).parquet(f"{staged}/new")
     fs, to_path = _files(spark, path)
     filled = {status.getPath().getName() for status in fs.listStatus(to_path(f"{staged}/new"))}
     names = {f"{column}={NO_VALUE if value is None else value}" for value in values}

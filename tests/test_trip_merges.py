@@ -93,6 +93,16 @@ def test_version_history_in_any_loads(spark, sf0001, tmp_path, monkeypatch, load
     current = history.where("is_current").withColumnRenamed("valid_from", "ingested_at").select(*TRIP_COLUMNS)
     assert_same_rows(current, sf0001, trips_sql.TRIPS_UPSERT_LATEST_SQL)
 
+def test_version_history_moves_rows_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def replace(df, path, column, values, arranged=False):
+        plans.append((df._jdf.queryExecution().executedPlan().toString().count("Exchange "), arranged))
+
+    monkeypatch.setattr(trip_merges, "replace_partitions", replace)
+    trip_merges.merge_trip_history(spark, _frame(spark, _trip(1, 1, 1), _trip(1, 1, 2)), str(tmp_path))
+    assert plans == [(1, True)]
+
 def test_rows_outside_the_partitions_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="day=2"):
         partitions.replace_partitions(spark.createDataFrame([(1, 2)], "x int, day int"), str(tmp_path / "t"), "day", [1])
