@@ -191,7 +191,7 @@ def pages_to_bronze(spark: SparkSession, src: str, dst: str | None = None,
     if ok.isEmpty():
         return spark.read.parquet(lake.bronze_documents) if _exists(spark, lake.bronze_documents) else \
             spark.createDataFrame([], "url string, page_id bigint, text string")
-    texts = ok.select("url", "page_id", drop_blank_lines(html_to_text("html")).alias("text"))
+    texts = spread(ok.select("url", "page_id", "html")).select("url", "page_id", drop_blank_lines(html_to_text("html")).alias("text"))
     parquet_sink(texts, lake.bronze_documents)
     return spark.read.parquet(lake.bronze_documents)
 

@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 from oracle import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from strata.plans import insights as I
 from strata.plans import texts as X
@@ -168,3 +169,12 @@ def test_object_files_are_listed_and_read_by_tasks(spark, tmp_path):
     assert {r["object_key"]: r["body"] for r in files.collect()} == texts
     assert not [f for f in files.inputFiles() if f.endswith((".txt", ".csv"))]  # the driver keeps no list of them
     assert [r["object_key"] for r in read_object_files(spark, str(tmp_path), "*.csv").collect()] == ["b/e f%20.csv"]
+
+
+def test_pages_reach_python_in_small_batches(spark, monkeypatch):
+    from strata.functions import html
+
+    monkeypatch.setattr(html, "_visible_texts", lambda pages: pages.map(lambda _: str(len(pages))))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pages = spark.range(0, 900, 1, 1).select(F.repeat(F.lit("x"), 20_000).alias("html"))
+    assert pages.select(html.html_to_text("html").cast("int").alias("n")).agg(F.max("n")).first()[0] < 200
