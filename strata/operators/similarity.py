@@ -18,23 +18,25 @@ No pair of documents is compared unless the pair shares a band bucket:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.model import spread
+from strata.sinks.datasets import saved
+
 
 def _shingle_sets(texts: pd.Series, k: int) -> pd.Series:
     def one(text):
-        if text is None:
-            return []
-        w = text.split()
+        w = text.split() if text else []
         if not w:
-            return []
+            return np.zeros(0, "int64")
         starts = range(max(len(w) - k + 1, 1))
         hs = {xxhash.xxh64_intdigest(" ".join(w[i:i + k])) for i in starts}
         # Unsigned 64-bit digests as signed longs.
-        return [h - (1 << 64) if h >= 1 << 63 else h for h in hs]
+        return np.fromiter(hs, "uint64", len(hs)).view("int64")
 
     return texts.map(one)
 
@@ -48,10 +50,11 @@ def shingle_hashes(text: Column, k: int = 5) -> Column:
     """
     from pyspark.sql import SparkSession
 
-    from strata.session import ship_package
+    from strata.session import bound_batches, ship_package
 
     spark = SparkSession.getActiveSession()
     if spark is not None:
+        bound_batches(spark)
         ship_package(spark)
     udf = F.pandas_udf(lambda s: _shingle_sets(s, k), "array<bigint>")
     return udf(text)
@@ -66,8 +69,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
                          k: int = 5, bands: int = 16, rows: int = 5) -> DataFrame:
     """Pairs ``(id_a < id_b, jaccard)`` of documents with shingle similarity at
     least ``threshold``, found without comparing all pairs."""
-    sets = (docs.select(F.col(id_col).alias("id"), shingle_hashes(F.col(text_col), k).alias("sh"))
-            .where(F.size("sh") > 0))
+    # The sets are worked out once and kept, as four steps below read them.
+    texts = spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    sets = saved(texts.select("id", shingle_hashes(F.col("text"), k).alias("sh")), "shingles").where(F.size("sh") > 0)
     # One row per (document, shingle); MinHash values are plain aggregates over them.
     flat = sets.select("id", F.explode("sh").alias("h"))
     n = bands * rows

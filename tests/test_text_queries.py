@@ -178,3 +178,21 @@ def test_pages_reach_python_in_small_batches(spark, monkeypatch):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     pages = spark.range(0, 900, 1, 1).select(F.repeat(F.lit("x"), 20_000).alias("html"))
     assert pages.select(html.html_to_text("html").cast("int").alias("n")).agg(F.max("n")).first()[0] < 200
+
+
+def test_texts_are_cut_into_shingles_once_in_small_batches(spark, monkeypatch, tmp_path):
+    from strata.operators import similarity
+
+    def noted(texts, k, folder=str(tmp_path)):
+        import tempfile
+
+        with tempfile.NamedTemporaryFile("w", dir=folder, delete=False) as note:
+            note.write(str(len(texts)))
+        return texts.map(lambda text: [len(text)])
+
+    monkeypatch.setattr(similarity, "_shingle_sets", noted)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 1500, 1, 1).select("id", F.repeat(F.lit("x"), 20_000 + F.col("id").cast("int")).alias("text"))
+    assert similarity.near_duplicate_pairs(texts, "id", "text").count() == 0
+    batches = [int(note.read_text()) for note in tmp_path.iterdir()]
+    assert sum(batches) == 1500 and max(batches) < 200
