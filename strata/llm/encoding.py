@@ -52,21 +52,28 @@ class Segmenter:
 
     def encode(self, words: list[str]) -> Iterator[array]:
         """Piece ids of each of the sorted ``words``."""
-        v, stays = self.vocabulary, self._stays
-        scores, longest = v.scores, v.longest
-        tail, last = [""], ""  # for each prefix, the piece that ends its encoding
+        get, stays, stable = self.vocabulary.beginnings.get, self._stays, self._stable
+        # For each prefix: the piece that ends its encoding, and where pieces that may go on begin.
+        tail, opened, last = [""], [()], ""
         for word in words:
             word = word.replace(" ", MARK)
             keep = shared_prefix(last, word)
-            del tail[keep + 1:]
+            del tail[keep + 1:], opened[keep + 1:]
+            begun = opened[keep]
             for d in range(keep + 1, len(word) + 1):
-                for s in range(max(0, d - longest), d):
+                going, end = [], None
+                for s in (*begun, d - 1):
                     piece = word[s:d]
-                    if piece in scores and stays(tail[s], piece):
-                        break
-                else:
-                    piece = word[d - 1]  # in no piece: its bytes stand for it
-                tail.append(piece)
+                    known = get(piece)
+                    if known is not None:
+                        going.append(s)
+                        if end is None and known >= 0:
+                            stay = stable.get((tail[s], piece))
+                            if stay or (stay is None and stays(tail[s], piece)):
+                                end = piece
+                tail.append(end or word[d - 1])  # in no piece: its bytes stand for it
+                opened.append(going)
+                begun = going
             yield self._trace(word, tail)
             last = word
 
@@ -98,12 +105,10 @@ def encode(docs: DataFrame, text: str = "text", model: str | None = None, out: s
         import pandas as pd
 
         memory = shipped.get().memory
-        ids = [None if t is None else array("i") for t in texts]
+        ids = [None if t is None else [] for t in texts]
         for row, words in word_groups(texts, marked_words, memory):
-            for word in words:
-                ids[row].extend(memory[word])
-        return pd.Series([None if x is None else np.frombuffer(x, dtype="int32") if x else np.zeros(0, "int32")
-                          for x in ids], dtype="object")
+            ids[row].append(b"".join(map(memory.__getitem__, words)))
+        return pd.Series([None if x is None else np.frombuffer(b"".join(x), dtype="int32") for x in ids], dtype="object")
 
     return docs.withColumn(out, ids_of(F.col(text)))
 
