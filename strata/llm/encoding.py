@@ -11,13 +11,12 @@ works out only the rest.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.pieces import MARK, PieceVocabulary, shared_prefix
+from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
 from strata.llm.token_counts import merge
 from strata.llm.workers import Shipped, WordMemory, marked_words, prepare, tokenizer_file, word_groups
@@ -32,62 +31,61 @@ class Segmenter:
 
     def __init__(self, model: bytes):
         self.vocabulary = v = PieceVocabulary(model)
-        self._stable: dict[tuple[str, str], bool] = {}
-        self.memory = WordMemory(lambda words: list(self.encode(words)))
+        self._stable: dict[int, bool] = {}
+        self.memory = WordMemory(self.encode)
         self.spelling = [p.replace(MARK, " ").encode() if p in v.ids else b"" for p in v.pieces]
         for byte, i in v.byte_ids.items():
             self.spelling[i] = bytes([byte])
 
-    def _stays(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` ends in just these two pieces."""
-        found = self._stable.get((left, right))
-        if found is None:
-            if len(self._stable) >= REMEMBERED_PAIRS:
-                self._stable.clear()
-            end, _ = merge(left + right, self.vocabulary.scores)
-            cut, stop = len(left), len(left) + len(right)
-            found = end[cut] == stop and (not left or end[0] == cut)
-            self._stable[left, right] = found
-        return found
-
-    def encode(self, words: list[str]) -> Iterator[array]:
-        """Piece ids of each of the sorted ``words``."""
-        get, stays, stable = self.vocabulary.beginnings.get, self._stays, self._stable
-        # For each prefix: the piece that ends its encoding, and where pieces that may go on begin.
-        tail, opened, last = [""], [()], ""
-        for word in words:
-            word = word.replace(" ", MARK)
-            keep = shared_prefix(last, word)
-            del tail[keep + 1:], opened[keep + 1:]
-            begun = opened[keep]
-            for d in range(keep + 1, len(word) + 1):
-                going, end = [], None
-                for s in (*begun, d - 1):
-                    piece = word[s:d]
-                    known = get(piece)
-                    if known is not None:
-                        going.append(s)
-                        if end is None and known >= 0:
-                            stay = stable.get((tail[s], piece))
-                            if stay or (stay is None and stays(tail[s], piece)):
-                                end = piece
-                tail.append(end or word[d - 1])  # in no piece: its bytes stand for it
-                opened.append(going)
-                begun = going
-            yield self._trace(word, tail)
-            last = word
-
-    def _trace(self, word: str, tail: list[str]) -> array:
-        v, ids, d = self.vocabulary, [], len(word)
-        while d:
-            piece = tail[d]
-            if piece in v.ids:
-                ids.append(v.ids[piece])
+    def _stays(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces ends in just these two."""
+        v = self.vocabulary
+        if left < 0:
+            before = chr(~left)
+        else:
+            before = v.pieces[left] if left < len(v.pieces) else ""
+        text = before + v.pieces[right]
+        end, _ = merge(text, v.scores)
+        cut = len(before)
+        return end[cut] == len(text) and (not cut or end[0] == cut)
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Piece ids of each of the sorted ``words``, as 32-bit numbers."""
+        v, stable = self.vocabulary, self._stable
+        n = len(v.pieces)
+        lattice = Lattice([w.replace(" ", MARK) for w in words], v, n)
+        # For each prefix: the piece that ends its encoding, and the prefix before that piece.  At first that is its
+        # last character; one in no piece stands as the complement of its code.  Nothing ends the empty prefix.
+        single = lattice.edges[1:] - 1
+        alone = lattice.pieces[single]
+        tail = [n, *np.where(alone == n, ~lattice.codes[1:], alone).tolist()]
+        back = [0, *lattice.sources[single].tolist()]
+        longer = np.ones(len(lattice.nodes), dtype=bool)
+        longer[single] = False
+        done = 0
+        for node, source, piece in zip(*(x[longer].tolist() for x in (lattice.nodes, lattice.sources, lattice.pieces))):
+            if node != done:
+                pair = tail[source] * n + piece
+                stays = stable.get(pair)
+                if stays is None:
+                    if len(stable) >= REMEMBERED_PAIRS:
+                        stable.clear()
+                    stays = stable[pair] = self._stays(tail[source], piece)
+                if stays:
+                    tail[node], back[node], done = piece, source, node
+        return [self._trace(end, tail, back) for end in lattice.ends.tolist()]
+
+    def _trace(self, node: int, tail: list[int], back: list[int]) -> bytes:
+        ids = []
+        while node:
+            piece = tail[node]
+            if piece >= 0:
+                ids.append(piece)
             else:
-                ids.extend(v.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace")))
-            d -= len(piece)
+                ids.extend(self.vocabulary.byte_ids[b] for b in reversed(chr(~piece).encode("utf-8", "replace")))
+            node = back[node]
         ids.reverse()
-        return array("i", ids)
+        return array("i", ids).tobytes()
 
 
 def encode(docs: DataFrame, text: str = "text", model: str | None = None, out: str = "ids") -> DataFrame:

@@ -7,7 +7,7 @@ product over its words, in lower case.  Training counts pieces per language on S
 model's size depends on the vocabulary and the number of languages alone.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -71,18 +71,18 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", model: str |
               .select("text", "lang").distinct())
 
     def count_pieces(batches):
-        memory = shipped.get().memory
-        counts = defaultdict(Counter)
+        segmenter = shipped.get()
+        memory, n = segmenter.memory, len(segmenter.vocabulary.pieces)
+        counts = defaultdict(lambda: np.zeros(n, dtype=np.int64))
         for batch in batches:
             langs = batch.column(1).to_pylist()
             for row, words in word_groups(map(str.lower, batch.column(0).to_pylist()), marked_words, memory):
-                count = counts[langs[row]]
-                for word in words:
-                    count.update(memory[word])
-        for name, pieces in counts.items():
+                ids = np.frombuffer(b"".join(map(memory.__getitem__, words)), dtype=np.int32)
+                counts[langs[row]] += np.bincount(ids, minlength=n)
+        for name, count in counts.items():
+            pieces = np.flatnonzero(count)
             yield pa.RecordBatch.from_pydict(
-                {"lang": [name] * len(pieces), "piece": pa.array(pieces, pa.int32()),
-                 "n": pa.array(pieces.values(), pa.int64())})
+                {"lang": [name] * len(pieces), "piece": pa.array(pieces, pa.int32()), "n": pa.array(count[pieces])})
 
     counted = (sample.mapInArrow(count_pieces, "lang string, piece int, n bigint")
                .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())

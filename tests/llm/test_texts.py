@@ -294,3 +294,15 @@ def test_equal_words_have_equal_hashes():
     assert [len(h) for h in (none, three, empty)] == [0, 900_002, 0]
     many = words(30_000, 3)
     assert len(set(passages.hashed_texts([" ".join(many)])[0].tolist())) == len(set(many))
+
+
+def test_words_are_looked_up_together(model, monkeypatch):
+    """Words go through the vocabulary in a few steps for all, not one by one."""
+    with open(model, "rb") as f:
+        segmenter, steps = encoding.Segmenter(f.read()), []
+    go_on = PieceVocabulary.go_on
+    monkeypatch.setattr(PieceVocabulary, "go_on", lambda *a: steps.append(1) or go_on(*a))
+    words = sorted(f" {a}{b}é日" for a in "abcdefgh" for b in ("", "thing", "ß" * 30))
+    together = segmenter.encode(words)
+    assert 0 < len(steps) <= segmenter.vocabulary.longest
+    assert together == [segmenter.encode([w])[0] for w in words]
