@@ -22,7 +22,6 @@ from strata.llm.encoding import Segmenter
 from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
 from strata.llm.workers import (
-    REMEMBERED_WORDS,
     Shipped,
     WordMemory,
     kept,
@@ -98,22 +97,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", model: str |
                          np.log(n / n.sum(axis=0)))
 
 
-class _WordScores:
-    """Per-language log likelihoods of words, one row of ``table`` for each remembered word."""
+def _word_scores(vocabulary: PieceVocabulary, log_p: np.ndarray) -> WordMemory:
+    """Log likelihoods of words, for each one value per language as 64-bit floats."""
 
-    def __init__(self, vocabulary: PieceVocabulary, log_p: np.ndarray):
-        self._vocabulary, self._log_p = vocabulary, log_p
-        self.table = np.zeros((0, log_p.shape[1]))
-        self.memory = WordMemory(self._score, REMEMBERED_WORDS)
+    def score(words: list[str]) -> list[bytes]:
+        lattice = Lattice([w.replace(" ", MARK) for w in words], vocabulary, len(vocabulary.pieces))
+        return [row.tobytes() for row in lattice.forward(log_p)]
 
-    def _score(self, words: list[str]) -> range:
-        v = self._vocabulary
-        lattice = Lattice([w.replace(" ", MARK) for w in words], v, len(v.pieces))
-        if not self.memory:
-            self.table = self.table[:0]
-        start = len(self.table)
-        self.table = np.concatenate([self.table, lattice.forward(self._log_p)])
-        return range(start, len(self.table))
+    return WordMemory(score)
 
 
 def predict(docs: DataFrame, fitted: LanguageModel, text: str = "text", model: str | None = None) -> DataFrame:
@@ -133,13 +124,13 @@ def predict(docs: DataFrame, fitted: LanguageModel, text: str = "text", model: s
         import pandas as pd
 
         m, vocabulary = sent.value, shipped.get()
-        scores = kept(("word scores", crc32(m.log_p.tobytes())), lambda: _WordScores(vocabulary, m.log_p))
+        memory = kept(("word scores", crc32(m.log_p.tobytes())), lambda: _word_scores(vocabulary, m.log_p))
         for texts in batches:
             total = np.tile(m.log_prior, (len(texts), 1))
             texts = [t.lower() if t and any(map(str.isalpha, t)) and m.languages else None for t in texts]
-            for row, words in word_groups(texts, marked_words, scores.memory):
-                at = np.fromiter(map(scores.memory.__getitem__, words), dtype=np.int64, count=len(words))
-                total[row] += scores.table[at].sum(axis=0)
+            for row, words in word_groups(texts, marked_words, memory):
+                likelihoods = np.frombuffer(b"".join(map(memory.__getitem__, words)))
+                total[row] += likelihoods.reshape(len(words), -1).sum(axis=0)
             if m.languages:
                 p = np.exp(total - total.max(axis=1, keepdims=True))
                 p /= p.sum(axis=1, keepdims=True)

@@ -13,6 +13,7 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -84,20 +85,27 @@ def forget() -> None:
 
 
 class WordMemory(dict):
-    """``word -> value``, filled many words at a time and emptied at its bound."""
+    """``word -> value``, filled many words at a time and held to a bound.
+
+    When it is half full, its words are put aside.  Those that come up again are taken back, and
+    the others are forgotten the next time, so frequent words are worked out only once.
+    """
 
     def __init__(self, compute: Callable[[list], Iterable], limit: int = REMEMBERED_WORDS):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._half, self._aside = compute, limit // 2, {}
 
     def learn(self, words: Iterable) -> None:
         """Have a value for each of ``words``, of which there are at most a slice."""
         words = set(words)
         new = {w for w in words if w not in self}  # set.difference would go through all of a dict subclass
-        if new and len(self) + len(new) > self._limit:
+        if new and len(self) + len(new) > self._half:
+            self._aside = dict(self)
             self.clear()
             new = words
-        new = sorted(new)
+        aside = self._aside
+        self.update({w: aside[w] for w in new if w in aside})
+        new = sorted(w for w in new if w not in self)
         for at in range(0, len(new), LEARNT_WORDS):
             part = new[at:at + LEARNT_WORDS]
             self.update(zip(part, self._compute(part), strict=True))
@@ -165,5 +173,5 @@ def word_groups(texts: Iterable[str | None], split: Callable[[str | None], Itera
                 memory: WordMemory) -> Iterator[tuple[int, list]]:
     """``(row, words)`` for each slice of each text, once ``memory`` has the words."""
     for group in gathered((i, words) for i, text in enumerate(texts) for words in split(text)):
-        memory.learn(w for _, words in group for w in words)
+        memory.learn(chain.from_iterable(words for _, words in group))
         yield from group

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from strata.llm import encoding, language, packing, passages, scoring, simhash, token_counts
+from strata.llm import encoding, language, packing, passages, scoring, simhash, token_counts, workers
 from strata.llm.pieces import PieceVocabulary
 from strata.llm.workers import tokenizer_file
 
@@ -306,3 +306,12 @@ def test_words_are_looked_up_together(model, monkeypatch):
     together = segmenter.encode(words)
     assert 0 < len(steps) <= segmenter.vocabulary.longest
     assert together == [segmenter.encode([w])[0] for w in words]
+
+
+def test_frequent_words_are_worked_out_once():
+    seen = Counter()
+    memory = workers.WordMemory(lambda words: seen.update(words) or words, limit=100)
+    for k in range(50):
+        memory.learn(["often", *(f"rare {k} {i}" for i in range(20))])
+        assert memory["often"] == "often" and len(memory) <= 50
+    assert seen["often"] == 1
