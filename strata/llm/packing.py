@@ -68,8 +68,9 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> list[list[int]]:
 # either and "<" may begin a control string, so what follows them stays whole, as does anything else up to white space.
 _LATIN = rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
 _SIGN = rb"[!-&(-/:;=-@\[-`{-~]"
-_RUN = re.compile(rb"(?:%b)++(?=%b|\s|\Z)|%b++(?=%b|\s|\Z)|\S+" % (_LATIN, _SIGN, _SIGN, _LATIN))
-_ONE_KIND = re.compile(rb"(?:%b)++|%b++" % (_LATIN, _SIGN))
+_WORD = rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"  # Latin letters, most of them a stretch at a time
+_RUN = re.compile(rb"%b(?=%b|\s|\Z)|%b++(?=%b|\s|\Z)|\S+" % (_WORD, _SIGN, _SIGN, _LATIN))
+_ONE_KIND = re.compile(rb"^(?:%b|%b++)$" % (_WORD, _SIGN), re.MULTILINE)
 
 #: Distinct runs a task remembers.
 REMEMBERED_RUNS = 250_000
@@ -94,7 +95,7 @@ class _Tokenizer:
 
     def _encode(self, runs: list[bytes]) -> list[bytes]:
         """Runs of one kind go as one text, whose ids are then parted; the few others go one by one."""
-        plain = [run for run in runs if _ONE_KIND.fullmatch(run)]
+        plain = _ONE_KIND.findall(b"\n".join(runs))
         encoded = self._tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False)
         starts = np.flatnonzero(np.diff(np.array(encoded.word_ids, dtype=np.int64), prepend=-1))
         ids, edges = array("I", encoded.ids).tobytes(), [*(4 * starts).tolist(), 4 * len(encoded.ids)]
