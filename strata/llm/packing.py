@@ -10,8 +10,10 @@ sequences finds in logarithmic time.
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read
-from strata.llm.workers import Shipped, WordMemory, plain_slices, prepare, tokenizer_file, word_groups
+from strata.llm.workers import Cutter, Shipped, WordTable, looked_up, plain_slices, prepare, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
 #: Id that ends every document.
@@ -63,47 +65,41 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> list[list[int]]:
     return bins
 
 
-# Runs that the tokenizer never encodes together with what is beside them: Latin letters before punctuation,
-# white space or the end, and punctuation before white space, the end or such a letter.  An apostrophe may join
-# either and "<" may begin a control string, so what follows them stays whole, as does anything else up to white space.
-_LATIN = rb"[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
-_SIGN = rb"[!-&(-/:;=-@\[-`{-~]"
-_WORD = rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"  # Latin letters, most of them a stretch at a time
-_RUN = re.compile(rb"%b(?=%b|\s|\Z)|%b++(?=%b|\s|\Z)|\S+" % (_WORD, _SIGN, _SIGN, _LATIN))
-_ONE_KIND = re.compile(rb"^(?:%b|%b++)$" % (_WORD, _SIGN), re.MULTILINE)
-
-#: Distinct runs a task remembers.
-REMEMBERED_RUNS = 250_000
-
-
-def runs_of(text: str | None) -> Iterator[list[bytes]]:
-    """The parts of a text that are encoded one by one, a slice at a time."""
-    for part in plain_slices(text):
-        yield _RUN.findall(part)
-
-
 class _Tokenizer:
-    """Ids of runs as little-endian bytes, each distinct run encoded once."""
+    """Ids of words as little-endian bytes, each distinct word encoded once."""
 
     def __init__(self, data: bytes):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_buffer(data)
-        if any(not t.content.startswith("<") for t in self._tokenizer.get_added_tokens_decoder().values()):
+        self._model = self._tokenizer.model
+        control = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(not c.startswith("<") for c in control):
             raise ValueError('control strings of the vocabulary must begin with "<"')
-        self.memory = WordMemory(self._encode, REMEMBERED_RUNS)
-
-    def _encode(self, runs: list[bytes]) -> list[bytes]:
-        """Runs of one kind go as one text, whose ids are then parted; the few others go one by one."""
-        plain = _ONE_KIND.findall(b"\n".join(runs))
-        encoded = self._tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False)
-        starts = np.flatnonzero(np.diff(np.array(encoded.word_ids, dtype=np.int64), prepend=-1))
-        ids, edges = array("I", encoded.ids).tobytes(), [*(4 * starts).tolist(), 4 * len(encoded.ids)]
-        found = dict(zip(plain, (ids[low:high] for low, high in zip(edges, edges[1:])), strict=True))
-        others = [run for run in runs if run not in found]
-        alone = self._tokenizer.encode_batch_fast([run.decode("utf-8", "replace") for run in others], add_special_tokens=False)
-        found.update((run, array("I", e.ids).tobytes()) for run, e in zip(others, alone, strict=True))
-        return [found[run] for run in runs]
+        # An apostrophe may join the letters after it, and control strings stay whole.
+        signs = "".join(c for c in string.punctuation if c not in "'<" and not any(c in x for x in control))
+        self.cutter = Cutter(signs, "\t\n\v\f\r")
+        # Words of one kind go to the model as it spells their characters, without the steps before it.
+        self._plain = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+|[{re.escape(signs)}]+").fullmatch
+        self._spelling = {c: self._spelled(chr(c)) for c in range(256) if self._plain(chr(c))}
+        self.table = WordTable(self._encode)
+
+    def _spelled(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.strip().decode("utf-8", "replace") for w in words]
+        plain = list(filter(self._plain, texts))
+        spelled = "\n".join(plain).translate(self._spelling).split("\n") if plain else []
+        others = [text for text in texts if not self._plain(text)]
+        ids = [[t.id for t in tokens] for tokens in map(self._model.tokenize, spelled)]
+        ids += [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        joined = array("I", chain.from_iterable(ids)).tobytes()
+        stops = [0, *accumulate(4 * len(i) for i in ids)]
+        found = {text: joined[low:high] for text, low, high in zip(plain + others, stops, stops[1:])}
+        return [found[text] for text in texts]
 
 
 def _packed(documents: list[tuple], room: int, first_id: int, last: bool) -> tuple[list[tuple], list[tuple], int]:
@@ -168,14 +164,15 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer:
                 schema=arrow)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = shipped.get().memory
+        tokenizer = shipped.get()
         n = TaskContext.get().partitionId() << 36
         group, tokens = [], 0
         for batch in batches:
             names = batch.column(0).to_pylist()
             coded = [[] for _ in names]
-            for row, words in word_groups(batch.column(1).to_pylist(), runs_of, memory):
-                coded[row].append(b"".join(map(memory.__getitem__, words)))
+            slices = ((row, part) for row, text in enumerate(batch.column(1).to_pylist()) for part in plain_slices(text))
+            for row, ids in looked_up(slices, tokenizer.cutter, tokenizer.table):
+                coded[row].append(ids)
             for name, parts in zip(names, coded, strict=True):
                 ids = b"".join([*parts, end])
                 group.append((name, ids, 0, len(ids) // 4))

@@ -11,17 +11,24 @@ import ctypes
 import hashlib
 import os
 import re
+import string
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from strata.session import ship_package
 
 #: Distinct words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 120_000
+#: Distinct words in the columns of a table, which take a fifth of the memory of a dictionary's entries.
+TABLE_WORDS = 500_000
+#: Bytes of those words and their values, as some words are very long.
+REMEMBERED_BYTES = 64 << 20
 #: Words that a task works on together when it learns new ones.
 LEARNT_WORDS = 10_000
 #: Characters of a text that are split into words at a time.
@@ -143,26 +150,36 @@ _MARKED = re.compile(
 _MARKED_END = re.compile(r"(?<! ) ")
 
 
+def _marked(text: str | None) -> Iterator[str]:
+    """A text as SentencePiece reads it: with one space in front, and spaces for the mark that stands for them."""
+    if text:
+        yield from _slices(" " + text.replace("▁", " "), _MARKED_END)
+
+
+def marked_slices(text: str | None) -> Iterator[bytes]:
+    """A text as SentencePiece reads it in UTF-8, a slice of whole words at a time."""
+    for part in _marked(text):
+        yield part.encode("utf-8", "replace")
+
+
 def marked_words(text: str | None) -> Iterator[list[str]]:
     """The parts of a text that SentencePiece pieces never cross, a slice at a time.
 
     A word keeps the spaces before it, which mark its start; the text gets one
     space in front, and an empty text has no parts.  Letters part from punctuation, as no
-    piece holds both.  The mark that pieces use for
-    a space counts as one.
+    piece holds both.
     """
-    if text:
-        for part in _slices(" " + text.replace("▁", " "), _MARKED_END):
-            yield _MARKED.findall(part)
+    for part in _marked(text):
+        yield _MARKED.findall(part)
 
 
-def gathered(slices: Iterable[tuple[int, list]]) -> Iterator[list[tuple[int, list]]]:
-    """Numbered word lists in groups of a slice or more, so that words are learnt in bulk."""
+def gathered(slices: Iterable[tuple[int, list | bytes]], size: int = SLICE_CHARS // 16) -> Iterator[list[tuple]]:
+    """Numbered word lists or texts in groups of ``size`` or more, so that words are learnt in bulk."""
     group, n = [], 0
     for row, words in slices:
         group.append((row, words))
         n += len(words)
-        if n >= SLICE_CHARS // 16:
+        if n >= size:
             yield group
             group, n = [], 0
     if group:
@@ -175,3 +192,95 @@ def word_groups(texts: Iterable[str | None], split: Callable[[str | None], Itera
     for group in gathered((i, words) for i, text in enumerate(texts) for words in split(text)):
         memory.learn(chain.from_iterable(words for _, words in group))
         yield from group
+
+
+# Kinds of bytes.  A text is cut before spaces, on both sides of a break, and between a letter and a sign.
+_OTHER, _LETTER, _SIGN, _SPACE, _BREAK = range(5)
+_CUT = np.zeros((5, 5), dtype=bool)
+_CUT[:_SPACE, _SPACE] = _CUT[_BREAK] = _CUT[:, _BREAK] = _CUT[_LETTER, _SIGN] = _CUT[_SIGN, _LETTER] = True
+
+
+class Cutter:
+    """Cuts UTF-8 texts into words that keep the spaces before them.
+
+    ``signs`` are the ASCII characters that part from Latin letters, ``breaks`` those that
+    are words of their own.  Whatever else a text holds stays with what is beside it.
+    """
+
+    def __init__(self, signs: str, breaks: str):
+        kinds = bytearray(256)
+        for kind, characters in ((_LETTER, string.ascii_letters), (_SIGN, signs), (_SPACE, " "), (_BREAK, breaks)):
+            for byte in characters.encode("ascii"):
+                kinds[byte] = kind
+        self._kinds = bytes(kinds)
+
+    def starts(self, text: bytes) -> np.ndarray:
+        """Whether a word starts at each byte of ``text``."""
+        kinds = np.frombuffer(bytearray(text.translate(self._kinds)), dtype=np.uint8)
+        codes = np.frombuffer(text, dtype=np.uint8)
+        lead = np.flatnonzero(codes[:-1] == 0xC3)  # of the letters from \u00c0 to \u00ff, and of two signs among them
+        lead = lead[(codes[lead + 1] != 0x97) & (codes[lead + 1] != 0xB7)]
+        kinds[lead] = kinds[lead + 1] = _LETTER
+        starts = np.ones(len(text), dtype=bool)
+        starts[1:] = _CUT.ravel()[kinds[:-1] * np.uint8(5) + kinds[1:]]
+        return starts
+
+
+class WordTable:
+    """Words and the bytes worked out for each, in two columns that are held to a bound.
+
+    When there are too many, the half that came up in most slices stays, the newest first among equals.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = TABLE_WORDS):
+        self._compute, self._limit = compute, limit
+        self._words = self._values = pa.array([], pa.binary())
+        self._uses = np.zeros(0)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def values_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The values of distinct ``words``, of which there are at most a slice."""
+        places = pc.index_in(words, value_set=self._words)
+        unknown = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
+        places = places.fill_null(0).to_numpy().copy()
+        if len(unknown):
+            new = words.take(pa.array(unknown))
+            order = pc.array_sort_indices(new)
+            new = new.take(order)
+            places[unknown[order.to_numpy()]] = len(self) + np.arange(len(new))
+            parts = [new[at:at + LEARNT_WORDS] for at in range(0, len(new), LEARNT_WORDS)]
+            values = [pa.array(self._compute(p.to_numpy(zero_copy_only=False).tolist()), pa.binary()) for p in parts]
+            self._words = pa.concat_arrays([self._words, new])
+            self._values = pa.concat_arrays([self._values, *values])
+            self._uses = np.append(self._uses, np.zeros(len(new)))
+        self._uses[places] += 1
+        found = self._values.take(pa.array(places))
+        if len(self) > self._limit or self._words.nbytes + self._values.nbytes > REMEMBERED_BYTES:
+            stay = np.argsort(self._uses, kind="stable")[-(min(len(self), self._limit) // 2):]
+            stay.sort()
+            self._words, self._values = self._words.take(pa.array(stay)), self._values.take(pa.array(stay))
+            self._uses = self._uses[stay] / 2
+        return found
+
+
+def looked_up(slices: Iterable[tuple[int, bytes]], cutter: Cutter, table: WordTable) -> Iterator[tuple[int, memoryview]]:
+    """``(row, values)`` for each numbered slice: the bytes ``table`` has for its words, one after another.
+
+    Each distinct word of about a slice is looked up once, however often it occurs.
+    """
+    for group in gathered(slices, SLICE_CHARS):
+        text = b"".join(part for _, part in group)
+        edges = np.cumsum([0, *(len(part) for _, part in group)])
+        starts = np.append(cutter.starts(text), True)
+        starts[edges] = True
+        places = np.flatnonzero(starts).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(text)])
+        words = words.dictionary_encode()
+        values = table.values_of(words.dictionary).take(words.indices)
+        _, stops, found = values.buffers()
+        stops = np.frombuffer(stops, np.int32)[np.searchsorted(places, edges)].tolist() if len(values) else [0] * len(edges)
+        found = memoryview(found or b"")
+        for (row, _), low, high in zip(group, stops, stops[1:]):
+            yield row, found[low:high]

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -239,6 +240,9 @@ def test_held_out_share(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert packing.pack(none).count() == 0
+    null = spark.createDataFrame([(1, None, 0), (2, None, 0)], SCHEMA)
+    assert sorted((r["doc_id"], r["length"]) for r in packing.pack(null).collect()) == [(1, 1), (2, 1)]
+    assert [r["ids"] for r in encoding.encode(null).collect()] == [None, None]
     assert simhash.near_duplicates(none).count() == 0
     assert passages.remove_repeats(none).count() == 0
     assert scoring.score_texts(none, none["doc_id"] > 0).count() == 0
@@ -315,3 +319,27 @@ def test_frequent_words_are_worked_out_once():
         memory.learn(["often", *(f"rare {k} {i}" for i in range(20))])
         assert memory["often"] == "often" and len(memory) <= 50
     assert seen["often"] == 1
+
+
+def test_a_table_keeps_frequent_words_and_its_bound():
+    seen = Counter()
+    table = workers.WordTable(lambda words: seen.update(words) or words, limit=100)
+    for k in range(50):
+        asked = pa.array([b"often", *(b"rare %d %d" % (k, i) for i in range(20))], pa.binary())
+        assert table.values_of(asked).equals(asked) and len(table) <= 100
+    assert seen[b"often"] == 1
+
+
+def test_repeated_words_are_looked_up_once():
+    """Made-up texts with the same words in each: a tokenizer's table is asked for each word of a slice once."""
+    texts = [b"one two, (two) \xc3\xa9t\xc3\xa9.", b"", b" two\n\none two"] * 1000
+    asked = []
+
+    class Table:
+        def values_of(self, words):
+            asked.extend(words.to_pylist())
+            return words
+
+    got = [bytes(x) for _, x in workers.looked_up(enumerate(texts), workers.Cutter("(),.", "\n"), Table())]
+    assert got == texts
+    assert len(asked) == len(set(asked)) and set(asked) >= {b"one", b" two", b",", " été".encode(), b"\n"}
