@@ -10,16 +10,18 @@ works out only the rest.
 
 from __future__ import annotations
 
-from array import array
+import string
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
 from strata.llm.token_counts import merge
-from strata.llm.workers import Shipped, WordMemory, marked_words, prepare, tokenizer_file, word_groups
+from strata.llm.workers import Cutter, Shipped, WordTable, looked_up, marked_slices, prepare, tokenizer_file
 
 
 #: Pairs of pieces a worker remembers before it starts afresh.
@@ -32,10 +34,12 @@ class Segmenter:
     def __init__(self, model: bytes):
         self.vocabulary = v = PieceVocabulary(model)
         self._stable: dict[int, bool] = {}
-        self.memory = WordMemory(self.encode)
-        self.spelling = [p.replace(MARK, " ").encode() if p in v.ids else b"" for p in v.pieces]
+        self.cutter = Cutter(string.punctuation, "\n")
+        self.table = WordTable(lambda words: self.encode([w.decode("utf-8", "replace") for w in words]))
+        spelling = [p.replace(MARK, " ").encode() if p in v.ids else b"" for p in v.pieces]
         for byte, i in v.byte_ids.items():
-            self.spelling[i] = bytes([byte])
+            spelling[i] = bytes([byte])
+        self.spelling = pa.array(spelling, pa.binary())
 
     def _stays(self, left: int, right: int) -> bool:
         """Whether merging the text of two pieces ends in just these two."""
@@ -73,19 +77,29 @@ class Segmenter:
                     stays = stable[pair] = self._stays(tail[source], piece)
                 if stays:
                     tail[node], back[node], done = piece, source, node
-        return [self._trace(end, tail, back) for end in lattice.ends.tolist()]
-
-    def _trace(self, node: int, tail: list[int], back: list[int]) -> bytes:
-        ids = []
-        while node:
-            piece = tail[node]
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                ids.extend(self.vocabulary.byte_ids[b] for b in reversed(chr(~piece).encode("utf-8", "replace")))
-            node = back[node]
-        ids.reverse()
-        return array("i", ids).tobytes()
+        return self._traced(lattice.ends, np.array(tail), np.array(back))
+
+    def _traced(self, ends: np.ndarray, tail: np.ndarray, back: np.ndarray) -> list[bytes]:
+        """The pieces on the way to each of ``ends``, all words one step back at a time."""
+        words, nodes = np.arange(len(ends)), ends
+        steps = [(words[:0], tail[:0])]
+        while len(nodes):
+            on = nodes > 0
+            words, nodes = words[on], nodes[on]
+            steps.append((words, tail[nodes]))
+            nodes = back[nodes]
+        words, pieces = (np.concatenate(x) for x in zip(*reversed(steps), strict=True))
+        order = np.argsort(words, kind="stable")
+        words, pieces = words[order], pieces[order]
+        missing = pieces < 0
+        if missing.any():
+            spelled = [chr(~p).encode("utf-8", "replace") for p in pieces[missing].tolist()]
+            sizes = np.ones(len(pieces), dtype=np.int64)
+            sizes[missing] = list(map(len, spelled))
+            words, pieces, missing = (np.repeat(x, sizes) for x in (words, pieces, missing))
+            pieces[missing] = [self.vocabulary.byte_ids[b] for b in b"".join(spelled)]
+        ids, edges = pieces.astype("int32").tobytes(), (4 * np.searchsorted(words, np.arange(len(ends) + 1))).tolist()
+        return [ids[low:high] for low, high in zip(edges, edges[1:])]
 
 
 def encode(docs: DataFrame, text: str = "text", model: str | None = None, out: str = "ids") -> DataFrame:
@@ -98,15 +112,18 @@ def encode(docs: DataFrame, text: str = "text", model: str | None = None, out: s
     prepare(spark)
     shipped = Shipped(spark, tokenizer_file("piece_bpe_32k.model", model), Segmenter)
 
-    @F.pandas_udf("array<int>")
-    def ids_of(texts):
-        import pandas as pd
-
-        memory = shipped.get().memory
-        ids = [None if t is None else [] for t in texts]
-        for row, words in word_groups(texts, marked_words, memory):
-            ids[row].append(b"".join(map(memory.__getitem__, words)))
-        return pd.Series([None if x is None else np.frombuffer(b"".join(x), dtype="int32") for x in ids], dtype="object")
+    @F.arrow_udf("array<int>")
+    def ids_of(texts: pa.Array) -> pa.Array:
+        segmenter = shipped.get()
+        texts = texts.to_pylist()
+        slices = ((row, part) for row, text in enumerate(texts) for part in marked_slices(text))
+        ids, sizes = [], np.zeros(len(texts) + 1, dtype=np.int32)
+        for row, found in looked_up(slices, segmenter.cutter, segmenter.table):
+            ids.append(found)
+            sizes[row + 1] += len(found) // 4
+        nulls = pa.array([t is None for t in texts], pa.bool_())
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), np.frombuffer(b"".join(ids), "int32"),
+                                        mask=nulls)
 
     return docs.withColumn(out, ids_of(F.col(text)))
 
@@ -121,13 +138,14 @@ def decode(encoded: DataFrame, ids: str = "ids", model: str | None = None, out:
     prepare(spark)
     shipped = Shipped(spark, tokenizer_file("piece_bpe_32k.model", model), Segmenter)
 
-    @F.pandas_udf("string")
-    def text_of(rows):
-        import pandas as pd
-
-        spell = shipped.get().spelling.__getitem__
-        return pd.Series([None if x is None else b"".join(map(spell, x.tolist())).decode("utf-8", "replace")[1:]
-                          for x in rows], dtype="object")
+    @F.arrow_udf("string")
+    def text_of(rows: pa.Array) -> pa.Array:
+        _, stops, joined = shipped.get().spelling.take(rows.flatten()).buffers()
+        edges = np.cumsum([0, *pc.list_value_length(rows).fill_null(0).to_pylist()])
+        stops = np.frombuffer(stops, "int32")[edges].tolist() if edges[-1] else [0] * len(edges)
+        joined = memoryview(joined or b"")
+        return pa.array([str(joined[low:high], "utf-8", "replace")[1:] if row else None
+                         for row, low, high in zip(rows.is_valid().to_pylist(), stops, stops[1:])], pa.string())
 
     return encoded.withColumn(out, text_of(F.col(ids)))
 

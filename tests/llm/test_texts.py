@@ -343,3 +343,13 @@ def test_repeated_words_are_looked_up_once():
     got = [bytes(x) for _, x in workers.looked_up(enumerate(texts), workers.Cutter("(),.", "\n"), Table())]
     assert got == texts
     assert len(asked) == len(set(asked)) and set(asked) >= {b"one", b" two", b",", " été".encode(), b"\n"}
+
+
+def test_words_of_a_long_tail_are_encoded_once(model):
+    """More distinct words than a dictionary of the same memory would hold."""
+    with open(model, "rb") as f:
+        segmenter, seen = encoding.Segmenter(f.read()), Counter()
+    segmenter.table._compute = lambda words: seen.update(words) or words
+    for at in [*range(0, 200_000, 50_000)] * 2:
+        segmenter.table.values_of(pa.array([b"%d" % k for k in range(at, at + 50_000)], pa.binary()))
+    assert len(seen) == 200_000 and set(seen.values()) == {1}
