@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.pieces import MARK, Lattice, PieceVocabulary
 from strata.llm.tables import read
 from strata.llm.token_counts import merge
-from strata.llm.workers import Cutter, Shipped, WordTable, looked_up, marked_slices, prepare, tokenizer_file
+from strata.llm.workers import Cutter, Shipped, WordMemory, WordTable, looked_up, marked_slices, prepare, tokenizer_file
 
 
 #: Pairs of pieces a worker remembers before it starts afresh.
@@ -34,6 +34,7 @@ class Segmenter:
     def __init__(self, model: bytes):
         self.vocabulary = v = PieceVocabulary(model)
         self._stable: dict[int, bool] = {}
+        self.memory = WordMemory(self.encode)
         self.cutter = Cutter(string.punctuation, "\n")
         self.table = WordTable(lambda words: self.encode([w.decode("utf-8", "replace") for w in words]))
         spelling = [p.replace(MARK, " ").encode() if p in v.ids else b"" for p in v.pieces]
